@@ -36,7 +36,7 @@ def monthly_transaction_counts(sales: DataFrame, date_col: str = "sale_date") ->
     """Rows per sale month; undated rows are counted under a null month."""
     month = month_start(parse_sale_day(date_col))
     return (sales.select(month.alias("month")).groupBy("month")
-            .agg(F.count(F.lit(1)).alias("transaction_count")).orderBy("month"))
+            .agg(F.count(F.lit(1)).alias("transaction_count")).orderBy(F.asc_nulls_last("month")))
 
 
 def missing_sale_months(sales: DataFrame, date_col: str = "sale_date") -> DataFrame:

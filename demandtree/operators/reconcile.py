@@ -16,11 +16,6 @@ from demandtree.operators.hierarchy import FORECAST_DIMS, FORECAST_LEVELS, Level
 
 LEAF_LEVEL = leaf_level(FORECAST_LEVELS).name
 
-# At most this many distinct dimension masks can exist (2 ** dimensions); the
-# mask list is metadata, not data.
-_MAX_MASKS = 2 ** len(FORECAST_DIMS)
-
-
 def _mask(dims: Sequence[str]) -> Column:
     """Bit mask of a row's non-null dimensions (first dimension = highest bit)."""
     n = len(dims)
@@ -33,25 +28,28 @@ def _mask_dims(mask: int, dims: Sequence[str]) -> list[str]:
     return [d for i, d in enumerate(dims) if mask & (1 << (n - 1 - i))]
 
 
-def leaf_sums_by_node(forecasts: DataFrame, dims: Sequence[str] = FORECAST_DIMS, leaf: str = LEAF_LEVEL,
-                      keys: Sequence[str] = ("run_id", "ds"), value: str = "yhat",
-                      out: str = "reconciled") -> DataFrame:
-    """Add ``out``: a leaf row's own ``value``; for any other row, the sum of the
-    non-null ``value`` of leaf rows with the same ``keys`` whose dimensions equal
-    each of the row's non-null dimensions (null when there are none).
+def node_masks(nodes: DataFrame, dims: Sequence[str] = FORECAST_DIMS) -> list[int]:
+    """Distinct masks of non-null dimensions among ``nodes`` (at most ``2 ** len(dims)`` values)."""
+    return sorted(r[0] for r in nodes.select(_mask(dims)).distinct().limit(2 ** len(dims)).collect())
 
-    Rows are matched on their non-null dimensions, not on the level name, so a
-    node with missing dimension values is still summed over exactly the leaves
-    it names.  The distinct masks of non-leaf rows (at most ``2 ** len(dims)``)
-    decide which ancestor keys each leaf emits.
+
+def matching_sums(nodes: DataFrame, leaves: DataFrame, dims: Sequence[str] = FORECAST_DIMS,
+                  on: Sequence[str] = (), by: Sequence[str] = (), value: str = "y", out: str = "total",
+                  how: str = "left") -> DataFrame:
+    """Attach to each node row the sum of ``value`` over leaf rows whose dimensions
+    equal each of the node's non-null dimensions.
+
+    ``on`` columns must also be equal between node and leaf; ``by`` columns of
+    the leaves are kept apart, giving one result row per node and ``by`` value
+    (with ``how="inner"`` only combinations that have leaves appear).  Leaves
+    are expanded once per mask present among the nodes and pre-aggregated, so
+    the join sees one row per ancestor key rather than one per leaf.
     """
-    keys = list(keys)
-    masks = sorted(r[0] for r in forecasts.where(F.col("level") != leaf).select(_mask(dims)).distinct()
-                   .limit(_MAX_MASKS).collect())
-    nodes = forecasts.withColumn("_mask", _mask(dims))
+    on, by = list(on), list(by)
+    masks = node_masks(nodes, dims)
+    tagged = nodes.withColumn("_mask", _mask(dims))
     if not masks:
-        return nodes.withColumn(out, F.when(F.col("level") == leaf, F.col(value))).drop("_mask")
-    leaves = forecasts.where((F.col("level") == leaf) & F.col(value).isNotNull())
+        return tagged.withColumn(out, F.lit(None).cast("double")).drop("_mask")
     branches = []
     for m in masks:
         used = _mask_dims(m, dims)
@@ -61,16 +59,34 @@ def leaf_sums_by_node(forecasts: DataFrame, dims: Sequence[str] = FORECAST_DIMS,
         branches.append(F.when(cond, F.struct(F.lit(m).alias("_mask"),
                                               *[(F.col(d) if d in used else F.lit(None).cast("string")).alias(d)
                                                 for d in dims])))
-    expanded = (leaves.select(*keys, value, F.explode(F.array(*branches)).alias("_k"))
+    expanded = (leaves.select(*on, *by, value, F.explode(F.array(*branches)).alias("_k"))
                 .where(F.col("_k").isNotNull())
-                .select(*keys, value, "_k.*"))
-    sums = (expanded.groupBy(*keys, "_mask", *dims).agg(F.sum(value).alias("_leafsum"))
-            .select(*[F.col(c).alias(f"_s_{c}") for c in [*keys, "_mask", *dims]], "_leafsum"))
-    cond = [F.col(k) == F.col(f"_s_{k}") for k in [*keys, "_mask"]]
+                .select(*on, *by, value, "_k.*"))
+    keyed = [*on, "_mask", *dims]
+    sums = (expanded.groupBy(*keyed, *by).agg(F.sum(value).alias(out))
+            .select(*[F.col(c).alias(f"_s_{c}") for c in keyed], *by, out))
+    cond = [F.col(k) == F.col(f"_s_{k}") for k in [*on, "_mask"]]
     cond += [F.col(d).eqNullSafe(F.col(f"_s_{d}")) for d in dims]
-    joined = nodes.join(sums, cond, "left")
-    result = F.when(F.col("level") == leaf, F.col(value)).otherwise(F.col("_leafsum"))
-    return joined.select(*forecasts.columns, result.alias(out))
+    joined = tagged.join(sums, cond, how)
+    return joined.select(*nodes.columns, *by, out)
+
+
+def leaf_sums_by_node(forecasts: DataFrame, dims: Sequence[str] = FORECAST_DIMS, leaf: str = LEAF_LEVEL,
+                      keys: Sequence[str] = ("run_id", "ds"), value: str = "yhat",
+                      out: str = "reconciled") -> DataFrame:
+    """Add ``out``: a leaf row's own ``value``; for any other row, the sum of the
+    non-null ``value`` of leaf rows with the same ``keys`` whose dimensions equal
+    each of the row's non-null dimensions (null when there are none).
+
+    Rows are matched on their non-null dimensions, not on the level name, so a
+    node with missing dimension values is still summed over exactly the leaves
+    it names.
+    """
+    is_leaf = F.col("level") == leaf
+    leaves = forecasts.where(is_leaf & F.col(value).isNotNull()).select(*keys, *dims, value)
+    nodes = forecasts.where(~is_leaf)
+    summed = matching_sums(nodes, leaves, dims, on=keys, value=value, out=out)
+    return summed.unionByName(forecasts.where(is_leaf).withColumn(out, F.col(value)))
 
 
 def leaf_sums_on(forecasts: DataFrame, node_level: str, on: Sequence[str], leaf: str = LEAF_LEVEL,

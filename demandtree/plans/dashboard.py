@@ -73,3 +73,45 @@ def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
                        kpis.select("revenue").scalar().cast("decimal(22,2)").alias("revenue"),
                        kpis.select("avg_price").scalar().alias("avg_price"),
                        top.scalar().alias("top_region"), "forecast_total")
+
+
+def _node_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from demandtree.operators.hierarchy import FORECAST_DIMS
+    # A node's dimensions are the non-null values found on its rows, so a
+    # row that lost a value does not split the node in two.
+    return (tables.node_forecasts(spark, folder).groupBy("run_id", "level", "unique_id")
+            .agg(*[F.max(d).alias(d) for d in FORECAST_DIMS]))
+
+
+def forecast_node_drilldown(spark: SparkSession, folder: str, since: str = "2026-01-01") -> DataFrame:
+    """Per forecast node of a run: units sold since ``since`` and the reconciled forecast total."""
+    from demandtree.operators.hierarchy import FORECAST_DIMS
+    from demandtree.operators.prepare import leaf_panel
+    from demandtree.operators.reconcile import leaf_sums_by_node, matching_sums
+    nodes = _node_rows(spark, folder)
+    recent = (leaf_panel(tables.sales(spark, folder), FORECAST_DIMS)
+              .where(F.col("ds") >= F.lit(since).cast("date")).select(*FORECAST_DIMS, "y"))
+    units = matching_sums(nodes, recent, FORECAST_DIMS, value="y", out="recent_units")
+    totals = (leaf_sums_by_node(tables.node_forecasts(spark, folder))
+              .groupBy("run_id", "level", "unique_id").agg(F.sum("reconciled").alias("forecast_total")))
+    return (units.join(totals, ["run_id", "level", "unique_id"], "left")
+            .select("run_id", "level", "unique_id",
+                    F.coalesce(F.col("recent_units"), F.lit(0)).cast("bigint").alias("recent_units"),
+                    F.coalesce(F.col("forecast_total"), F.lit(0.0)).alias("forecast_total")))
+
+
+def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    """History, base and reconciled forecast of every forecast node on one monthly axis."""
+    from demandtree.operators.hierarchy import FORECAST_DIMS
+    from demandtree.operators.prepare import leaf_panel
+    from demandtree.operators.reconcile import leaf_sums_by_node, matching_sums
+    nodes = _node_rows(spark, folder)
+    leaves = leaf_panel(tables.sales(spark, folder), FORECAST_DIMS)
+    history = (matching_sums(nodes, leaves, FORECAST_DIMS, by=["ds"], value="y", out="value", how="inner")
+               .select("run_id", "level", "unique_id", F.lit("history").alias("kind"), "ds",
+                       F.col("value").cast("double").alias("value")))
+    rec = leaf_sums_by_node(tables.node_forecasts(spark, folder))
+    base = rec.select("run_id", "level", "unique_id", F.lit("base").alias("kind"), "ds", F.col("yhat").alias("value"))
+    recon = rec.select("run_id", "level", "unique_id", F.lit("reconciled").alias("kind"), "ds",
+                       F.col("reconciled").alias("value"))
+    return history.unionByName(base).unionByName(recon)

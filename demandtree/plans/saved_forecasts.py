@@ -85,7 +85,11 @@ def forecast_detail_report(spark: SparkSession, folder: str, growth_pct: int = 1
     scenario = F.col("reconciled") * (1.0 + growth_pct / 100.0)
 
     def fmt(c):
-        return F.when(c.isNotNull(), F.format_number(F.bround(c, 1), 1))
+        # Thousands separators and one decimal; a negative value keeps its
+        # sign even when it rounds to zero (as -0.0).
+        text = F.format_number(c, 1)
+        return F.when(c.isNotNull(), F.when((c < 0) & ~text.startswith("-"), F.concat(F.lit("-"), text))
+                      .otherwise(text))
 
     return rec.select("run_id", "level", "unique_id", F.date_format("ds", "MMMM yyyy").alias("timeline"),
                       fmt(F.col("yhat")).alias("base"), fmt(F.col("reconciled")).alias("reconciled"),

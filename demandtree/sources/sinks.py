@@ -44,4 +44,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV folder, replacing any previous output at ``path``."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    # Values keep their outer spaces: they are part of the stored text.
+    (df.write.mode("overwrite").option("header", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))
