@@ -10,7 +10,9 @@ from demandtree.operators import hierarchy as H
 from demandtree.operators.baselines import seasonal_naive, trailing_mean, trailing_median
 from demandtree.operators.evaluate import pooled_errors, rolling_origin_folds
 from demandtree.operators.prepare import leaf_panel
+from demandtree.operators.forecast import MIN_MONTHS_WITH_SALES, arima_orders, materialize, model_forecast, months_with_sales
 from demandtree.operators.reconcile import reconcile_bottom_up
+from demandtree.operators.series import fill_gaps
 from demandtree.sources import sinks, tables
 from demandtree.session import new_run_folder
 
@@ -94,3 +96,87 @@ def backtest_seasonal_naive(spark: SparkSession, folder: str) -> DataFrame:
               .select("fold", F.coalesce(F.col("_act"), F.lit(0)).alias("y"),
                       F.coalesce(F.col("_lag"), F.lit(0)).cast("double").alias("yhat")))
     return pooled_errors(scored, ["fold"])
+
+
+# ---------------------------------------------------------------- model forecasts
+
+def _filled_panel(spark: SparkSession, folder: str, leaves_only: bool = False) -> DataFrame:
+    """Zero-filled monthly panel of the forecast hierarchy, all series ending at the last month."""
+    panel = _panel(spark, folder)
+    if leaves_only:
+        panel = panel.where(F.col("level") == H.leaf_level(H.FORECAST_LEVELS).name)
+    return fill_gaps(panel.select("level", "unique_id", "ds", "y"))
+
+
+def auto_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Automatic seasonal ARIMA for every monthly series of the hierarchy, 12 months ahead,
+    with the chosen model and a fit status per series."""
+    return model_forecast(_filled_panel(spark, folder), ["level", "unique_id"], "arima", HORIZON, SEASON)
+
+
+def forecast_all_levels_arima(spark: SparkSession, folder: str) -> DataFrame:
+    """Independent ARIMA base forecasts for every node of every level."""
+    return auto_arima_forecast(spark, folder).select("level", "unique_id", "ds", "yhat")
+
+
+def forecast_leaves_arima(spark: SparkSession, folder: str) -> DataFrame:
+    """ARIMA forecasts of every leaf series on all history."""
+    fc = model_forecast(_filled_panel(spark, folder, leaves_only=True), ["level", "unique_id"], "arima",
+                        HORIZON, SEASON)
+    return fc.select("unique_id", "ds", "yhat", "method", "status")
+
+
+def auto_ets_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Automatic exponential smoothing forecasts for every hierarchy series, 12 months ahead."""
+    return model_forecast(_filled_panel(spark, folder), ["level", "unique_id"], "ets", HORIZON, SEASON)
+
+
+def arima_order_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Chosen seasonal ARIMA orders (stepwise AICc search) and fit status for every series."""
+    return arima_orders(_filled_panel(spark, folder), ["level", "unique_id"], SEASON)
+
+
+def forecast_reconciled_hierarchy(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """ARIMA forecast of every node, reconciled bottom-up and written as header CSV."""
+    panel = _panel(spark, folder)
+    base = materialize(model_forecast(fill_gaps(panel.select("level", "unique_id", "ds", "y")),
+                                      ["level", "unique_id"], "arima", HORIZON, SEASON)
+                       .select("level", "unique_id", "ds", "yhat"))
+    rec = reconciled_hierarchy_forecast(panel, base)
+    return _write_and_read(spark, rec, "arima_forecast", target)
+
+
+def forecast_with_sparse_fallback(spark: SparkSession, folder: str) -> DataFrame:
+    """Sparse series (fewer than 12 months with sales) get a trailing mean, the rest ARIMA;
+    then everything is reconciled bottom-up.  The routing happens before any Python runs."""
+    panel = _panel(spark, folder)
+    filled = fill_gaps(panel.select("level", "unique_id", "ds", "y"))
+    counts = months_with_sales(filled, ["level", "unique_id"])
+    dense = filled.join(counts.where(F.col("n_months") >= MIN_MONTHS_WITH_SALES), ["level", "unique_id"], "left_semi")
+    sparse = filled.join(counts.where(F.col("n_months") < MIN_MONTHS_WITH_SALES), ["level", "unique_id"], "left_semi")
+    modelled = model_forecast(dense, ["level", "unique_id"], "arima", HORIZON, SEASON).select(
+        "level", "unique_id", "ds", "yhat", "method")
+    fallback = trailing_mean(sparse, h=HORIZON, window=SEASON).withColumn("method", F.lit("trailing mean"))
+    base = materialize(modelled.unionByName(fallback))
+    rec = reconcile_bottom_up(_with_dims(base, panel), keys=("ds",))
+    return rec.select("level", "unique_id", "ds", "yhat", "yhat_reconciled", "method")
+
+
+def backtest_leaves_arima(spark: SparkSession, folder: str) -> DataFrame:
+    """ARIMA on leaf series before each backtest cutoff, scored on the following 12 months.
+
+    Per fold, a leaf with units before the cutoff is zero-filled up to the
+    month before the cutoff, forecast 12 months, and compared with its units
+    (0 when none); MAE and RMSE are pooled over leaf-months.
+    """
+    leaves = leaf_panel(tables.sales(spark, folder), H.FORECAST_DIMS)
+    panel = leaves.select(positional_id(list(H.FORECAST_DIMS)).alias("unique_id"), "ds", "y")
+    folds = panel.select("*", F.explode(rolling_origin_folds(BACKTEST_FOLDS)).alias("_f")).select(
+        "unique_id", "ds", "y", "_f.fold", "_f.cutoff")
+    history = folds.where(F.col("ds") < F.col("cutoff"))
+    filled = fill_gaps(history, keys=("fold", "cutoff", "unique_id"), end=F.add_months(F.col("cutoff"), -1))
+    fc = materialize(model_forecast(filled, ["fold", "unique_id"], "arima", HORIZON, SEASON))
+    actual = folds.where(F.col("ds") >= F.col("cutoff")).select("fold", "unique_id", "ds", F.col("y").alias("_act"))
+    scored = (fc.join(actual, ["fold", "unique_id", "ds"], "left")
+              .select("fold", F.coalesce(F.col("_act"), F.lit(0)).alias("y"), "yhat"))
+    return pooled_errors(scored, ["fold"])

@@ -52,3 +52,35 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    The package is zipped once per application into the shared folder and
+    added with ``addPyFile``, so grouped functions can import it wherever the
+    executors run.
+    """
+    import zipfile
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = f"{shared_folder(spark)}/demandtree/lib-{uuid.uuid4().hex[:8]}"
+    if "://" in target:
+        local = tempfile.mkdtemp(prefix="demandtree-lib-")
+    else:
+        os.makedirs(target, exist_ok=True)
+        local = target
+    archive = os.path.join(local, "demandtree.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.join("demandtree", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)
