@@ -146,3 +146,9 @@ def approx_series_count(spark: SparkSession, folder: str) -> DataFrame:
 
 # Levels estimated below this many series are recounted exactly.
 EXACT_BELOW = 1000
+
+
+def incremental_hierarchy_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Five-level monthly hierarchy table maintained by merging deliveries of sales."""
+    from demandtree.streaming.hierarchy_merge import incremental_hierarchy_upsert as run
+    return run(spark, folder)
