@@ -23,6 +23,7 @@ def local_session(cores: int | str = "*", app: str = "demandtree") -> SparkSessi
             .config("spark.sql.session.timeZone", "UTC")
             .config("spark.sql.execution.arrow.pyspark.enabled", "true")
             .config("spark.ui.enabled", "false")
+            .config("spark.ui.showConsoleProgress", "false")
             .getOrCreate())
 
 
