@@ -180,3 +180,36 @@ def backtest_leaves_arima(spark: SparkSession, folder: str) -> DataFrame:
     scored = (fc.join(actual, ["fold", "unique_id", "ds"], "left")
               .select("fold", F.coalesce(F.col("_act"), F.lit(0)).alias("y"), "yhat"))
     return pooled_errors(scored, ["fold"])
+
+
+def _rolling_median_errors(filled: DataFrame, window: int = SEASON) -> DataFrame:
+    """In-sample one-step errors of the trailing-median forecaster: each month against
+    the median of the ``window`` months before it (only where a full window exists)."""
+    from pyspark.sql import Window
+    w = Window.partitionBy("level", "unique_id").orderBy("ds").rowsBetween(-window, -1)
+    prev = F.array_sort(F.collect_list(F.col("y").cast("double")).over(w))
+    lo, hi = (window - 1) // 2, window // 2
+    med = (F.get(prev, lo) + F.get(prev, hi)) / 2.0
+    return (filled.select("level", "unique_id", "y", prev.alias("_p"), med.alias("_m"))
+            .where(F.size("_p") == window).select("level", "unique_id", (F.col("y") - F.col("_m")).alias("e")))
+
+
+def mintrace_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+    """Trailing-median base forecasts reconciled by minimum trace (diagonal error covariance).
+
+    Each node's weight is the inverse variance of its in-sample one-step
+    errors; nodes with too little history get the median variance of their
+    level.
+    """
+    from demandtree.operators.reconcile import mintrace_wls
+    panel = _panel(spark, folder)
+    filled = fill_gaps(panel.select("level", "unique_id", "ds", "y"))
+    base = _with_dims(trailing_median(filled, h=HORIZON, window=SEASON), panel)
+    errs = _rolling_median_errors(filled)
+    var = errs.groupBy("level", "unique_id").agg(F.var_pop("e").alias("variance"))
+    level_var = var.groupBy("level").agg(F.percentile_approx("variance", 0.5).alias("_lv"))
+    nodes = base.select("level", "unique_id").distinct()
+    weights = (nodes.join(var, ["level", "unique_id"], "left").join(level_var, "level", "left")
+               .select("level", "unique_id", F.coalesce("variance", "_lv", F.lit(1.0)).alias("variance")))
+    rec = mintrace_wls(base, weights)
+    return rec.select("level", "unique_id", "ds", "yhat", "yhat_mintrace")

@@ -171,3 +171,35 @@ def test_baselines_known_values(spark):
     naive = sorted((r.ds, r.yhat) for r in seasonal_naive(panel, keys, h=12).collect())
     assert [y for _, y in naive] == [float(m) for m in range(1, 13)]
     assert naive[0][0] == dt.date(2021, 1, 1)
+
+
+def test_mintrace_matches_closed_form(spark):
+    import numpy as np
+    from demandtree.operators.reconcile import mintrace_wls
+    rng = np.random.default_rng(2)
+    d = dt.date(2027, 1, 1)
+    leaves = [(r, c) for r in ("East", "West") for c in ("Acme", "Bolt")]
+    nodes = [("region", (r, None, None, None)) for r in ("East", "West")]
+    nodes += [("company", (None, c, None, None)) for c in ("Acme", "Bolt")]
+    nodes += [("region/company", (r, c, None, None)) for r, c in leaves]
+    nodes += [("region/company/model", (r, c, "M", None)) for r, c in leaves]
+    nodes += [("region/company/model/color", (r, c, "M", "K")) for r, c in leaves]
+    yhat = rng.uniform(5, 50, size=len(nodes))
+    var = rng.uniform(0.5, 3.0, size=len(nodes))
+    rows, wrows = [], []
+    for (lv, dims), y, v in zip(nodes, yhat, var):
+        uid = "/".join(x for x in dims if x is not None)
+        rows.append((lv, uid, *dims, d, float(y)))
+        wrows.append((lv, uid, float(v)))
+    base = spark.createDataFrame(rows, "level string, unique_id string, region string, company string, "
+                                       "model string, color string, ds date, yhat double")
+    weights = spark.createDataFrame(wrows, "level string, unique_id string, variance double")
+    got = {(r.level, r.unique_id): r.yhat_mintrace for r in mintrace_wls(base, weights, rel_tol=1e-14).collect()}
+    s = np.array([[1.0 if all(a is None or a == b for a, b in zip(dims, (r, c, "M", "K"))) else 0.0
+                   for r, c in leaves] for _, dims in nodes])
+    winv = np.diag(1 / var)
+    b = np.linalg.solve(s.T @ winv @ s, s.T @ winv @ yhat)
+    expected = s @ b
+    for ((lv, dims), e) in zip(nodes, expected):
+        uid = "/".join(x for x in dims if x is not None)
+        assert got[(lv, uid)] == pytest.approx(e, rel=1e-6)
