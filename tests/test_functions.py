@@ -60,3 +60,31 @@ def test_keyed_noise_matches_worked_example(spark):
     assert row.s == pytest.approx(114.2952, abs=1e-4)
     assert row.g == pytest.approx(115.0)
     assert row.zero == pytest.approx(100.0)
+
+
+def _python_sale_day(text):
+    """Brute-force restatement of the sale date rule with the standard library."""
+    import re
+    if text is None:
+        return None
+    t = text.strip(" ")
+    tries = [(r"\d{4}-\d{2}-\d{2}", "%Y-%m-%d"), (r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", "%Y-%m-%d %H:%M:%S"),
+             (r"\d{1,2}/\d{1,2}/\d{4}", "%d/%m/%Y"), (r"\d{1,2}-\d{1,2}-\d{4}", "%d-%m-%Y"),
+             (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y")]
+    for shape, fmt in tries:
+        if re.fullmatch(shape, t):
+            try:
+                return dt.datetime.strptime(t, fmt).date()
+            except ValueError:
+                continue
+    return None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sale_day_matches_brute_force_on_every_stored_text(spark, scale):
+    from tests.conftest import table_folder
+    sales = spark.read.parquet(f"{table_folder(scale)}/vehicle_sales.parquet")
+    rows = sales.select("sale_date", parse_sale_day("sale_date").alias("d")).distinct().collect()
+    assert rows
+    for r in rows:
+        assert r.d == _python_sale_day(r.sale_date), r.sale_date
