@@ -122,11 +122,16 @@ def _residuals(params: np.ndarray, w: np.ndarray, o: Order, m: int) -> np.ndarra
     qlen = ma.shape[1] - 1
     if qlen == 0:
         return u
-    e = np.zeros((params.shape[0], n - start + qlen))
-    b = ma[:, 1:][:, ::-1]
-    for t in range(n - start):
-        e[:, t + qlen] = u[:, t] - np.einsum("ij,ij->i", b, e[:, t:t + qlen])
-    return e[:, qlen:]
+    # e_t = u_t - sum_j b_j e_{t-j} with zero pre-sample errors: a banded
+    # lower-triangular system, solved for the whole batch in one call.
+    length = n - start
+    system = np.broadcast_to(np.eye(length), (params.shape[0], length, length)).copy()
+    rows = np.arange(length)
+    for j in range(1, qlen + 1):
+        if j >= length:
+            break
+        system[:, rows[j:], rows[:-j]] = ma[:, j:j + 1]
+    return np.linalg.solve(system, u[:, :, None])[:, :, 0]
 
 
 def _stable(poly: np.ndarray) -> bool:
@@ -137,7 +142,7 @@ def _stable(poly: np.ndarray) -> bool:
     return bool(np.all(np.abs(roots) > ROOT_MARGIN))
 
 
-def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 40) -> Fit | None:
+def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 30) -> Fit | None:
     """Fit one order to the differenced series ``w`` by conditional least squares."""
     npar = o.p + o.q + o.P + o.Q + int(o.constant)
     start = o.p + m * o.P
@@ -172,7 +177,7 @@ def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 40) -> Fit | None:
                     improved = True
                     break
                 lam *= 10
-            if not improved or rel < 1e-9:
+            if not improved or rel < 1e-7:
                 break
     ar, ma, _ = _polys(theta[None, :], o, m)
     if not (_stable(ar[0]) and _stable(ma[0])):
