@@ -12,10 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+import logging
+
 from demandtree.operators.hierarchy import FORECAST_DIMS, FORECAST_LEVELS, Level, ancestors, leaf_level
 
 LEAF_LEVEL = leaf_level(FORECAST_LEVELS).name
 
+_log = logging.getLogger(__name__)
+
 def _mask(dims: Sequence[str]) -> Column:
     """Bit mask of a row's non-null dimensions (first dimension = highest bit)."""
     n = len(dims)
@@ -119,18 +123,23 @@ def reconcile_bottom_up(forecasts: DataFrame, levels: Sequence[Level] = FORECAST
 
 
 def mintrace_wls(base: DataFrame, weights: DataFrame, levels: Sequence[Level] = FORECAST_LEVELS,
-                 dims: Sequence[str] = FORECAST_DIMS, max_iter: int = 15, rel_tol: float = 1e-8,
-                 variance_floor: float = 0.05, out: str = "yhat_mintrace") -> DataFrame:
+                 dims: Sequence[str] = FORECAST_DIMS, max_iter: int = 40, rel_tol: float = 1e-10,
+                 variance_floor: float = 0.05, checkpoint_every: int = 1,
+                 out: str = "yhat_mintrace") -> DataFrame:
     """Minimum-trace reconciliation with a diagonal error covariance (WLS form).
 
     ``base``: ``level, unique_id, *dims, ds, yhat``; ``weights``: ``level,
     unique_id, variance`` (in-sample error variance per node, floored at
     ``variance_floor``).  The reconciled leaves solve
-    ``(S' V^-1 S) b = S' V^-1 yhat`` for every month, by conjugate gradients
-    in which each product with ``S' V^-1 S`` is two joins over the
-    leaf-to-ancestor edges and the per-month scalars are small aggregates.
-    Iteration stops when every month's squared residual has fallen by
-    ``rel_tol``.  Nodes then get the sum of their reconciled leaves.
+    ``(S' V^-1 S) b = S' V^-1 yhat`` for every month by conjugate gradients
+    with a Jacobi preconditioner.  Each product with ``S' V^-1 S`` is two
+    joins over the leaf-to-ancestor edges; the per-month scalars are window
+    sums over at most one partition per month.  Every iteration is one Spark
+    action, and the lineage is cut with a reliable checkpoint every
+    ``checkpoint_every`` iterations (each iteration reads the previous state
+    twice, so an uncut plan doubles in size per iteration).  Iteration stops when
+    every month's squared residual has fallen by ``rel_tol``.  Nodes get the
+    sum of their reconciled leaves.
     """
     from demandtree.operators.forecast import materialize
 
@@ -138,46 +147,58 @@ def mintrace_wls(base: DataFrame, weights: DataFrame, levels: Sequence[Level] =
     leaves = base.where(F.col("level") == leaf).select(*dims).distinct()
     leaves = leaves.withColumn("leaf_id", positional_id_of(dims))
     edges = materialize(ancestors(leaves, levels, dims, keep=["leaf_id"]))
-    lam = weights.select("level", "unique_id",
-                         (1.0 / F.greatest(F.col("variance"), F.lit(variance_floor))).alias("lam"))
+    # One weight per node, read by every iteration: computed once.
+    lam = materialize(weights.select("level", "unique_id",
+                                     (1.0 / F.greatest(F.col("variance"), F.lit(variance_floor))).alias("lam")))
     node_y = base.select("level", "unique_id", "ds", F.coalesce(F.col("yhat"), F.lit(0.0)).alias("yhat"))
-
-    def to_leaves(node_vals: DataFrame, col: str) -> DataFrame:
-        return (edges.join(node_vals, ["level", "unique_id"]).groupBy("leaf_id", "ds")
-                .agg(F.sum(col).alias("v")))
+    # Jacobi preconditioner: the diagonal of S' V^-1 S, one value per leaf.
+    diag = (edges.join(lam, ["level", "unique_id"]).groupBy("leaf_id").agg(F.sum("lam").alias("dinv"))
+            .select("leaf_id", (1.0 / F.col("dinv")).alias("dinv")))
 
     def apply_a(x: DataFrame) -> DataFrame:
         sums = (edges.join(x, "leaf_id").groupBy("level", "unique_id", "ds").agg(F.sum("v").alias("s"))
                 .join(lam, ["level", "unique_id"])
                 .select("level", "unique_id", "ds", (F.col("s") * F.col("lam")).alias("w")))
-        return to_leaves(sums, "w")
-
-    rhs = to_leaves(node_y.join(lam, ["level", "unique_id"])
-                    .select("level", "unique_id", "ds", (F.col("yhat") * F.col("lam")).alias("w")), "w")
-    # Start from zero: residual r = rhs, direction p = r.
-    state = materialize(rhs.select("leaf_id", "ds", F.lit(0.0).alias("x"), F.col("v").alias("r"),
-                                   F.col("v").alias("p")))
-    start_rr = {r["ds"]: r["rr"] for r in state.groupBy("ds").agg(F.sum(F.col("r") * F.col("r")).alias("rr"))
-                .collect()}
-    for _ in range(max_iter):
-        ap = apply_a(state.select("leaf_id", "ds", F.col("p").alias("v"))).withColumnRenamed("v", "ap")
+        return edges.join(sums, ["level", "unique_id"]).groupBy("leaf_id", "ds").agg(F.sum("w").alias("ap"))
+
+    rhs = (edges.join(node_y.join(lam, ["level", "unique_id"]), ["level", "unique_id"])
+           .groupBy("leaf_id", "ds").agg(F.sum(F.col("yhat") * F.col("lam")).alias("r")))
+    w = Window.partitionBy("ds")
+    z = F.col("r") * F.col("dinv")
+    state = materialize(rhs.join(diag, "leaf_id")
+                        .select("leaf_id", "ds", "dinv", F.lit(0.0).alias("x"), "r", z.alias("p"),
+                                F.sum(F.col("r") * z).over(w).alias("rz"),
+                                F.sum(F.col("r") * F.col("r")).over(w).alias("rr")))
+    start_rr = {r["ds"]: r["rr"] for r in state.groupBy("ds").agg(F.max("rr").alias("rr")).collect()}
+    held = None
+    for it in range(1, max_iter + 1):
+        ap = apply_a(state.select("leaf_id", "ds", F.col("p").alias("v")))
         joined = state.join(ap, ["leaf_id", "ds"], "left").fillna(0.0, ["ap"])
-        w = Window.partitionBy("ds")
-        rr = F.sum(F.col("r") * F.col("r")).over(w)
         pap = F.sum(F.col("p") * F.col("ap")).over(w)
-        alpha = F.when(pap > 0, rr / pap).otherwise(0.0)
-        moved = joined.select("leaf_id", "ds", "p", rr.alias("rr"), (F.col("x") + alpha * F.col("p")).alias("x"),
+        alpha = F.when(pap > 0, F.col("rz") / pap).otherwise(0.0)
+        moved = joined.select("leaf_id", "ds", "dinv", "p", "rz", (F.col("x") + alpha * F.col("p")).alias("x"),
                               (F.col("r") - alpha * F.col("ap")).alias("r"))
-        rr_new = F.sum(F.col("r") * F.col("r")).over(w)
-        beta = F.when(F.col("rr") > 0, rr_new / F.col("rr")).otherwise(0.0)
-        state = materialize(moved.select("leaf_id", "ds", "x", "r", (F.col("r") + beta * F.col("p")).alias("p"),
-                                         rr_new.alias("rr_new")))
-        done = all((r["rr_new"] or 0.0) <= rel_tol * max(start_rr.get(r["ds"]) or 0.0, 1e-300)
-                   for r in state.groupBy("ds").agg(F.max("rr_new").alias("rr_new")).collect())
-        state = state.drop("rr_new")
-        if done:
+        rz_new = F.sum(F.col("r") * F.col("r") * F.col("dinv")).over(w)
+        beta = F.when(F.col("rz") > 0, F.col("rz_new") / F.col("rz")).otherwise(0.0)
+        nxt = (moved.withColumn("rz_new", rz_new)
+               .select("leaf_id", "ds", "dinv", "x", "r", (F.col("r") * F.col("dinv") + beta * F.col("p")).alias("p"),
+                       F.col("rz_new").alias("rz"), F.sum(F.col("r") * F.col("r")).over(w).alias("rr")))
+        if it % checkpoint_every == 0:
+            nxt = materialize(nxt)
+        else:
+            nxt = nxt.persist()
+        residuals = nxt.groupBy("ds").agg(F.max("rr").alias("rr")).collect()
+        if held is not None:
+            held.unpersist()
+        held = nxt if it % checkpoint_every else None
+        state = nxt
+        worst = max(((r["rr"] or 0.0) / max(start_rr.get(r["ds"]) or 0.0, 1e-300) for r in residuals), default=0.0)
+        _log.info("minimum-trace iteration %d: worst relative squared residual %.3g", it, worst)
+        if worst <= rel_tol:
             break
-    solved = state.select("leaf_id", "ds", F.col("x").alias("v"))
+    solved = materialize(state.select("leaf_id", "ds", F.col("x").alias("v")))
+    if held is not None:
+        held.unpersist()
     nodes = edges.join(solved, "leaf_id").groupBy("level", "unique_id", "ds").agg(F.sum("v").alias(out))
     return base.join(nodes, ["level", "unique_id", "ds"], "left")
 
