@@ -45,9 +45,12 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/data/v={v}").select(*TABLE_COLUMNS)
 
 
-def merge_deliveries(spark: SparkSession, sales: DataFrame, root: str,
-                     delivery: Column = F.to_date(F.col("loaded_at"))) -> int:
-    """Merge the rows of every delivery not yet merged; returns the new version (or the old one)."""
+def merge_deliveries(spark: SparkSession, sales: DataFrame, root: str, delivery: Column | None = None) -> int:
+    """Merge the rows of every delivery not yet merged; returns the new version (or the old one).
+
+    A delivery is identified by ``delivery`` (default: the calendar day of ``loaded_at``).
+    """
+    delivery = F.to_date(F.col("loaded_at")) if delivery is None else delivery
     keyed = sales.withColumn("_delivery", delivery)
     ledger = _ledger(spark, root)
     fresh = keyed if ledger is None else keyed.join(
