@@ -80,12 +80,17 @@ def revenue_rollup(sales: DataFrame, path: Sequence[str] = ("dealer_region", "co
                     F.col("revenue").cast("decimal(22,2)").alias("revenue"), weighted.alias("weighted_price")))
 
 
-def box_stats(sales: DataFrame, group: str = "company", value: str = "price") -> DataFrame:
+def box_stats(sales: DataFrame, group: str = "company", value: str = "price",
+              max_groups: int | None = None) -> DataFrame:
     """Box-plot statistics per group: quartiles, whiskers and outlier count.
 
     Quartiles are exact (linear interpolation); whiskers are the most extreme
-    values within 1.5 IQR of the box.  Groups are spread across tasks, so one
-    very large group does not land in a single task.
+    values within 1.5 IQR of the box.  Values are range-partitioned for the
+    quartiles, so one very large group does not land in a single task.  When
+    the number of groups is known to be at most ``max_groups``, the per-group
+    fences are broadcast to the values (no shuffle of the values by group);
+    otherwise the join is left to adaptive execution, which splits skewed
+    partitions.
     """
     quart = exact_quantiles(sales, group, value, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
     fences = quart.select(group, "q1", "median", "q3",
@@ -95,7 +100,10 @@ def box_stats(sales: DataFrame, group: str = "company", value: str = "price") ->
     v = F.col(value).cast("double")
     inside_lo = v >= F.col("_lo")
     inside_hi = v <= F.col("_hi")
-    stats = (vals.join(fences.select(group, "_lo", "_hi"), group)
+    fence_side = fences.select(group, "_lo", "_hi")
+    if max_groups is not None and max_groups <= MAX_BROADCAST_TOP_K:
+        fence_side = F.broadcast(fence_side)
+    stats = (vals.join(fence_side, group)
              .groupBy(group).agg(F.min(F.when(inside_lo, F.col(value))).alias("lower_whisker"),
                                  F.max(F.when(inside_hi, F.col(value))).alias("upper_whisker"),
                                  F.count_if(~(inside_lo & inside_hi)).alias("n_outliers")))

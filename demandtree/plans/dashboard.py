@@ -32,7 +32,8 @@ def top_company_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of sale price for each of the ten top-revenue makes."""
-    return A.box_stats(A.keep_top_members(tables.sales(spark, folder), "company", 10), "company", "price")
+    return A.box_stats(A.keep_top_members(tables.sales(spark, folder), "company", 10), "company", "price",
+                       max_groups=10)
 
 
 def approx_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,11 +68,12 @@ def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
     runs = (tables.forecast_runs(spark, folder).select("run_id")
             .join(totals, "run_id", "left")
             .select("run_id", F.coalesce(F.col("_t"), F.lit(0.0)).alias("forecast_total")))
-    # kpis and top are one-row aggregates; joining them onto the runs is a
-    # scalar lookup, written as scalar subqueries.
-    return runs.select("run_id", kpis.select("units").scalar().alias("units"),
-                       kpis.select("revenue").scalar().cast("decimal(22,2)").alias("revenue"),
-                       kpis.select("avg_price").scalar().alias("avg_price"),
+    # kpis and top are one-row aggregates: each is one scalar subquery
+    # (one pass over the sales), its fields read out per run.
+    k = kpis.select(F.struct("units", "revenue", "avg_price")).scalar()
+    return runs.select("run_id", k.getField("units").alias("units"),
+                       k.getField("revenue").cast("decimal(22,2)").alias("revenue"),
+                       k.getField("avg_price").alias("avg_price"),
                        top.scalar().alias("top_region"), "forecast_total")
 
 
