@@ -110,14 +110,19 @@ def _polys(params: np.ndarray, o: Order, m: int):
     return ar, ma, mu
 
 
+def _lags(short: int, seasonal: int, m: int) -> list[int]:
+    """Lags with possibly non-zero coefficients in a multiplicative lag polynomial."""
+    return sorted({j * m + i for j in range(seasonal + 1) for i in range(short + 1)})
+
+
 def _residuals(params: np.ndarray, w: np.ndarray, o: Order, m: int) -> np.ndarray:
     """Conditional residuals for a batch of parameter vectors (batch x effective length)."""
     ar, ma, mu = _polys(params, o, m)
     start = ar.shape[1] - 1
     n = len(w)
     x = w[None, :] - mu[:, None]
-    u = np.zeros((params.shape[0], n - start))
-    for i in range(ar.shape[1]):
+    u = x[:, start:].copy()
+    for i in _lags(o.p, o.P, m)[1:]:
         u += ar[:, i:i + 1] * x[:, start - i:n - i]
     qlen = ma.shape[1] - 1
     if qlen == 0:
@@ -127,7 +132,7 @@ def _residuals(params: np.ndarray, w: np.ndarray, o: Order, m: int) -> np.ndarra
     length = n - start
     system = np.broadcast_to(np.eye(length), (params.shape[0], length, length)).copy()
     rows = np.arange(length)
-    for j in range(1, qlen + 1):
+    for j in _lags(o.q, o.Q, m)[1:]:
         if j >= length:
             break
         system[:, rows[j:], rows[:-j]] = ma[:, j:j + 1]
@@ -177,7 +182,7 @@ def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 30) -> Fit | None:
                     improved = True
                     break
                 lam *= 10
-            if not improved or rel < 1e-7:
+            if not improved or rel < 1e-5:
                 break
     ar, ma, _ = _polys(theta[None, :], o, m)
     if not (_stable(ar[0]) and _stable(ma[0])):
