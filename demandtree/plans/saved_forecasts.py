@@ -10,7 +10,7 @@ from demandtree.functions.noise import keyed_standard_normal, simulate
 from demandtree.operators import hierarchy as H
 from demandtree.operators.evaluate import pooled_errors
 from demandtree.operators.prepare import leaf_panel
-from demandtree.operators.reconcile import LEAF_LEVEL, leaf_sums_by_node, leaf_sums_on
+from demandtree.operators.reconcile import LEAF_LEVEL, leaf_sums_by_node, leaf_sums_on, matching_sums
 from demandtree.operators.scenario import DEFAULT_SEED, apply_scenario as scenario_values, for_each_preset, under_presets
 from demandtree.sources import sinks, tables
 from demandtree.session import new_run_folder
@@ -186,3 +186,19 @@ def read_published(spark: SparkSession, path: str) -> DataFrame:
     """The run-partitioned forecast table, columns in their published order."""
     return spark.read.parquet(path).select("run_id", "run_name", "horizon", "forecaster", "reconciler",
                                            "level", "unique_id", "ds", "yhat", "yhat_reconciled")
+
+
+def reconciled_holdout_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Pooled MAE and RMSE of each saved run's bottom-up reconciled forecasts, per level.
+
+    A forecast row is paired with the units actually sold in its month by
+    the sales whose dimensions (null read as ``ALL``) equal each of the row's
+    non-null dimensions; rows without units or without a reconciled value
+    are not scored.  This shows whether reconciliation helps at the levels
+    people plan on, not only at the leaves.
+    """
+    rec = _reconciled(spark, folder).where(F.col("reconciled").isNotNull())
+    leaves = _leaf_actuals(spark, folder).select(*H.FORECAST_DIMS, "ds", "y")
+    pairs = matching_sums(rec.select("run_id", "level", *H.FORECAST_DIMS, "ds", "reconciled"), leaves,
+                          H.FORECAST_DIMS, on=["ds"], value="y", out="y", how="inner")
+    return pooled_errors(pairs, ["run_id", "level"], yhat="reconciled")
