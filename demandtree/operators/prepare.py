@@ -49,3 +49,22 @@ def leaf_panel(sales: DataFrame, dims: Sequence[str], grain: str = "month",
     sales rows to at most leaves x periods before any level is expanded.
     """
     return dated_units(sales, dims, grain, date_col).groupBy(*dims, "ds").agg(F.count(F.lit(1)).alias("y"))
+
+
+def select_sales(sales: DataFrame, mapping: dict[str, str] | None = None, date_col: str = "sale_date") -> DataFrame:
+    """Keep the sale date and the hierarchy dimensions under their short names.
+
+    ``mapping`` maps short names to raw columns (default: the sales table's).
+    """
+    mapping = SALES_DIMENSIONS if mapping is None else mapping
+    return sales.select(F.col(date_col).alias("date"), *[F.col(src).alias(dst) for dst, src in mapping.items()])
+
+
+def sort_panel(panel: DataFrame, keys=("level", "unique_id")) -> DataFrame:
+    """A panel in series then period order, for output."""
+    return panel.orderBy(*keys, "ds")
+
+
+def append_periods(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Rows of two panels of the same columns (for example train then validation)."""
+    return first.unionByName(second)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from demandtree.operators.series import fill_gaps, split_sizes, time_split
 from demandtree.sources import sinks, tables
 from demandtree.session import new_run_folder
 
+log = logging.getLogger(__name__)
+
 # Backtest cutoffs: training data ends before the first, validation before the second.
 TRAIN_END = "2025-01-01"
 VALIDATION_END = "2026-01-01"
@@ -54,7 +58,7 @@ def time_split_panel(spark: SparkSession, folder: str) -> DataFrame:
     panel = leaves.select(positional_id(list(H.FORECAST_DIMS)).alias("unique_id"), "ds", "y")
     labelled = time_split(panel, TRAIN_END, VALIDATION_END)
     sizes = {r["split"]: r["n_rows"] for r in split_sizes(labelled).collect()}
-    spark.sparkContext.setJobDescription(f"time split sizes {sizes}")
+    log.info("time split sizes: %s", sizes)
     return labelled
 
 

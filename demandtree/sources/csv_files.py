@@ -60,3 +60,27 @@ def read_saved_forecast(spark: SparkSession, path: str) -> DataFrame:
         raise
     return raw.select(F.col("run_id").cast("bigint"), F.col("level"), F.col("unique_id"),
                       F.to_date("ds", "yyyy-MM-dd").alias("ds"), F.col("yhat").cast("double"))
+
+
+def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
+    """A header CSV as a table: typed by ``schema`` when given, else by inferring types.
+
+    Inference costs an extra pass over the file; give a schema for large inputs.
+    """
+    reader = spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+    return reader.schema(schema).csv(path) if schema else reader.option("inferSchema", "true").csv(path)
+
+
+def normalize_columns(df: DataFrame, lower: bool = True) -> DataFrame:
+    """Rename every column by :func:`clean_column_name` (optionally keeping case); refuse collisions."""
+    def clean(name: str) -> str:
+        out = clean_column_name(name)
+        if not lower:
+            out = name.strip().replace(" ", "_").replace("-", "_")
+            for ch in "()$":
+                out = out.replace(ch, "")
+        return out
+    names = [clean(c) for c in df.columns]
+    if len(set(names)) != len(names):
+        raise ValueError(f"column names collide after cleaning: {names}")
+    return df.toDF(*names)

@@ -31,3 +31,8 @@ def node_forecasts(spark: SparkSession, folder: str) -> DataFrame:
 
 def scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SCENARIOS_TABLE)
+
+
+def catalog_table(spark: SparkSession, name: str) -> DataFrame:
+    """A table registered in the session catalog."""
+    return spark.table(name)

@@ -88,3 +88,12 @@ def test_sale_day_matches_brute_force_on_every_stored_text(spark, scale):
     assert rows
     for r in rows:
         assert r.d == _python_sale_day(r.sale_date), r.sale_date
+
+
+def test_normalize_columns_and_collisions(spark):
+    from demandtree.sources.csv_files import normalize_columns
+    df = spark.createDataFrame([(1, 2)], "`Price ($)` int, `Body Style` int")
+    assert normalize_columns(df).columns == ["price_", "body_style"]
+    clash = spark.createDataFrame([(1, 2)], "`A B` int, `a_b` int")
+    with pytest.raises(ValueError):
+        normalize_columns(clash)
