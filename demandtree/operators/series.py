@@ -18,15 +18,20 @@ def fill_gaps(panel: DataFrame, keys: Sequence[str] = ("level", "unique_id"), en
     """Zero-fill each series from its first month through ``end``.
 
     ``end`` defaults to the latest month of the whole panel, so every series
-    shares one forecast origin.  The month grid is generated per series with
-    ``sequence`` and joined back to the observed rows on the series key.
+    shares one forecast origin.  Each series is aggregated once into a map of
+    its observed months (at most one entry per month of history, whatever
+    the data volume), and the month grid is generated from that row with
+    ``sequence``; no join back to the panel is needed.
     """
     keys = list(keys)
-    end = last_period(panel) if end is None else end
-    grid = (panel.groupBy(*keys).agg(F.min("ds").alias("_first"))
-            .select(*keys, F.explode(F.sequence(F.col("_first"), end, F.expr("INTERVAL 1 MONTH"))).alias("ds")))
-    return (grid.join(panel.select(*keys, "ds", measure), [*keys, "ds"], "left")
-            .select(*keys, "ds", F.coalesce(F.col(measure), F.lit(0)).cast("bigint").alias(measure)))
+    series = panel.groupBy(*keys).agg(
+        F.min("ds").alias("_first"), F.max("ds").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("ds", measure))).alias("_obs"))
+    end = series.agg(F.max("_last")).scalar() if end is None else end
+    grid = series.select(*keys, "_obs", F.explode(F.sequence(F.col("_first"), end, F.expr("INTERVAL 1 MONTH")))
+                         .alias("ds"))
+    value = F.coalesce(F.try_element_at(F.col("_obs"), F.col("ds")), F.lit(0)).cast("bigint")
+    return grid.select(*keys, "ds", value.alias(measure))
 
 
 def time_split(panel: DataFrame, train_end: str, validation_end: str, ds: str = "ds") -> DataFrame:

@@ -26,14 +26,20 @@ def _panel(spark: SparkSession, folder: str) -> DataFrame:
     return H.hierarchy_panel(tables.sales(spark, folder))
 
 
+def _last_month(spark: SparkSession, folder: str):
+    """Latest month with units (the forecast origin), read from the dated sales once."""
+    from demandtree.plans.history import last_sale_month
+    return last_sale_month(tables.sales(spark, folder))
+
+
 def trailing_mean_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every hierarchy node: mean of its last 12 months, repeated 12 months ahead."""
-    return trailing_mean(_panel(spark, folder), h=HORIZON, window=SEASON)
+    return trailing_mean(_panel(spark, folder), h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
 
 
 def trailing_median_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every hierarchy node: median of its last 12 monthly values, repeated 12 months ahead."""
-    return trailing_median(_panel(spark, folder), h=HORIZON, window=SEASON)
+    return trailing_median(_panel(spark, folder), h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
 
 
 def _with_dims(forecast: DataFrame, panel: DataFrame) -> DataFrame:
@@ -56,14 +62,16 @@ def _write_and_read(spark: SparkSession, df: DataFrame, job: str, target: str |
 def forecast_hierarchy_seasonal_naive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Seasonal naive forecast of every node, reconciled bottom-up and written as header CSV."""
     panel = _panel(spark, folder)
-    rec = reconciled_hierarchy_forecast(panel, seasonal_naive(panel, h=HORIZON, season=SEASON))
+    base = seasonal_naive(panel, h=HORIZON, season=SEASON, origin=_last_month(spark, folder))
+    rec = reconciled_hierarchy_forecast(panel, base)
     return _write_and_read(spark, rec, "seasonal_naive_forecast", target)
 
 
 def forecast_hierarchy_median_reconciled(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Trailing-median forecast of every node, reconciled bottom-up and written as header CSV."""
     panel = _panel(spark, folder)
-    rec = reconciled_hierarchy_forecast(panel, trailing_median(panel, h=HORIZON, window=SEASON))
+    base = trailing_median(panel, h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
+    rec = reconciled_hierarchy_forecast(panel, base)
     return _write_and_read(spark, rec, "median_forecast", target)
 
 
@@ -105,7 +113,7 @@ def _filled_panel(spark: SparkSession, folder: str, leaves_only: bool = False) -
     panel = _panel(spark, folder)
     if leaves_only:
         panel = panel.where(F.col("level") == H.leaf_level(H.FORECAST_LEVELS).name)
-    return fill_gaps(panel.select("level", "unique_id", "ds", "y"))
+    return fill_gaps(panel.select("level", "unique_id", "ds", "y"), end=_last_month(spark, folder))
 
 
 def auto_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,7 +147,8 @@ def arima_order_search(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_reconciled_hierarchy(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """ARIMA forecast of every node, reconciled bottom-up and written as header CSV."""
     panel = _panel(spark, folder)
-    base = materialize(model_forecast(fill_gaps(panel.select("level", "unique_id", "ds", "y")),
+    base = materialize(model_forecast(fill_gaps(panel.select("level", "unique_id", "ds", "y"),
+                                                end=_last_month(spark, folder)),
                                       ["level", "unique_id"], "arima", HORIZON, SEASON)
                        .select("level", "unique_id", "ds", "yhat"))
     rec = reconciled_hierarchy_forecast(panel, base)
@@ -150,13 +159,14 @@ def forecast_with_sparse_fallback(spark: SparkSession, folder: str) -> DataFrame
     """Sparse series (fewer than 12 months with sales) get a trailing mean, the rest ARIMA;
     then everything is reconciled bottom-up.  The routing happens before any Python runs."""
     panel = _panel(spark, folder)
-    filled = fill_gaps(panel.select("level", "unique_id", "ds", "y"))
+    filled = fill_gaps(panel.select("level", "unique_id", "ds", "y"), end=_last_month(spark, folder))
     counts = months_with_sales(filled, ["level", "unique_id"])
     dense = filled.join(counts.where(F.col("n_months") >= MIN_MONTHS_WITH_SALES), ["level", "unique_id"], "left_semi")
     sparse = filled.join(counts.where(F.col("n_months") < MIN_MONTHS_WITH_SALES), ["level", "unique_id"], "left_semi")
     modelled = model_forecast(dense, ["level", "unique_id"], "arima", HORIZON, SEASON).select(
         "level", "unique_id", "ds", "yhat", "method")
-    fallback = trailing_mean(sparse, h=HORIZON, window=SEASON).withColumn("method", F.lit("trailing mean"))
+    fallback = (trailing_mean(sparse, h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
+                .withColumn("method", F.lit("trailing mean")))
     base = materialize(modelled.unionByName(fallback))
     rec = reconcile_bottom_up(_with_dims(base, panel), keys=("ds",))
     return rec.select("level", "unique_id", "ds", "yhat", "yhat_reconciled", "method")
@@ -203,8 +213,9 @@ def mintrace_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     """
     from demandtree.operators.reconcile import mintrace_wls
     panel = _panel(spark, folder)
-    filled = fill_gaps(panel.select("level", "unique_id", "ds", "y"))
-    base = _with_dims(trailing_median(filled, h=HORIZON, window=SEASON), panel)
+    last = _last_month(spark, folder)
+    filled = fill_gaps(panel.select("level", "unique_id", "ds", "y"), end=last)
+    base = _with_dims(trailing_median(filled, h=HORIZON, window=SEASON, origin=last), panel)
     errs = _rolling_median_errors(filled)
     var = errs.groupBy("level", "unique_id").agg(F.var_pop("e").alias("variance"))
     level_var = var.groupBy("level").agg(F.percentile_approx("variance", 0.5).alias("_lv"))

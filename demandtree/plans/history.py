@@ -22,6 +22,12 @@ TRAIN_END = "2025-01-01"
 VALIDATION_END = "2026-01-01"
 
 
+def last_sale_month(sales: DataFrame) -> "F.Column":
+    """Latest month with a dated sale, as a scalar subquery."""
+    from demandtree.functions.dates import month_start, parse_sale_day
+    return sales.agg(F.max(month_start(parse_sale_day("sale_date")))).scalar()
+
+
 def aggregate_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly units of every node of the region, make, model, color hierarchy."""
     return H.hierarchy_panel(tables.sales(spark, folder))
@@ -45,8 +51,11 @@ def daily_leaf_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every forecast-hierarchy series zero-filled from its first month to the last month of the data."""
-    panel = H.hierarchy_panel(tables.sales(spark, folder)).select("level", "unique_id", "ds", "y")
-    return fill_gaps(panel)
+    sales = tables.sales(spark, folder)
+    panel = H.hierarchy_panel(sales).select("level", "unique_id", "ds", "y")
+    # The last month with units is the same at every level: read it from the
+    # dated sales directly rather than from the expanded panel.
+    return fill_gaps(panel, end=last_sale_month(sales))
 
 
 def time_split_panel(spark: SparkSession, folder: str) -> DataFrame:
