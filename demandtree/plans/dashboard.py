@@ -113,7 +113,9 @@ def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
                .select("run_id", "level", "unique_id", F.lit("history").alias("kind"), "ds",
                        F.col("value").cast("double").alias("value")))
     rec = leaf_sums_by_node(tables.node_forecasts(spark, folder))
-    base = rec.select("run_id", "level", "unique_id", F.lit("base").alias("kind"), "ds", F.col("yhat").alias("value"))
-    recon = rec.select("run_id", "level", "unique_id", F.lit("reconciled").alias("kind"), "ds",
-                       F.col("reconciled").alias("value"))
-    return history.unionByName(base).unionByName(recon)
+    # Both forecast paths come from one pass over the reconciled rows.
+    paths = rec.select("run_id", "level", "unique_id", "ds", F.explode(F.array(
+        F.struct(F.lit("base").alias("kind"), F.col("yhat").alias("value")),
+        F.struct(F.lit("reconciled").alias("kind"), F.col("reconciled").alias("value")))).alias("_p"))
+    forecasts = paths.select("run_id", "level", "unique_id", "_p.kind", "ds", "_p.value")
+    return history.unionByName(forecasts)
