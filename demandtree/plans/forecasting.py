@@ -42,14 +42,15 @@ def trailing_median_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return trailing_median(_panel(spark, folder), h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
 
 
-def _with_dims(forecast: DataFrame, panel: DataFrame) -> DataFrame:
-    nodes = panel.select("level", "unique_id", *H.FORECAST_DIMS).distinct()
-    return forecast.join(nodes, ["level", "unique_id"])
+# Series keys of the forecast hierarchy.  The dimension values depend on the
+# id, so carrying them as keys costs nothing and spares a join back to the
+# panel when forecasts are reconciled.
+NODE_KEYS = ["level", "unique_id", *H.FORECAST_DIMS]
 
 
-def reconciled_hierarchy_forecast(panel: DataFrame, base: DataFrame) -> DataFrame:
-    """Bottom-up reconciliation of a base forecast ``level, unique_id, ds, yhat`` of the hierarchy panel."""
-    rec = reconcile_bottom_up(_with_dims(base, panel), keys=("ds",))
+def reconciled_hierarchy_forecast(base: DataFrame) -> DataFrame:
+    """Bottom-up reconciliation of a base forecast ``level, unique_id, *dims, ds, yhat``."""
+    rec = reconcile_bottom_up(base, keys=("ds",))
     return rec.select("level", "unique_id", "ds", "yhat", "yhat_reconciled")
 
 
@@ -62,16 +63,16 @@ def _write_and_read(spark: SparkSession, df: DataFrame, job: str, target: str |
 def forecast_hierarchy_seasonal_naive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Seasonal naive forecast of every node, reconciled bottom-up and written as header CSV."""
     panel = _panel(spark, folder)
-    base = seasonal_naive(panel, h=HORIZON, season=SEASON, origin=_last_month(spark, folder))
-    rec = reconciled_hierarchy_forecast(panel, base)
+    base = seasonal_naive(panel, NODE_KEYS, h=HORIZON, season=SEASON, origin=_last_month(spark, folder))
+    rec = reconciled_hierarchy_forecast(base)
     return _write_and_read(spark, rec, "seasonal_naive_forecast", target)
 
 
 def forecast_hierarchy_median_reconciled(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Trailing-median forecast of every node, reconciled bottom-up and written as header CSV."""
     panel = _panel(spark, folder)
-    base = trailing_median(panel, h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
-    rec = reconciled_hierarchy_forecast(panel, base)
+    base = trailing_median(panel, NODE_KEYS, h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
+    rec = reconciled_hierarchy_forecast(base)
     return _write_and_read(spark, rec, "median_forecast", target)
 
 
@@ -147,11 +148,9 @@ def arima_order_search(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_reconciled_hierarchy(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """ARIMA forecast of every node, reconciled bottom-up and written as header CSV."""
     panel = _panel(spark, folder)
-    base = materialize(model_forecast(fill_gaps(panel.select("level", "unique_id", "ds", "y"),
-                                                end=_last_month(spark, folder)),
-                                      ["level", "unique_id"], "arima", HORIZON, SEASON)
-                       .select("level", "unique_id", "ds", "yhat"))
-    rec = reconciled_hierarchy_forecast(panel, base)
+    filled = fill_gaps(panel.select(*NODE_KEYS, "ds", "y"), keys=NODE_KEYS, end=_last_month(spark, folder))
+    base = materialize(model_forecast(filled, NODE_KEYS, "arima", HORIZON, SEASON).select(*NODE_KEYS, "ds", "yhat"))
+    rec = reconciled_hierarchy_forecast(base)
     return _write_and_read(spark, rec, "arima_forecast", target)
 
 
@@ -159,16 +158,15 @@ def forecast_with_sparse_fallback(spark: SparkSession, folder: str) -> DataFrame
     """Sparse series (fewer than 12 months with sales) get a trailing mean, the rest ARIMA;
     then everything is reconciled bottom-up.  The routing happens before any Python runs."""
     panel = _panel(spark, folder)
-    filled = fill_gaps(panel.select("level", "unique_id", "ds", "y"), end=_last_month(spark, folder))
-    counts = months_with_sales(filled, ["level", "unique_id"])
-    dense = filled.join(counts.where(F.col("n_months") >= MIN_MONTHS_WITH_SALES), ["level", "unique_id"], "left_semi")
-    sparse = filled.join(counts.where(F.col("n_months") < MIN_MONTHS_WITH_SALES), ["level", "unique_id"], "left_semi")
-    modelled = model_forecast(dense, ["level", "unique_id"], "arima", HORIZON, SEASON).select(
-        "level", "unique_id", "ds", "yhat", "method")
-    fallback = (trailing_mean(sparse, h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
+    filled = fill_gaps(panel.select(*NODE_KEYS, "ds", "y"), keys=NODE_KEYS, end=_last_month(spark, folder))
+    counts = months_with_sales(filled, NODE_KEYS)
+    dense = filled.join(counts.where(F.col("n_months") >= MIN_MONTHS_WITH_SALES), NODE_KEYS, "left_semi")
+    sparse = filled.join(counts.where(F.col("n_months") < MIN_MONTHS_WITH_SALES), NODE_KEYS, "left_semi")
+    modelled = model_forecast(dense, NODE_KEYS, "arima", HORIZON, SEASON).select(*NODE_KEYS, "ds", "yhat", "method")
+    fallback = (trailing_mean(sparse, NODE_KEYS, h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
                 .withColumn("method", F.lit("trailing mean")))
     base = materialize(modelled.unionByName(fallback))
-    rec = reconcile_bottom_up(_with_dims(base, panel), keys=("ds",))
+    rec = reconcile_bottom_up(base, keys=("ds",))
     return rec.select("level", "unique_id", "ds", "yhat", "yhat_reconciled", "method")
 
 
@@ -214,8 +212,8 @@ def mintrace_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     from demandtree.operators.reconcile import mintrace_wls
     panel = _panel(spark, folder)
     last = _last_month(spark, folder)
-    filled = fill_gaps(panel.select("level", "unique_id", "ds", "y"), end=last)
-    base = _with_dims(trailing_median(filled, h=HORIZON, window=SEASON, origin=last), panel)
+    filled = fill_gaps(panel.select(*NODE_KEYS, "ds", "y"), keys=NODE_KEYS, end=last)
+    base = trailing_median(filled, NODE_KEYS, h=HORIZON, window=SEASON, origin=last)
     errs = _rolling_median_errors(filled)
     var = errs.groupBy("level", "unique_id").agg(F.var_pop("e").alias("variance"))
     level_var = var.groupBy("level").agg(F.percentile_approx("variance", 0.5).alias("_lv"))
