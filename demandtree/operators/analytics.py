@@ -93,22 +93,20 @@ def box_stats(sales: DataFrame, group: str = "company", value: str = "price",
     partitions.
     """
     quart = exact_quantiles(sales, group, value, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
-    fences = quart.select(group, "q1", "median", "q3",
-                          (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo"),
-                          (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi"))
+    iqr = F.col("q3") - F.col("q1")
+    fences = quart.select(group, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lo"),
+                          (F.col("q3") + 1.5 * iqr).alias("_hi"))
+    if max_groups is not None and max_groups <= MAX_BROADCAST_TOP_K:
+        fences = F.broadcast(fences)
     vals = sales.select(group, value).where(F.col(value).isNotNull() & F.col(group).isNotNull())
     v = F.col(value).cast("double")
     inside_lo = v >= F.col("_lo")
     inside_hi = v <= F.col("_hi")
-    fence_side = fences.select(group, "_lo", "_hi")
-    if max_groups is not None and max_groups <= MAX_BROADCAST_TOP_K:
-        fence_side = F.broadcast(fence_side)
-    stats = (vals.join(fence_side, group)
-             .groupBy(group).agg(F.min(F.when(inside_lo, F.col(value))).alias("lower_whisker"),
-                                 F.max(F.when(inside_hi, F.col(value))).alias("upper_whisker"),
-                                 F.count_if(~(inside_lo & inside_hi)).alias("n_outliers")))
-    return fences.join(stats, group).select(group, "q1", "median", "q3", "lower_whisker", "upper_whisker",
-                                            F.col("n_outliers").cast("bigint").alias("n_outliers"))
+    return (vals.join(fences, group)
+            .groupBy(group, "q1", "median", "q3")
+            .agg(F.min(F.when(inside_lo, F.col(value))).alias("lower_whisker"),
+                 F.max(F.when(inside_hi, F.col(value))).alias("upper_whisker"),
+                 F.count_if(~(inside_lo & inside_hi)).cast("bigint").alias("n_outliers")))
 
 
 def approx_quartiles(sales: DataFrame, group: str = "company", value: str = "price",

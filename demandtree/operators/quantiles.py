@@ -17,40 +17,53 @@ from pyspark.sql import functions as F
 _POSITION_BITS = (1 << 33) - 1  # low bits of monotonically_increasing_id: row number in the partition
 
 
-def ranked_values(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
-    """``group, value, rank``: 1-based rank of each non-null value within its group (ties in any order)."""
+def _ordered(df: DataFrame, group: str, value: str, partitions: int | None) -> DataFrame:
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (df.select(group, value).where(F.col(group).isNotNull() & F.col(value).isNotNull())
-               .repartitionByRange(n_parts, group, value).sortWithinPartitions(group, value)
-               .withColumn("_pid", F.spark_partition_id())
-               .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))))
+    return (df.select(group, value).where(F.col(group).isNotNull() & F.col(value).isNotNull())
+            .repartitionByRange(n_parts, group, value).sortWithinPartitions(group, value)
+            .withColumn("_pid", F.spark_partition_id())
+            .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))))
+
+
+def _blocks(ordered: DataFrame, group: str) -> DataFrame:
+    """Per partition and group: first position, size, and values of the group in earlier partitions."""
     blocks = ordered.groupBy("_pid", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
     earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+    return blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
+
+
+def ranked_values(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
+    """``group, value, rank``: 1-based rank of each non-null value within its group (ties in any order)."""
+    ordered = _ordered(df, group, value, partitions)
+    blocks = _blocks(ordered, group)
     return (ordered.join(blocks.select("_pid", group, "_first", "_offset"), ["_pid", group])
             .select(group, value, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("rank")))
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
-                    names: Sequence[str]) -> DataFrame:
+                    names: Sequence[str], partitions: int | None = None) -> DataFrame:
     """``group, n, <names...>``: linear-interpolation quantiles (Hyndman-Fan type 7).
 
     The p-quantile is the value at position ``1 + (n - 1) p``, interpolated
-    between its two neighbours.
+    between its two neighbours.  Group sizes come from the per-partition
+    block counts; each needed rank is picked with a weight (the
+    interpolation factor) and the quantiles are one weighted sum per group.
     """
-    ranked = ranked_values(df, group, value)
-    counts = ranked.groupBy(group).agg(F.max("rank").alias("n"))
-    targets = []
+    ordered = _ordered(df, group, value, partitions)
+    blocks = _blocks(ordered, group)
+    ranked = (ordered.join(blocks.select("_pid", group, "_first", "_offset"), ["_pid", group])
+              .select(group, F.col(value).cast("double").alias("_v"),
+                      (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("rank")))
+    counts = blocks.groupBy(group).agg(F.sum("_cnt").alias("n"))
+    picks = []
     for p, name in zip(probs, names):
         pos = F.lit(1.0) + (F.col("n") - 1) * F.lit(float(p))
-        targets.append(F.struct(F.lit(name).alias("q"), F.floor(pos).cast("bigint").alias("lo"),
-                                F.ceil(pos).cast("bigint").alias("hi"), (pos - F.floor(pos)).alias("frac")))
-    wanted = counts.select(group, "n", F.explode(F.array(*targets)).alias("t")).select(group, "n", "t.*")
-    picks = wanted.select(group, "q", F.explode(F.array("lo", "hi")).alias("rank")).distinct()
-    values = ranked.join(picks, [group, "rank"]).select(group, "q", "rank", F.col(value).cast("double").alias("v"))
-    lo = values.select(group, "q", F.col("rank").alias("lo"), F.col("v").alias("v_lo"))
-    hi = values.select(group, "q", F.col("rank").alias("hi"), F.col("v").alias("v_hi"))
-    solved = (wanted.join(lo, [group, "q", "lo"]).join(hi, [group, "q", "hi"])
-              .select(group, "n", "q", (F.col("v_lo") + F.col("frac") * (F.col("v_hi") - F.col("v_lo"))).alias("x")))
-    return solved.groupBy(group, "n").pivot("q", list(names)).agg(F.first("x"))
+        frac = pos - F.floor(pos)
+        picks.append(F.struct(F.lit(name).alias("q"), F.floor(pos).cast("bigint").alias("rank"),
+                              (F.lit(1.0) - frac).alias("w")))
+        picks.append(F.struct(F.lit(name).alias("q"), F.ceil(pos).cast("bigint").alias("rank"), frac.alias("w")))
+    wanted = counts.select(group, "n", F.explode(F.array(*picks)).alias("t")).select(group, "n", "t.*")
+    weighted = ranked.join(wanted, [group, "rank"])
+    return weighted.groupBy(group, "n").agg(
+        *[F.sum(F.when(F.col("q") == name, F.col("_v") * F.col("w"))).alias(name) for name in names])
