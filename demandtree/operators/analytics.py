@@ -144,8 +144,10 @@ def drilldown_members(sales: DataFrame, path: Sequence[str] = ("dealer_region",
 def monthly_units(sales: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Rows per sale month (dated rows only), optionally per ``by`` columns."""
     ds = month_start(parse_sale_day("sale_date"))
-    return (sales.select(*by, ds.alias("ds")).where(F.col("ds").isNotNull())
-            .groupBy(*by, "ds").agg(F.count(F.lit(1)).alias("y")))
+    # The undated group is dropped after counting, so the parser runs once per row.
+    counted = (sales.select(*by, ds.alias("ds")).groupBy(*by, "ds")
+               .agg(F.count(F.lit(1)).alias("y"), F.bool_or(F.col("ds").isNotNull()).alias("_dated")))
+    return counted.where("_dated").drop("_dated")
 
 
 def zscore_anomalies(panel: DataFrame, by: Sequence[str] = (), threshold: float = 1.8) -> DataFrame:

@@ -47,8 +47,17 @@ def leaf_panel(sales: DataFrame, dims: Sequence[str], grain: str = "month",
 
     This is the pre-aggregation every hierarchy starts from; it shrinks the
     sales rows to at most leaves x periods before any level is expanded.
+    Undated rows are counted into a null period first and that group is
+    dropped after the count: a filter before the count would be evaluated
+    as a second copy of the date parser, the costliest expression of the
+    scan.
     """
-    return dated_units(sales, dims, grain, date_col).groupBy(*dims, "ds").agg(F.count(F.lit(1)).alias("y"))
+    day = parse_sale_day(date_col)
+    ds = month_start(day) if grain == "month" else day
+    cols = [F.coalesce(F.col(SALES_DIMENSIONS[d]), F.lit(MISSING_MEMBER)).alias(d) for d in dims]
+    counted = (sales.select(*cols, ds.alias("ds")).groupBy(*dims, "ds")
+               .agg(F.count(F.lit(1)).alias("y"), F.bool_or(F.col("ds").isNotNull()).alias("_dated")))
+    return counted.where("_dated").drop("_dated")
 
 
 def select_sales(sales: DataFrame, mapping: dict[str, str] | None = None, date_col: str = "sale_date") -> DataFrame:
