@@ -41,9 +41,12 @@ def monthly_transaction_counts(sales: DataFrame, date_col: str = "sale_date") ->
 
 def missing_sale_months(sales: DataFrame, date_col: str = "sale_date") -> DataFrame:
     """Calendar months strictly between the first and last sale month with no sales."""
-    months = sales.select(month_start(parse_sale_day(date_col)).alias("month")).where(F.col("month").isNotNull())
-    present = months.distinct()
-    span = months.agg(F.min("month").alias("f"), F.max("month").alias("l"))
+    month = month_start(parse_sale_day(date_col))
+    # Distinct months first (undated rows form a null group, dropped after),
+    # so the parser runs once per row; the span comes from the small result.
+    present = (sales.select(month.alias("month")).groupBy("month")
+               .agg(F.bool_or(F.col("month").isNotNull()).alias("_dated")).where("_dated").select("month"))
+    span = present.agg(F.min("month").alias("f"), F.max("month").alias("l"))
     grid = (span.where(F.col("f").isNotNull())
             .select(F.explode(F.sequence("f", "l", F.expr("INTERVAL 1 MONTH"))).alias("month"), "f", "l")
             .where((F.col("month") > F.col("f")) & (F.col("month") < F.col("l"))).select("month"))

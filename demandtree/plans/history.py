@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from demandtree.functions.ids import positional_id
 from demandtree.operators import hierarchy as H
 from demandtree.operators.analytics import monthly_units
-from demandtree.operators.prepare import dated_units, leaf_panel
+from demandtree.operators.prepare import leaf_panel
 from demandtree.operators.series import fill_gaps, split_sizes, time_split
 from demandtree.sources import sinks, tables
 from demandtree.session import new_run_folder
@@ -141,7 +141,8 @@ def approx_series_count(spark: SparkSession, folder: str) -> DataFrame:
     nothing extra) estimates every level.  Levels whose estimate is small are
     then counted exactly, which is cheap because they have few keys.
     """
-    rows = dated_units(tables.sales(spark, folder), H.FORECAST_DIMS)
+    # Leaf-month counts are far fewer rows than sales and carry the same keys.
+    rows = leaf_panel(tables.sales(spark, folder), H.FORECAST_DIMS)
 
     def key(lv: H.Level):
         return F.concat_ws("\u0000", *[F.col(d) for d in lv.dims]) if len(lv.dims) > 1 else F.col(lv.dims[0])
