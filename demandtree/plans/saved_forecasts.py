@@ -183,8 +183,11 @@ def publish_forecast_run(spark: SparkSession, folder: str, target: str | None =
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
-    """The run-partitioned forecast table, columns in their published order."""
-    return spark.read.parquet(path).select("run_id", "run_name", "horizon", "forecaster", "reconciler",
+    """The run-partitioned forecast table, columns in their published order.
+
+    ``run_id`` is a partition folder name, so its type is restored on read.
+    """
+    return spark.read.parquet(path).select(F.col("run_id").cast("bigint").alias("run_id"), "run_name", "horizon", "forecaster", "reconciler",
                                            "level", "unique_id", "ds", "yhat", "yhat_reconciled")
 
 

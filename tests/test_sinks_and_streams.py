@@ -122,3 +122,13 @@ def test_clean_column_names():
     assert csv_files.clean_column_name(" Price ($) ") == "price_"
     assert csv_files.clean_column_name("Body Style") == "body_style"
     assert csv_files.clean_column_name("Dealer-Region") == "dealer_region"
+
+
+def test_published_runs_keep_their_id_type_and_one_copy(spark):
+    from demandtree.plans.saved_forecasts import publish_forecast_run
+    from tests.conftest import table_folder
+    target = os.path.join(scratch(), "published")
+    first = publish_forecast_run(spark, table_folder("sf0.001"), target=target)
+    assert dict(first.dtypes)["run_id"] == "bigint"
+    again = publish_forecast_run(spark, table_folder("sf0.001"), target=target)
+    assert again.count() == first.count() == spark.read.parquet(f"{table_folder('sf0.001')}/node_forecasts.parquet").count()
