@@ -130,5 +130,7 @@ def test_published_runs_keep_their_id_type_and_one_copy(spark):
     target = os.path.join(scratch(), "published")
     first = publish_forecast_run(spark, table_folder("sf0.001"), target=target)
     assert dict(first.dtypes)["run_id"] == "bigint"
+    n_first = first.count()
     again = publish_forecast_run(spark, table_folder("sf0.001"), target=target)
-    assert again.count() == first.count() == spark.read.parquet(f"{table_folder('sf0.001')}/node_forecasts.parquet").count()
+    source = spark.read.parquet(f"{table_folder('sf0.001')}/node_forecasts.parquet").count()
+    assert again.count() == n_first == source
