@@ -117,3 +117,22 @@ def arima_orders(panel: DataFrame, keys: Sequence[str], season: int = 12) -> Dat
 def months_with_sales(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``keys..., n_months``: months with units per series."""
     return panel.groupBy(*keys).agg(F.count_if(F.col("y") > 0).alias("n_months"))
+
+
+def backtest_forecasts(panel: DataFrame, folds: Sequence[tuple[str, str]], keys: Sequence[str] = ("unique_id",),
+                       model: str = "arima", h: int = 12, season: int = 12) -> DataFrame:
+    """Forecasts of each backtest fold: ``fold, keys..., ds, yhat, method, status``.
+
+    For a fold with cutoff ``c`` a series takes part when it has units before
+    ``c``; only its months before ``c`` are used, zero-filled up to the month
+    before ``c``, and the ``h`` months from ``c`` are forecast.  Rows on or
+    after the cutoff never reach the model.
+    """
+    from demandtree.operators.evaluate import rolling_origin_folds
+    from demandtree.operators.series import fill_gaps
+    keys = list(keys)
+    exploded = panel.select(*keys, "ds", "y", F.explode(rolling_origin_folds(folds)).alias("_f")).select(
+        *keys, "ds", "y", "_f.fold", "_f.cutoff")
+    history = exploded.where(F.col("ds") < F.col("cutoff"))
+    filled = fill_gaps(history, keys=("fold", "cutoff", *keys), end=F.add_months(F.col("cutoff"), -1))
+    return model_forecast(filled, ["fold", *keys], model, h, season)

@@ -10,7 +10,8 @@ from demandtree.operators import hierarchy as H
 from demandtree.operators.baselines import seasonal_naive, trailing_mean, trailing_median
 from demandtree.operators.evaluate import pooled_errors, rolling_origin_folds
 from demandtree.operators.prepare import leaf_panel
-from demandtree.operators.forecast import MIN_MONTHS_WITH_SALES, arima_orders, materialize, model_forecast, months_with_sales
+from demandtree.operators.forecast import (MIN_MONTHS_WITH_SALES, arima_orders, backtest_forecasts, materialize,
+                                          model_forecast, months_with_sales)
 from demandtree.operators.reconcile import reconcile_bottom_up
 from demandtree.operators.series import fill_gaps
 from demandtree.sources import sinks, tables
@@ -179,11 +180,9 @@ def backtest_leaves_arima(spark: SparkSession, folder: str) -> DataFrame:
     """
     leaves = leaf_panel(tables.sales(spark, folder), H.FORECAST_DIMS)
     panel = leaves.select(positional_id(list(H.FORECAST_DIMS)).alias("unique_id"), "ds", "y")
+    fc = materialize(backtest_forecasts(panel, BACKTEST_FOLDS, ["unique_id"], "arima", HORIZON, SEASON))
     folds = panel.select("*", F.explode(rolling_origin_folds(BACKTEST_FOLDS)).alias("_f")).select(
         "unique_id", "ds", "y", "_f.fold", "_f.cutoff")
-    history = folds.where(F.col("ds") < F.col("cutoff"))
-    filled = fill_gaps(history, keys=("fold", "cutoff", "unique_id"), end=F.add_months(F.col("cutoff"), -1))
-    fc = materialize(model_forecast(filled, ["fold", "unique_id"], "arima", HORIZON, SEASON))
     actual = folds.where(F.col("ds") >= F.col("cutoff")).select("fold", "unique_id", "ds", F.col("y").alias("_act"))
     scored = (fc.join(actual, ["fold", "unique_id", "ds"], "left")
               .select("fold", F.coalesce(F.col("_act"), F.lit(0)).alias("y"), "yhat"))

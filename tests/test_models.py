@@ -82,3 +82,23 @@ def test_spark_forecast_ignores_row_order_and_partitioning(spark):
     b = model_forecast(shuffled, ["level", "unique_id"]).orderBy("unique_id", "ds").collect()
     assert len(a) == 72
     assert [tuple(r) for r in a] == [tuple(r) for r in b]
+
+
+def test_backtest_forecasts_ignore_data_after_the_cutoff(spark):
+    from demandtree.operators.forecast import backtest_forecasts
+    rng = np.random.default_rng(4)
+    rows = []
+    for s in range(3):
+        y = 30 + 6 * np.sin(2 * np.pi * T / 12) + rng.normal(scale=1.0, size=60)
+        rows += [(f"s{s}", dt.date(2020 + i // 12, 1 + i % 12, 1), int(max(0, round(v)))) for i, v in enumerate(y)]
+    panel = spark.createDataFrame(rows, "unique_id string, ds date, y bigint")
+    folds = [("validation", "2023-01-01"), ("test", "2024-01-01")]
+    before = backtest_forecasts(panel, folds).orderBy("fold", "unique_id", "ds").collect()
+    # Inflate every month on or after the first cutoff: the validation fold must not change.
+    changed = panel.withColumn("y", F.when(F.col("ds") >= F.lit("2023-01-01").cast("date"), F.col("y") * 10)
+                               .otherwise(F.col("y")))
+    after = backtest_forecasts(changed, folds).orderBy("fold", "unique_id", "ds").collect()
+    val_before = [tuple(r) for r in before if r.fold == "validation"]
+    val_after = [tuple(r) for r in after if r.fold == "validation"]
+    assert len(val_before) == 36 and val_before == val_after
+    assert [tuple(r) for r in before if r.fold == "test"] != [tuple(r) for r in after if r.fold == "test"]
