@@ -147,8 +147,17 @@ def _stable(poly: np.ndarray) -> bool:
     return bool(np.all(np.abs(roots) > ROOT_MARGIN))
 
 
-def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 30) -> Fit | None:
-    """Fit one order to the differenced series ``w`` by conditional least squares."""
+def _param_names(o: Order) -> list[str]:
+    return ([f"ar{i}" for i in range(o.p)] + [f"ma{i}" for i in range(o.q)] + [f"sar{i}" for i in range(o.P)]
+            + [f"sma{i}" for i in range(o.Q)] + (["mu"] if o.constant else []))
+
+
+def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 30, start_from: Fit | None = None) -> Fit | None:
+    """Fit one order to the differenced series ``w`` by conditional least squares.
+
+    ``start_from`` (a fitted neighbouring order) supplies starting values for
+    the parameters the two orders share; the others start at zero.
+    """
     npar = o.p + o.q + o.P + o.Q + int(o.constant)
     start = o.p + m * o.P
     n_eff = len(w) - start
@@ -157,6 +166,9 @@ def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 30) -> Fit | None:
     theta = np.zeros(npar)
     if o.constant:
         theta[-1] = w.mean()
+    if start_from is not None:
+        known = dict(zip(_param_names(start_from.order), start_from.params))
+        theta = np.array([known.get(name, v) for name, v in zip(_param_names(o), theta)])
     if npar == 0:
         r = _residuals(theta[None, :], w, o, m)[0]
     else:
@@ -281,9 +293,9 @@ def search(y: np.ndarray, m: int = 12) -> SearchResult:
               Order(1, d, 0, s1, D, 0, allow_const), Order(0, d, 1, 0, D, s1, allow_const)]
     tried: dict[Order, Fit | None] = {}
 
-    def trial(o: Order):
+    def trial(o: Order, near: Fit | None = None):
         if o not in tried and len(tried) < MAX_MODELS:
-            tried[o] = fit_order(w, o, m)
+            tried[o] = fit_order(w, o, m, start_from=near)
         return tried.get(o)
 
     best = None
@@ -294,7 +306,7 @@ def search(y: np.ndarray, m: int = 12) -> SearchResult:
     while best is not None and len(tried) < MAX_MODELS:
         improved = False
         for o in _neighbours(best.order, allow_const, seasonal):
-            f = trial(o)
+            f = trial(o, best)
             if f is not None and f.aicc < best.aicc:
                 best, improved = f, True
                 break
