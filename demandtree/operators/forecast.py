@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, DateType
 
+from demandtree.operators.evaluate import rolling_origin_folds
+from demandtree.operators.series import fill_gaps
 from demandtree.session import ship_package, shared_folder
 
 # Minimum number of months with sales before a model is fitted.
@@ -58,6 +60,7 @@ def model_forecast(panel: DataFrame, keys: Sequence[str], model: str = "arima",
                                                     StructField("status", StringType())])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        # Runs in an executor's Python worker: the model code is imported there.
         from demandtree.models.arima import auto_arima
         from demandtree.models.ets import auto_ets
         pdf = pdf.sort_values("ds")
@@ -128,8 +131,6 @@ def backtest_forecasts(panel: DataFrame, folds: Sequence[tuple[str, str]], keys:
     before ``c``, and the ``h`` months from ``c`` are forecast.  Rows on or
     after the cutoff never reach the model.
     """
-    from demandtree.operators.evaluate import rolling_origin_folds
-    from demandtree.operators.series import fill_gaps
     keys = list(keys)
     exploded = panel.select(*keys, "ds", "y", F.explode(rolling_origin_folds(folds)).alias("_f")).select(
         *keys, "ds", "y", "_f.fold", "_f.cutoff")

@@ -7,13 +7,14 @@ leaves, and the sums are joined back to the node rows on their key.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-import logging
-
+from demandtree.functions.ids import positional_id
+from demandtree.operators.forecast import materialize
 from demandtree.operators.hierarchy import FORECAST_DIMS, FORECAST_LEVELS, Level, ancestors, leaf_level
 
 LEAF_LEVEL = leaf_level(FORECAST_LEVELS).name
@@ -141,11 +142,9 @@ def mintrace_wls(base: DataFrame, weights: DataFrame, levels: Sequence[Level] =
     every month's squared residual has fallen by ``rel_tol``.  Nodes get the
     sum of their reconciled leaves.
     """
-    from demandtree.operators.forecast import materialize
-
     leaf = leaf_level(levels).name
     leaves = base.where(F.col("level") == leaf).select(*dims).distinct()
-    leaves = leaves.withColumn("leaf_id", positional_id_of(dims))
+    leaves = leaves.withColumn("leaf_id", positional_id([F.col(d) for d in dims]))
     edges = materialize(ancestors(leaves, levels, dims, keep=["leaf_id"]))
     # One weight per node, read by every iteration: computed once.
     lam = materialize(weights.select("level", "unique_id",
@@ -201,8 +200,3 @@ def mintrace_wls(base: DataFrame, weights: DataFrame, levels: Sequence[Level] =
         held.unpersist()
     nodes = edges.join(solved, "leaf_id").groupBy("level", "unique_id", "ds").agg(F.sum("v").alias(out))
     return base.join(nodes, ["level", "unique_id", "ds"], "left")
-
-
-def positional_id_of(dims: Sequence[str]) -> Column:
-    from demandtree.functions.ids import positional_id
-    return positional_id([F.col(d) for d in dims])

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtree.operators import analytics as A
-from demandtree.operators.reconcile import leaf_sums_on
+from demandtree.operators.hierarchy import FORECAST_DIMS
+from demandtree.operators.prepare import leaf_panel
+from demandtree.operators.reconcile import leaf_sums_by_node, leaf_sums_on, matching_sums
 from demandtree.sources import tables
 
 
@@ -78,7 +80,6 @@ def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _node_rows(spark: SparkSession, folder: str) -> DataFrame:
-    from demandtree.operators.hierarchy import FORECAST_DIMS
     # A node's dimensions are the non-null values found on its rows, so a
     # row that lost a value does not split the node in two.
     return (tables.node_forecasts(spark, folder).groupBy("run_id", "level", "unique_id")
@@ -87,9 +88,6 @@ def _node_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_node_drilldown(spark: SparkSession, folder: str, since: str = "2026-01-01") -> DataFrame:
     """Per forecast node of a run: units sold since ``since`` and the reconciled forecast total."""
-    from demandtree.operators.hierarchy import FORECAST_DIMS
-    from demandtree.operators.prepare import leaf_panel
-    from demandtree.operators.reconcile import leaf_sums_by_node, matching_sums
     nodes = _node_rows(spark, folder)
     recent = (leaf_panel(tables.sales(spark, folder), FORECAST_DIMS)
               .where(F.col("ds") >= F.lit(since).cast("date")).select(*FORECAST_DIMS, "y"))
@@ -104,9 +102,6 @@ def forecast_node_drilldown(spark: SparkSession, folder: str, since: str = "2026
 
 def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
     """History, base and reconciled forecast of every forecast node on one monthly axis."""
-    from demandtree.operators.hierarchy import FORECAST_DIMS
-    from demandtree.operators.prepare import leaf_panel
-    from demandtree.operators.reconcile import leaf_sums_by_node, matching_sums
     nodes = _node_rows(spark, folder)
     leaves = leaf_panel(tables.sales(spark, folder), FORECAST_DIMS)
     history = (matching_sums(nodes, leaves, FORECAST_DIMS, by=["ds"], value="y", out="value", how="inner")

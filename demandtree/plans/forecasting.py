@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandtree.functions.ids import positional_id
@@ -12,8 +12,9 @@ from demandtree.operators.evaluate import pooled_errors, rolling_origin_folds
 from demandtree.operators.prepare import leaf_panel
 from demandtree.operators.forecast import (MIN_MONTHS_WITH_SALES, arima_orders, backtest_forecasts, materialize,
                                           model_forecast, months_with_sales)
-from demandtree.operators.reconcile import reconcile_bottom_up
+from demandtree.operators.reconcile import mintrace_wls, reconcile_bottom_up
 from demandtree.operators.series import fill_gaps
+from demandtree.plans.history import last_sale_month
 from demandtree.sources import sinks, tables
 from demandtree.session import new_run_folder
 
@@ -29,7 +30,6 @@ def _panel(spark: SparkSession, folder: str) -> DataFrame:
 
 def _last_month(spark: SparkSession, folder: str):
     """Latest month with units (the forecast origin), read from the dated sales once."""
-    from demandtree.plans.history import last_sale_month
     return last_sale_month(tables.sales(spark, folder))
 
 
@@ -192,7 +192,6 @@ def backtest_leaves_arima(spark: SparkSession, folder: str) -> DataFrame:
 def _rolling_median_errors(filled: DataFrame, window: int = SEASON) -> DataFrame:
     """In-sample one-step errors of the trailing-median forecaster: each month against
     the median of the ``window`` months before it (only where a full window exists)."""
-    from pyspark.sql import Window
     w = Window.partitionBy("level", "unique_id").orderBy("ds").rowsBetween(-window, -1)
     prev = F.array_sort(F.collect_list(F.col("y").cast("double")).over(w))
     lo, hi = (window - 1) // 2, window // 2
@@ -208,7 +207,6 @@ def mintrace_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     errors; nodes with too little history get the median variance of their
     level.
     """
-    from demandtree.operators.reconcile import mintrace_wls
     panel = _panel(spark, folder)
     last = _last_month(spark, folder)
     filled = fill_gaps(panel.select(*NODE_KEYS, "ds", "y"), keys=NODE_KEYS, end=last)

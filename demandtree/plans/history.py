@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandtree.functions.ids import positional_id
+from demandtree.functions.dates import month_start, parse_sale_day
+from demandtree.functions.ids import label_value, positional_id
 from demandtree.operators import hierarchy as H
 from demandtree.operators.analytics import monthly_units
 from demandtree.operators.prepare import leaf_panel
 from demandtree.operators.series import fill_gaps, split_sizes, time_split
 from demandtree.sources import sinks, tables
 from demandtree.session import new_run_folder
+from demandtree.streaming import hierarchy_merge
 
 log = logging.getLogger(__name__)
 
@@ -22,9 +24,8 @@ TRAIN_END = "2025-01-01"
 VALIDATION_END = "2026-01-01"
 
 
-def last_sale_month(sales: DataFrame) -> "F.Column":
+def last_sale_month(sales: DataFrame) -> Column:
     """Latest month with a dated sale, as a scalar subquery."""
-    from demandtree.functions.dates import month_start, parse_sale_day
     return sales.agg(F.max(month_start(parse_sale_day("sale_date")))).scalar()
 
 
@@ -122,7 +123,6 @@ def complete_leaf_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_level_values(spark: SparkSession, folder: str) -> DataFrame:
     """Each dimension's value read back out of the nine-level labelled ids."""
-    from demandtree.functions.ids import label_value
     ids = distinct_series(spark, folder).select("unique_id").distinct()
     return ids.select("unique_id", *[label_value("unique_id", lb).alias(d)
                                      for d, lb in H.DIMENSION_LABELS.items()])
@@ -164,5 +164,4 @@ EXACT_BELOW = 1000
 
 def incremental_hierarchy_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Five-level monthly hierarchy table maintained by merging deliveries of sales."""
-    from demandtree.streaming.hierarchy_merge import incremental_hierarchy_upsert as run
-    return run(spark, folder)
+    return hierarchy_merge.incremental_hierarchy_upsert(spark, folder)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -65,7 +66,6 @@ def ship_package(spark: SparkSession) -> None:
     added with ``addPyFile``, so grouped functions can import it wherever the
     executors run.
     """
-    import zipfile
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
