@@ -10,7 +10,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandtree.functions.ids import positional_id
@@ -134,8 +134,8 @@ def mintrace_wls(base: DataFrame, weights: DataFrame, levels: Sequence[Level] =
     ``variance_floor``).  The reconciled leaves solve
     ``(S' V^-1 S) b = S' V^-1 yhat`` for every month by conjugate gradients
     with a Jacobi preconditioner.  Each product with ``S' V^-1 S`` is two
-    joins over the leaf-to-ancestor edges; the per-month scalars are window
-    sums over at most one partition per month.  Every iteration is one Spark
+    joins over the leaf-to-ancestor edges; the per-month scalars are partial
+    aggregations broadcast back to the rows.  Every iteration is one Spark
     action, and the lineage is cut with a reliable checkpoint every
     ``checkpoint_every`` iterations (each iteration reads the previous state
     twice, so an uncut plan doubles in size per iteration).  Iteration stops when
@@ -162,26 +162,30 @@ def mintrace_wls(base: DataFrame, weights: DataFrame, levels: Sequence[Level] =
 
     rhs = (edges.join(node_y.join(lam, ["level", "unique_id"]), ["level", "unique_id"])
            .groupBy("leaf_id", "ds").agg(F.sum(F.col("yhat") * F.col("lam")).alias("r")))
-    w = Window.partitionBy("ds")
-    z = F.col("r") * F.col("dinv")
-    state = materialize(rhs.join(diag, "leaf_id")
-                        .select("leaf_id", "ds", "dinv", F.lit(0.0).alias("x"), "r", z.alias("p"),
-                                F.sum(F.col("r") * z).over(w).alias("rz"),
-                                F.sum(F.col("r") * F.col("r")).over(w).alias("rr")))
+
+    def per_month(df: DataFrame, **sums: Column) -> DataFrame:
+        # Per-month scalars: a partial aggregation with one row per forecast
+        # month, broadcast back to the leaf rows (bounded by the horizon).
+        return F.broadcast(df.groupBy("ds").agg(*[F.sum(c).alias(n) for n, c in sums.items()]))
+
+    start = rhs.join(diag, "leaf_id").select("leaf_id", "ds", "dinv", F.lit(0.0).alias("x"), "r",
+                                             (F.col("r") * F.col("dinv")).alias("p"))
+    start = start.join(per_month(start, rz=F.col("r") * F.col("p"), rr=F.col("r") * F.col("r")), "ds")
+    state = materialize(start)
     start_rr = {r["ds"]: r["rr"] for r in state.groupBy("ds").agg(F.max("rr").alias("rr")).collect()}
     held = None
     for it in range(1, max_iter + 1):
         ap = apply_a(state.select("leaf_id", "ds", F.col("p").alias("v")))
         joined = state.join(ap, ["leaf_id", "ds"], "left").fillna(0.0, ["ap"])
-        pap = F.sum(F.col("p") * F.col("ap")).over(w)
-        alpha = F.when(pap > 0, F.col("rz") / pap).otherwise(0.0)
+        joined = joined.join(per_month(joined, pap=F.col("p") * F.col("ap")), "ds")
+        alpha = F.when(F.col("pap") > 0, F.col("rz") / F.col("pap")).otherwise(0.0)
         moved = joined.select("leaf_id", "ds", "dinv", "p", "rz", (F.col("x") + alpha * F.col("p")).alias("x"),
                               (F.col("r") - alpha * F.col("ap")).alias("r"))
-        rz_new = F.sum(F.col("r") * F.col("r") * F.col("dinv")).over(w)
+        moved = moved.join(per_month(moved, rz_new=F.col("r") * F.col("r") * F.col("dinv"),
+                                     rr=F.col("r") * F.col("r")), "ds")
         beta = F.when(F.col("rz") > 0, F.col("rz_new") / F.col("rz")).otherwise(0.0)
-        nxt = (moved.withColumn("rz_new", rz_new)
-               .select("leaf_id", "ds", "dinv", "x", "r", (F.col("r") * F.col("dinv") + beta * F.col("p")).alias("p"),
-                       F.col("rz_new").alias("rz"), F.sum(F.col("r") * F.col("r")).over(w).alias("rr")))
+        nxt = moved.select("leaf_id", "ds", "dinv", "x", "r", (F.col("r") * F.col("dinv") + beta * F.col("p")).alias("p"),
+                           F.col("rz_new").alias("rz"), "rr")
         if it % checkpoint_every == 0:
             nxt = materialize(nxt)
         else:
