@@ -2,7 +2,7 @@
 
 They need only the last season of each series, so each is one aggregation
 per series followed by an ``explode`` over the horizon; no Python runs.  They
-serve as fallbacks for sparse series and as exact references for the model
+serve as fallbacks for sparse series and as exact baselines for the model
 forecasters.
 """
 

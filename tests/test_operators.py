@@ -20,7 +20,7 @@ SALES_SCHEMA = ("sale_id bigint, sale_date string, dealer_region string, dealer_
                 "model string, body_style string, color string, price decimal(12,2), loaded_at timestamp")
 NOW = dt.datetime(2024, 1, 1)
 
-# A small dirty feed: ambiguous and impossible dates, a missing model and price.
+# A small dirty feed, invented for these tests: ambiguous and impossible dates, a missing model and price.
 DIRTY = [
     (1, "3/2/2022", "East", "d", "Acme", "A1", "SUV", "Red", 20000),
     (2, "13-02-2022", "East", "d", "Acme", "A1", "SUV", "Red", 22000),

@@ -20,6 +20,7 @@ SALES_SCHEMA = ("sale_id bigint, sale_date string, dealer_region string, dealer_
 
 
 def sales_rows(n=40):
+    """Invented sales rows: mixed date formats, a junk date, null and oddly spelled regions, late loads."""
     rows = []
     for i in range(n):
         day = dt.date(2023, 1 + i % 12, 1 + i % 27)
