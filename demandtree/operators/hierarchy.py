@@ -158,8 +158,12 @@ def level_tags(sales: DataFrame, levels: Sequence[Level] = FORECAST_LEVELS,
 
 
 def periods_per_series(panel: DataFrame) -> DataFrame:
-    """Number of distinct periods with units for each ``(level, unique_id)``."""
-    return panel.groupBy("level", "unique_id").agg(F.count_distinct("ds").alias("n_periods"))
+    """Number of periods with units for each ``(level, unique_id)``.
+
+    A hierarchy panel has one row per series and period, so counting rows
+    counts distinct periods without a distinct aggregation.
+    """
+    return panel.groupBy("level", "unique_id").agg(F.count(F.lit(1)).alias("n_periods"))
 
 
 def drop_sparse_series(panel: DataFrame, min_periods: int = 12) -> DataFrame:
