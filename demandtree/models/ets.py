@@ -17,24 +17,32 @@ GRID = (0.05, 0.15, 0.3, 0.5, 0.7, 0.9)
 DAMPING = 0.9
 
 
-def _run(y: np.ndarray, alpha: float, beta: float | None, gamma: float | None, m: int, phi: float):
+def _run_grid(y: np.ndarray, alpha: np.ndarray, beta: np.ndarray | None, gamma: np.ndarray | None, m: int,
+              phi: float):
+    """One pass of the smoothing recursions for every parameter combination at once."""
     n = len(y)
-    level = y[:m].mean() if gamma is not None else y[0]
-    trend = ((y[m:2 * m].mean() - y[:m].mean()) / m if gamma is not None and n >= 2 * m
-             else (y[1] - y[0] if n > 1 else 0.0)) if beta is not None else 0.0
-    season = (y[:m] - y[:m].mean()) if gamma is not None else np.zeros(m)
-    season = list(season)
-    sse = 0.0
+    g = len(alpha)
+    has_trend, has_season = beta is not None, gamma is not None
+    level0 = y[:m].mean() if has_season else y[0]
+    if has_trend:
+        trend0 = ((y[m:2 * m].mean() - y[:m].mean()) / m if has_season and n >= 2 * m
+                  else (y[1] - y[0] if n > 1 else 0.0))
+    else:
+        trend0 = 0.0
+    level = np.full(g, level0)
+    trend = np.full(g, trend0)
+    season = np.tile(y[:m] - y[:m].mean(), (g, 1)) if has_season else np.zeros((g, m))
+    sse = np.zeros(g)
     for t in range(n):
-        s = season[t % m] if gamma is not None else 0.0
-        pred = level + phi * trend + s
-        err = y[t] - pred
+        j = t % m
+        s = season[:, j] if has_season else 0.0
+        err = y[t] - (level + phi * trend + s)
         sse += err * err
         new_level = level + phi * trend + alpha * err
-        if beta is not None:
+        if has_trend:
             trend = phi * trend + beta * alpha * err
-        if gamma is not None:
-            season[t % m] = s + gamma * (1 - alpha) * err
+        if has_season:
+            season[:, j] = s + gamma * (1 - alpha) * err
         level = new_level
     return sse, level, trend, season
 
@@ -57,21 +65,26 @@ def auto_ets(y: np.ndarray, h: int = 12, m: int = 12, min_nonzero: int = 12):
         status = "constant" if n and np.ptp(y) == 0 and np.count_nonzero(y) >= min_nonzero else "fallback"
         return np.full(h, y[-m:].sum() / m if n else 0.0), "trailing mean", status
     best = None
+    grid = np.array(GRID)
     for trend_kind, seasonal in itertools.product(("N", "A", "Ad"), (False, True)):
         if seasonal and n < 2 * m + 2:
             continue
         phi = DAMPING if trend_kind == "Ad" else 1.0
-        betas = (None,) if trend_kind == "N" else GRID
-        gammas = (None,) if not seasonal else GRID
-        for alpha, beta, gamma in itertools.product(GRID, betas, gammas):
-            sse, level, trend, season = _run(y, alpha, beta, gamma, m, phi)
-            k = 1 + (beta is not None) + (gamma is not None) + 1 + (beta is not None) + (m - 1 if seasonal else 0)
-            if n - k - 1 <= 0:
-                continue
-            sigma2 = max(sse / n, 1e-12)
-            aicc = n * math.log(sigma2) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
-            if best is None or aicc < best[0]:
-                best = (aicc, (trend_kind, seasonal, alpha, beta, gamma, phi, level, trend, season))
+        axes = [grid] + ([grid] if trend_kind != "N" else []) + ([grid] if seasonal else [])
+        mesh = [a.ravel() for a in np.meshgrid(*axes, indexing="ij")]
+        alpha = mesh[0]
+        beta = mesh[1] if trend_kind != "N" else None
+        gamma = mesh[-1] if seasonal else None
+        sse, level, trend, season = _run_grid(y, alpha, beta, gamma, m, phi)
+        k = 1 + (beta is not None) + (gamma is not None) + 1 + (beta is not None) + (m - 1 if seasonal else 0)
+        if n - k - 1 <= 0:
+            continue
+        sigma2 = np.maximum(sse / n, 1e-12)
+        aicc = n * np.log(sigma2) + 2 * k + 2 * k * (k + 1) / (n - k - 1)
+        i = int(np.argmin(aicc))
+        if best is None or aicc[i] < best[0]:
+            best = (aicc[i], (trend_kind, seasonal, alpha[i], None if beta is None else beta[i],
+                              None if gamma is None else gamma[i], phi, level[i], trend[i], list(season[i])))
     if best is None:
         return np.full(h, y[-m:].sum() / m), "trailing mean", "fallback"
     trend_kind, seasonal, alpha, beta, gamma, phi, level, trend, season = best[1]
