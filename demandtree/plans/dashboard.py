@@ -9,6 +9,7 @@ from demandtree.operators import analytics as A
 from demandtree.operators.hierarchy import FORECAST_DIMS
 from demandtree.operators.prepare import leaf_panel
 from demandtree.operators.reconcile import leaf_sums_by_node, leaf_sums_on, matching_sums
+from demandtree.operators.scenario import apply_scenario
 from demandtree.sources import tables
 
 
@@ -100,8 +101,13 @@ def forecast_node_drilldown(spark: SparkSession, folder: str, since: str = "2026
                     F.coalesce(F.col("forecast_total"), F.lit(0.0)).alias("forecast_total")))
 
 
-def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    """History, base and reconciled forecast of every forecast node on one monthly axis."""
+def forecast_timeline(spark: SparkSession, folder: str, growth_pct: int = 0, noise_pct: int = 0,
+                      seed: int = 42) -> DataFrame:
+    """History, base and reconciled forecast of every forecast node on one monthly axis.
+
+    With a non-zero ``growth_pct`` or ``noise_pct`` a ``scenario`` path (the
+    reconciled forecast under that what-if, keyed noise) is added as well.
+    """
     nodes = _node_rows(spark, folder)
     leaves = leaf_panel(tables.sales(spark, folder), FORECAST_DIMS)
     history = (matching_sums(nodes, leaves, FORECAST_DIMS, by=["ds"], value="y", out="value", how="inner")
@@ -109,8 +115,11 @@ def forecast_timeline(spark: SparkSession, folder: str) -> DataFrame:
                        F.col("value").cast("double").alias("value")))
     rec = leaf_sums_by_node(tables.node_forecasts(spark, folder))
     # Both forecast paths come from one pass over the reconciled rows.
-    paths = rec.select("run_id", "level", "unique_id", "ds", F.explode(F.array(
-        F.struct(F.lit("base").alias("kind"), F.col("yhat").alias("value")),
-        F.struct(F.lit("reconciled").alias("kind"), F.col("reconciled").alias("value")))).alias("_p"))
+    kinds = [F.struct(F.lit("base").alias("kind"), F.col("yhat").alias("value")),
+             F.struct(F.lit("reconciled").alias("kind"), F.col("reconciled").alias("value"))]
+    if growth_pct or noise_pct:
+        rec = apply_scenario(rec, growth_pct, noise_pct, seed)
+        kinds.append(F.struct(F.lit("scenario").alias("kind"), F.col("simulated").alias("value")))
+    paths = rec.select("run_id", "level", "unique_id", "ds", F.explode(F.array(*kinds)).alias("_p"))
     forecasts = paths.select("run_id", "level", "unique_id", "_p.kind", "ds", "_p.value")
     return history.unionByName(forecasts)

@@ -33,3 +33,16 @@ def test_preview_rows_come_from_the_table(spark):
     available = Counter(tuple(r) for r in sales.collect())
     for row, k in Counter(tuple(r) for r in got).items():
         assert available[row] >= k
+
+
+def test_timeline_scenario_path_only_when_asked(spark):
+    from pyspark.sql import functions as F
+    from demandtree.plans import dashboard
+    folder = table_folder("sf0.001")
+    plain = dashboard.forecast_timeline(spark, folder)
+    assert {r.kind for r in plain.select("kind").distinct().collect()} == {"history", "base", "reconciled"}
+    with_growth = dashboard.forecast_timeline(spark, folder, growth_pct=10)
+    got = (with_growth.where(F.col("kind").isin("reconciled", "scenario"))
+           .groupBy("kind").agg(F.sum("value").alias("t")).collect())
+    totals = {r.kind: r.t for r in got}
+    assert abs(totals["scenario"] - 1.1 * totals["reconciled"]) < 1e-6 * max(1.0, abs(totals["reconciled"]))
