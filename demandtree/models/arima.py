@@ -10,6 +10,7 @@ AR or MA polynomials have roots near or inside the unit circle are rejected.
 
 from __future__ import annotations
 
+import functools
 import math
 from dataclasses import dataclass
 
@@ -110,9 +111,15 @@ def _polys(params: np.ndarray, o: Order, m: int):
     return ar, ma, mu
 
 
-def _lags(short: int, seasonal: int, m: int) -> list[int]:
+@functools.lru_cache(maxsize=256)
+def _lags(short: int, seasonal: int, m: int) -> tuple[int, ...]:
     """Lags with possibly non-zero coefficients in a multiplicative lag polynomial."""
-    return sorted({j * m + i for j in range(seasonal + 1) for i in range(short + 1)})
+    return tuple(sorted({j * m + i for j in range(seasonal + 1) for i in range(short + 1)}))
+
+
+@functools.lru_cache(maxsize=64)
+def _identity(length: int) -> np.ndarray:
+    return np.eye(length)
 
 
 def _residuals(params: np.ndarray, w: np.ndarray, o: Order, m: int) -> np.ndarray:
@@ -130,7 +137,7 @@ def _residuals(params: np.ndarray, w: np.ndarray, o: Order, m: int) -> np.ndarra
     # e_t = u_t - sum_j b_j e_{t-j} with zero pre-sample errors: a banded
     # lower-triangular system, solved for the whole batch in one call.
     length = n - start
-    system = np.broadcast_to(np.eye(length), (params.shape[0], length, length)).copy()
+    system = np.broadcast_to(_identity(length), (params.shape[0], length, length)).copy()
     rows = np.arange(length)
     for j in _lags(o.q, o.Q, m)[1:]:
         if j >= length:
