@@ -9,7 +9,7 @@ from demandtree.operators import analytics as A
 from demandtree.operators.hierarchy import FORECAST_DIMS
 from demandtree.operators.prepare import leaf_panel
 from demandtree.operators.reconcile import leaf_sums_by_node, leaf_sums_on, matching_sums
-from demandtree.operators.scenario import apply_scenario
+from demandtree.operators import scenario as S
 from demandtree.sources import tables
 
 
@@ -118,7 +118,7 @@ def forecast_timeline(spark: SparkSession, folder: str, growth_pct: int = 0, noi
     kinds = [F.struct(F.lit("base").alias("kind"), F.col("yhat").alias("value")),
              F.struct(F.lit("reconciled").alias("kind"), F.col("reconciled").alias("value"))]
     if growth_pct or noise_pct:
-        rec = apply_scenario(rec, growth_pct, noise_pct, seed)
+        rec = S.apply_scenario(rec, growth_pct, noise_pct, seed)
         kinds.append(F.struct(F.lit("scenario").alias("kind"), F.col("simulated").alias("value")))
     paths = rec.select("run_id", "level", "unique_id", "ds", F.explode(F.array(*kinds)).alias("_p"))
     forecasts = paths.select("run_id", "level", "unique_id", "_p.kind", "ds", "_p.value")

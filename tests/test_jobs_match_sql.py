@@ -20,8 +20,9 @@ ORDERED = {"series_lengths", "drilldown_members", "region_sales_share", "node_hi
 
 def job(name):
     for m in MODULES:
-        if hasattr(m, name):
-            return getattr(m, name)
+        fn = getattr(m, name, None)
+        if fn is not None and getattr(fn, "__module__", None) == m.__name__:
+            return fn
     raise KeyError(name)
 
 
