@@ -92,19 +92,20 @@ def backtest_seasonal_naive(spark: SparkSession, folder: str) -> DataFrame:
     panel = leaves.select(positional_id(list(H.FORECAST_DIMS)).alias("unique_id"), "ds", "y")
     folds = panel.select("*", F.explode(rolling_origin_folds(BACKTEST_FOLDS)).alias("_f")).select(
         "unique_id", "ds", "y", "_f.fold", "_f.cutoff")
-    history = folds.where(F.col("ds") < F.col("cutoff"))
-    # The origin differs per fold, so the forecast is written directly: the
-    # leaf's units one season before each target month, within the history.
-    participants = history.select("fold", "cutoff", "unique_id").distinct()
-    targets = participants.select("fold", "cutoff", "unique_id",
-                                  F.explode(F.sequence(F.lit(0), F.lit(HORIZON - 1))).alias("_k")).select(
-        "fold", "cutoff", "unique_id", F.add_months("cutoff", F.col("_k")).alias("ds"))
-    lagged = history.select("fold", "unique_id", F.add_months("ds", SEASON).alias("ds"), F.col("y").alias("_lag"))
-    actual = folds.where(F.col("ds") >= F.col("cutoff")).select("fold", "unique_id", "ds", F.col("y").alias("_act"))
-    scored = (targets.join(lagged, ["fold", "unique_id", "ds"], "left")
-              .join(actual, ["fold", "unique_id", "ds"], "left")
-              .select("fold", F.coalesce(F.col("_act"), F.lit(0)).alias("y"),
-                      F.coalesce(F.col("_lag"), F.lit(0)).cast("double").alias("yhat")))
+    # Per fold and leaf, one aggregation keeps the months from a season
+    # before the cutoff to the end of the horizon (at most 24 entries,
+    # whatever the data volume), keyed by their offset from the cutoff.
+    offset = F.months_between(F.col("ds"), F.col("cutoff")).cast("int")
+    window = (offset >= -SEASON) & (offset < HORIZON)
+    per_leaf = (folds.groupBy("fold", "cutoff", "unique_id")
+                .agg(F.min("ds").alias("_first"),
+                     F.map_from_entries(F.collect_list(F.when(window, F.struct(offset.alias("k"), F.col("y")))))
+                     .alias("_m"))
+                .where(F.col("_first") < F.col("cutoff")))
+    k = F.col("_k")
+    scored = per_leaf.select("fold", "_m", F.explode(F.sequence(F.lit(0), F.lit(HORIZON - 1))).alias("_k")).select(
+        "fold", F.coalesce(F.try_element_at(F.col("_m"), k), F.lit(0)).alias("y"),
+        F.coalesce(F.try_element_at(F.col("_m"), k - SEASON), F.lit(0)).cast("double").alias("yhat"))
     return pooled_errors(scored, ["fold"])
 
 
