@@ -90,8 +90,10 @@ def _node_rows(spark: SparkSession, folder: str) -> DataFrame:
 def forecast_node_drilldown(spark: SparkSession, folder: str, since: str = "2026-01-01") -> DataFrame:
     """Per forecast node of a run: units sold since ``since`` and the reconciled forecast total."""
     nodes = _node_rows(spark, folder)
-    recent = (leaf_panel(tables.sales(spark, folder), FORECAST_DIMS)
-              .where(F.col("ds") >= F.lit(since).cast("date")).select(*FORECAST_DIMS, "y"))
+    # Recent units per leaf: one row per leaf, and no filter on the parsed
+    # date that would be evaluated as a second copy of the parser.
+    recent = (leaf_panel(tables.sales(spark, folder), FORECAST_DIMS).groupBy(*FORECAST_DIMS)
+              .agg(F.sum(F.when(F.col("ds") >= F.lit(since).cast("date"), F.col("y")).otherwise(0)).alias("y")))
     units = matching_sums(nodes, recent, FORECAST_DIMS, value="y", out="recent_units")
     totals = (leaf_sums_by_node(tables.node_forecasts(spark, folder))
               .groupBy("run_id", "level", "unique_id").agg(F.sum("reconciled").alias("forecast_total")))
