@@ -65,9 +65,11 @@ def seasonal_naive(panel: DataFrame, keys: Sequence[str] = ("level", "unique_id"
     keys = list(keys)
     origin = last_period(panel) if origin is None else origin
     back = _recent(panel, origin, season)
-    seen = panel.where(F.col("ds") <= origin)
     entries = F.collect_list(F.when((back >= 0) & (back < season), F.struct(back.alias("k"), F.col("y"))))
-    level = seen.groupBy(*keys).agg(F.map_from_entries(entries).alias("_m"))
+    # Series seen at or before the origin, decided after grouping so the
+    # condition is not pushed into the scan as another copy of the date parse.
+    level = (panel.groupBy(*keys).agg(F.map_from_entries(entries).alias("_m"), F.min("ds").alias("_first"))
+             .where(F.col("_first") <= origin))
     # Month origin + k looks back to origin + k - season, that is (season - k) months before origin.
     value = F.coalesce(F.try_element_at(F.col("_m"), (F.lit(season) - ((F.col("_k") - 1) % season + 1)).cast("int")),
                        F.lit(0)).cast("double")
