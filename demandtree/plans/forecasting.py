@@ -64,7 +64,7 @@ def _write_and_read(spark: SparkSession, df: DataFrame, job: str, target: str |
 def forecast_hierarchy_seasonal_naive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Seasonal naive forecast of every node, reconciled bottom-up and written as header CSV."""
     panel = _panel(spark, folder)
-    base = seasonal_naive(panel, NODE_KEYS, h=HORIZON, season=SEASON, origin=_last_month(spark, folder))
+    base = materialize(seasonal_naive(panel, NODE_KEYS, h=HORIZON, season=SEASON, origin=_last_month(spark, folder)))
     rec = reconciled_hierarchy_forecast(base)
     return _write_and_read(spark, rec, "seasonal_naive_forecast", target)
 
@@ -72,7 +72,9 @@ def forecast_hierarchy_seasonal_naive(spark: SparkSession, folder: str, target:
 def forecast_hierarchy_median_reconciled(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Trailing-median forecast of every node, reconciled bottom-up and written as header CSV."""
     panel = _panel(spark, folder)
-    base = trailing_median(panel, NODE_KEYS, h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
+    # Reconciliation reads the base forecast twice; it is small (nodes x
+    # horizon), so it is checkpointed rather than recomputed from the sales.
+    base = materialize(trailing_median(panel, NODE_KEYS, h=HORIZON, window=SEASON, origin=_last_month(spark, folder)))
     rec = reconciled_hierarchy_forecast(base)
     return _write_and_read(spark, rec, "median_forecast", target)
 
