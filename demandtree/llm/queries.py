@@ -7,11 +7,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandtree.llm.embedding_dedup import similar_embeddings
+from demandtree.llm.kd_sharding import shard_documents
 from demandtree.llm.line_dedup import drop_repeated_lines
 from demandtree.llm.minhash_dedup import near_duplicates
 from demandtree.llm.quality_rules import judge_quality
+from demandtree.llm.secret_scan import find_secrets, secret_report
 from demandtree.llm.sentencepiece_codec import decode_tokens, encode_texts
 from demandtree.llm.source_mix import mix_sources
+from demandtree.llm.url_rules import UrlRule, judge_urls
+from demandtree.llm.warc_archive import archived_pages
+
+URL_RULES = (
+    UrlRule("org", "/", "allow"),
+    UrlRule("example.org", "/es/", "block"),
+    UrlRule("example.org", "/en/1", "block"),
+    UrlRule("com", "/fr/", "allow"),
+    UrlRule("com", "/de/", "block"),
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +64,30 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     encoded = encode_texts(docs, model_file()).drop("text")
     return decode_tokens(encoded, model_file()).select("doc_id", F.size("token_ids").alias("n_tokens"), "token_ids", "decoded")
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and component of every embedding among those with its label."""
+    return similar_embeddings(_table(spark, folder, "embeddings"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as its WARC record reads after a round trip."""
+    return archived_pages(_table(spark, folder, "pages"))
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL rule that decides on every page."""
+    return judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document, by kind, with all their spans."""
+    return secret_report(find_secrets(_table(spark, folder, "documents")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of every document, for 24 shards of near equal size."""
+    return (shard_documents(_table(spark, folder, "documents"), 24)
+            .withColumns({"law": F.lit("bytes"), "grown_shard": F.lit(None).cast("int")})
+            .select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard"))

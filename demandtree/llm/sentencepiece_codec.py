@@ -31,7 +31,9 @@ from demandtree.session import ship_package
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 ROOT = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED = 200_000
+SLOT = np.uint64(44)
+#: Distinct words whose pieces a worker remembers.
+REMEMBERED = 500_000
 UNIGRAM = 1
 #: A character outside the vocabulary scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -92,75 +94,114 @@ class Codec:
         self.keys, self.ids = keys[order], np.fromiter(self.plain.values(), np.int64, len(self.plain))[order]
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces have the same key")
-        self.apart: dict[int, bool] = {}
-        self.words: dict[str, np.ndarray] = {}
+        self.taken = np.zeros(2**20, bool)  # by the keys' highest bits; spares most searches
+        self.taken[self.keys >> SLOT] = True
+        self.words: dict[str, bytes] = {}
+        if not self.unigram:
+            self._prepare_merges()
 
-    def _merged(self, text: str) -> list[str]:
-        """Merge neighbours by highest score, leftmost first."""
-        parts = list(text)
-        while True:
-            best = max(((self.scores[self.plain[a + b]], -i) for i, (a, b) in enumerate(zip(parts, parts[1:]))
-                        if a + b in self.plain), default=None)
-            if best is None:
-                return parts
-            parts[-best[1]:2 - best[1]] = [parts[-best[1]] + parts[1 - best[1]]]
-
-    def _stay_apart(self, pairs: np.ndarray) -> np.ndarray:
-        """Whether merging leaves each pair (left * size + right) as these two pieces; left 0 stands for none."""
-        distinct, back = np.unique(pairs, return_inverse=True)
-        size = len(self.names) + 1
-        answers = np.empty(len(distinct), bool)
-        for i, pair in enumerate(distinct.tolist()):
-            known = self.apart.get(pair)
-            if known is None:
-                left, right = divmod(pair, size)
-                parts = [self.names[piece - 1] for piece in (left, right) if piece]
-                known = self.apart[pair] = self._merged("".join(parts)) == parts
-            answers[i] = known
-        if len(self.apart) > 20 * REMEMBERED:
-            self.apart.clear()
-        return answers[back]
-
-    def _search(self, words: list[str]) -> list[np.ndarray]:
+    def _prepare_merges(self) -> None:
+        """For each piece: its key, when merging forms it, and from which two pieces."""
+        size = len(self.names)
+        self.key, self.shift = np.zeros(size, np.uint64), np.ones(size, np.uint64)
+        self.key[self.ids] = self.keys
+        self.turn, self.halves = np.full(size, -1, np.int64), np.tile(np.arange(size), (2, 1))
+        order = {i: turn for turn, i in enumerate(np.argsort(-self.scores, kind="stable").tolist())}
+        self.formed = np.zeros(size, bool)
+        for name, i in self.plain.items():
+            self.shift[i] = pow(int(ROOT), len(name), 2**64)
+            parts, halves = list(name), None
+            while len(parts) > 1:
+                merges = [(order[self.plain[a + b]], at) for at, (a, b) in enumerate(zip(parts, parts[1:])) if a + b in self.plain]
+                if not merges:
+                    break
+                _, at = min(merges)
+                halves = parts[at:at + 2]
+                parts[at:at + 2] = ["".join(halves)]
+            self.formed[i] = len(parts) == 1
+            if halves and self.formed[i]:
+                self.turn[i] = order[i]
+                self.halves[:, i] = [self.plain[half] for half in halves]
+
+    def _probe(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The piece of each key, and whether there is one."""
+        ids, hit = np.zeros(len(keys), np.int64), self.taken[keys >> SLOT]
+        likely = np.nonzero(hit)[0]
+        found = np.minimum(np.searchsorted(self.keys, keys[likely]), len(self.keys) - 1)
+        ids[likely], hit[likely] = self.ids[found], self.keys[found] == keys[likely]
+        return ids, hit
+
+    def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the text of two pieces gives these two again.
+
+        Undoes the merges of both, last one first, and looks whether the pieces
+        that then touch would have merged with each other before that.
+        """
+        good = self.formed[left] & self.formed[right]
+        open_ = np.nonzero(good)[0]
+        one, two = left[open_], right[open_]
+        limit = np.full(len(open_), np.iinfo(np.int64).max)
+        while len(open_):
+            across, exists = self._probe(self.key[one] * self.shift[two] + self.key[two])
+            merged = exists & (self.turn[across] < limit)
+            good[open_[merged]] = False
+            # Of equal merges the left one comes first, so the right one is undone first.
+            from_left = self.turn[one] > self.turn[two]
+            going = ~merged & ((self.turn[one] >= 0) | (self.turn[two] >= 0))
+            limit = np.where(from_left, self.turn[one], self.turn[two] + 1)[going]
+            one, two = (np.where(from_left, self.halves[1][one], one)[going], np.where(from_left, two, self.halves[0][two])[going])
+            open_ = open_[going]
+        return good
+
+    def _search(self, words: list[str]) -> list[bytes]:
         """Best pieces of words of one length."""
         n, length = len(words), len(words[0])
         chars = np.frombuffer("".join(words).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(n, length).astype(np.uint64)
-        best = np.full((n, length + 1), -np.inf)
-        best[:, 0] = 0
+        best = np.zeros((n, length + 1))
         back, piece = np.zeros((n, length + 1), np.int64), np.full((n, length + 1), -1, np.int64)
         hashes = np.zeros((n, min(self.longest, length)), np.uint64)  # of the substrings of each length ending here
-        floor, size = self.scores.min() - UNKNOWN_PENALTY, len(self.names) + 1
+        floor, every = self.scores.min() - UNKNOWN_PENALTY, np.arange(n)
         for end in range(1, length + 1):
             longest = min(end, hashes.shape[1])
             hashes[:, 1:longest] = hashes[:, :longest - 1]
             hashes[:, 0] = 0
             # A longer substring's hash is the shorter one's before it, one character on.
             hashes[:, :longest] = hashes[:, :longest] * ROOT + chars[:, end - 1:end] + np.uint64(1)
-            found = np.minimum(np.searchsorted(self.keys, hashes[:, :longest]), len(self.keys) - 1)
-            hit = self.keys[found] == hashes[:, :longest]
-            ids = self.ids[found]
-            starts = end - 1 - np.arange(longest)
+            row, at = np.nonzero(self.taken[hashes[:, :longest] >> SLOT])
+            ids, hit = self._probe(hashes[row, at])
+            row, at, ids = row[hit], at[hit], ids[hit]
+            step = np.full((n, longest), -np.inf)
+            step[:, 0] = best[:, end - 1] + floor
+            step[row[at == 0], 0] = -np.inf
+            found = np.full((n, longest), -1, np.int64)
             if not self.unigram:
-                row, at = np.nonzero(hit)
-                left = piece[row, starts[at]]
-                alone = left < 0  # the word's start, or an unknown character, with which nothing merges
-                pairs = np.where(alone, 0, left + 1) * size + ids[row, at] + 1
-                hit[row, at] = self._stay_apart(pairs)
-            score = np.where(hit, best[:, starts] + self.scores[ids], -np.inf)
-            unknown = ~hit[:, 0] & (self.unigram | ~np.isin(hashes[:, 0], self.keys))
-            score[:, 0] = np.where(unknown, best[:, end - 1] + floor, score[:, 0])
-            step = score.argmax(axis=1)
-            rows = np.arange(n)
-            best[:, end], back[:, end] = score[rows, step], starts[step]
-            piece[:, end] = np.where((step == 0) & unknown, -1, ids[rows, step])
-        out = []
-        for i, word in enumerate(words):
-            ids, end = [], length
-            while end:
-                start = back[i, end]
-                ids.append([piece[i, end]] if piece[i, end] >= 0 else self._spelled(word[start:end]))
-                end = start
-            out.append(np.fromiter((x for part in reversed(ids) for x in part), np.int32))
+                left = piece[row, end - 1 - at]
+                # Nothing merges with the word's start or an unknown character.
+                good = np.where(left < 0, self.formed[ids], self._stay_apart(left, ids))
+                row, at, ids = row[good], at[good], ids[good]
+            step[row, at] = best[row, end - 1 - at] + self.scores[ids]
+            found[row, at] = ids
+            taken = step.argmax(axis=1)
+            best[:, end], back[:, end], piece[:, end] = step[every, taken], end - 1 - taken, found[every, taken]
+        return self._followed(words, back, piece)
+
+    def _followed(self, words: list[str], back: np.ndarray, piece: np.ndarray) -> list[bytes]:
+        """The pieces along the backpointers, from each word's end to its start, as bytes of 32-bit ids."""
+        every, end, path = np.arange(len(words)), np.full(len(words), len(words[0])), []
+        while end.any():
+            path.append(np.where(end > 0, piece[every, end], -2))
+            end = back[every, end]
+        ids = np.stack(path[::-1], axis=1).astype(np.int32)
+        data = ids[ids != -2].tobytes()
+        ends = 4 * np.cumsum((ids != -2).sum(axis=1))
+        out = [data[start:stop] for start, stop in zip([0, *ends.tolist()], ends.tolist())]
+        for i in np.nonzero((ids == -1).any(axis=1))[0].tolist():
+            parts, stop = [], len(words[i])
+            while stop:
+                start = int(back[i, stop])
+                parts.append([piece[i, stop]] if piece[i, stop] >= 0 else self._spelled(words[i][start:stop]))
+                stop = start
+            out[i] = np.array([x for part in reversed(parts) for x in part], np.int32).tobytes()
         return out
 
     def _spelled(self, char: str) -> list[int]:
@@ -179,8 +220,7 @@ class Codec:
             for start in range(0, len(words), rows):
                 part = words[start:start + rows]
                 self.words.update(zip(part, self._search(part)))
-        none = np.empty(0, np.int32)
-        return [np.concatenate([self.words[word] for word in words]) if words else none for words in cut]
+        return [np.frombuffer(b"".join(map(self.words.__getitem__, words)), np.int32) for words in cut]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space put before its first word."""
