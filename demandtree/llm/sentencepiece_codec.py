@@ -33,7 +33,7 @@ WORD = re.compile(f"{SPACE}*[^{SPACE}\n]+|{SPACE}+|\n")
 ROOT = np.uint64(0x9E3779B97F4A7C15)
 SLOT = np.uint64(44)
 #: Distinct words whose pieces a worker remembers.
-REMEMBERED = 500_000
+REMEMBERED = 250_000
 UNIGRAM = 1
 #: A character outside the vocabulary scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
