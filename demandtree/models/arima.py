@@ -19,7 +19,6 @@ import numpy as np
 KPSS_CRITICAL_5PCT = 0.463        # level-stationarity KPSS test, 5 % level
 SEASONAL_STRENGTH_THRESHOLD = 0.64
 MAX_P, MAX_Q, MAX_SP, MAX_SQ, MAX_ORDER = 5, 5, 2, 2, 5
-MAX_MODELS = 94                   # stepwise search budget of the published algorithm
 ROOT_MARGIN = 1.01
 
 
@@ -123,27 +122,33 @@ def _identity(length: int) -> np.ndarray:
 
 
 def _residuals(params: np.ndarray, w: np.ndarray, o: Order, m: int) -> np.ndarray:
-    """Conditional residuals for a batch of parameter vectors (batch x effective length)."""
+    """Conditional residuals for a batch of parameter vectors (batch x length of ``w``).
+
+    Deviations from the mean before the first month count as zero, so every
+    order is scored on the same observations.
+    """
     ar, ma, mu = _polys(params, o, m)
-    start = ar.shape[1] - 1
     n = len(w)
     x = w[None, :] - mu[:, None]
-    u = x[:, start:].copy()
+    u = x.copy()
     for i in _lags(o.p, o.P, m)[1:]:
-        u += ar[:, i:i + 1] * x[:, start - i:n - i]
+        if i < n:
+            u[:, i:] += ar[:, i:i + 1] * x[:, :n - i]
     qlen = ma.shape[1] - 1
     if qlen == 0:
         return u
     # e_t = u_t - sum_j b_j e_{t-j} with zero pre-sample errors: a banded
     # lower-triangular system, solved for the whole batch in one call.
-    length = n - start
-    system = np.broadcast_to(_identity(length), (params.shape[0], length, length)).copy()
-    rows = np.arange(length)
+    system = np.broadcast_to(_identity(n), (params.shape[0], n, n)).copy()
+    rows = np.arange(n)
     for j in _lags(o.q, o.Q, m)[1:]:
-        if j >= length:
+        if j >= n:
             break
         system[:, rows[j:], rows[:-j]] = ma[:, j:j + 1]
-    return np.linalg.solve(system, u[:, :, None])[:, :, 0]
+    try:
+        return np.linalg.solve(system, u[:, :, None])[:, :, 0]
+    except np.linalg.LinAlgError:  # explosive coefficients: rule these parameters out
+        return np.full_like(u, np.inf)
 
 
 def _stable(poly: np.ndarray) -> bool:
@@ -166,8 +171,7 @@ def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 30, start_from: Fit
     the parameters the two orders share; the others start at zero.
     """
     npar = o.p + o.q + o.P + o.Q + int(o.constant)
-    start = o.p + m * o.P
-    n_eff = len(w) - start
+    n_eff = len(w)
     if n_eff <= npar + 2:
         return None
     theta = np.zeros(npar)
@@ -186,6 +190,8 @@ def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 30, start_from: Fit
             h = 1e-6 * np.maximum(1.0, np.abs(theta))
             batch = np.vstack([theta[None, :], theta[None, :] + np.diag(h)])
             rr = _residuals(batch, w, o, m)
+            if not np.all(np.isfinite(rr)):
+                break
             jac = ((rr[1:] - rr[0]) / h[:, None]).T
             g = jac.T @ rr[0]
             a = jac.T @ jac
@@ -207,6 +213,8 @@ def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 30, start_from: Fit
     if not (_stable(ar[0]) and _stable(ma[0])):
         return None
     sse = float(r @ r)
+    if not np.isfinite(sse):
+        return None
     sigma2 = max(sse / n_eff, 1e-12)
     k = npar + 1
     if n_eff - k - 1 <= 0:
@@ -240,8 +248,8 @@ def forecast_fit(y: np.ndarray, fit: Fit, m: int, h: int) -> np.ndarray:
     n = len(w)
     resid = np.zeros(n)
     resid[n - len(fit.resid):] = fit.resid
-    wx = list(w - mu)
-    ex = list(resid)
+    wx = [0.0] * len(ar) + list(w - mu)
+    ex = [0.0] * len(ma) + list(resid)
     out = []
     for _ in range(h):
         val = -sum(ar[i] * wx[-i] for i in range(1, len(ar)))
@@ -301,16 +309,16 @@ def search(y: np.ndarray, m: int = 12) -> SearchResult:
     tried: dict[Order, Fit | None] = {}
 
     def trial(o: Order, near: Fit | None = None):
-        if o not in tried and len(tried) < MAX_MODELS:
+        if o not in tried:
             tried[o] = fit_order(w, o, m, start_from=near)
-        return tried.get(o)
+        return tried[o]
 
     best = None
     for o in starts:
         f = trial(o)
         if f is not None and (best is None or f.aicc < best.aicc):
             best = f
-    while best is not None and len(tried) < MAX_MODELS:
+    while best is not None:
         improved = False
         for o in _neighbours(best.order, allow_const, seasonal):
             f = trial(o, best)
@@ -322,21 +330,18 @@ def search(y: np.ndarray, m: int = 12) -> SearchResult:
     return SearchResult(best, d, D, len(tried))
 
 
-def auto_arima(y: np.ndarray, h: int = 12, m: int = 12, min_nonzero: int = 12):
+def auto_arima(y: np.ndarray, h: int = 12, m: int = 12):
     """Forecast ``h`` steps of a zero-filled monthly series.
 
-    Returns ``(forecast, label, status, search)``.  Series with fewer than
-    ``min_nonzero`` months of sales, constant series and series where no
-    model fits get the trailing mean of the last season, marked as a fallback.
+    Returns ``(forecast, label, status, search)``.  A constant series goes on
+    as it is.  Where no model can be estimated, as on a series of very few
+    months, the mean of the last season stands in, marked as a fallback.
     """
     y = np.asarray(y, dtype=float)
-    if np.count_nonzero(y) < min_nonzero or np.ptp(y) == 0:
-        status = "constant" if len(y) and np.ptp(y) == 0 and np.count_nonzero(y) >= min_nonzero else "fallback"
-        return np.full(h, y[-m:].sum() / m if len(y) else 0.0), "trailing mean", status, None
-    res = search(y, m)
-    if res.fit is None:
-        return np.full(h, y[-m:].sum() / m), "trailing mean", "fallback", res
-    fc = forecast_fit(y, res.fit, m, h)
-    if not np.all(np.isfinite(fc)):
+    if len(y) and np.ptp(y) == 0:
+        return np.full(h, y[-1]), "constant", "constant", None
+    res = search(y, m) if len(y) else SearchResult(None, 0, 0, 0)
+    fc = forecast_fit(y, res.fit, m, h) if res.fit is not None else None
+    if fc is None or not np.all(np.isfinite(fc)):
         return np.full(h, y[-m:].sum() / m), "trailing mean", "fallback", res
     return fc, res.fit.order.label(m), "fitted", res

@@ -57,13 +57,14 @@ def _forecast(level, trend, season, n, m, phi, h, has_season):
     return np.array(out)
 
 
-def auto_ets(y: np.ndarray, h: int = 12, m: int = 12, min_nonzero: int = 12):
+def auto_ets(y: np.ndarray, h: int = 12, m: int = 12):
     """``(forecast, label, status)`` for a zero-filled monthly series."""
     y = np.asarray(y, dtype=float)
     n = len(y)
-    if np.count_nonzero(y) < min_nonzero or np.ptp(y) == 0:
-        status = "constant" if n and np.ptp(y) == 0 and np.count_nonzero(y) >= min_nonzero else "fallback"
-        return np.full(h, y[-m:].sum() / m if n else 0.0), "trailing mean", status
+    if n == 0:
+        return np.zeros(h), "trailing mean", "fallback"
+    if np.ptp(y) == 0:
+        return np.full(h, y[-1]), "constant", "constant"
     best = None
     grid = np.array(GRID)
     for trend_kind, seasonal in itertools.product(("N", "A", "Ad"), (False, True)):

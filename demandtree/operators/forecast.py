@@ -21,7 +21,7 @@ from demandtree.operators.evaluate import rolling_origin_folds
 from demandtree.operators.series import fill_gaps
 from demandtree.session import ship_package, shared_folder
 
-# Minimum number of months with sales before a model is fitted.
+# Series with fewer months of sales count as sparse where a job routes those to a simpler forecast.
 MIN_MONTHS_WITH_SALES = 12
 
 
@@ -66,9 +66,9 @@ def model_forecast(panel: DataFrame, keys: Sequence[str], model: str = "arima",
         pdf = pdf.sort_values("ds")
         y = pdf["y"].to_numpy(dtype=float)
         if model == "ets":
-            fc, label, status = auto_ets(y, h, season, MIN_MONTHS_WITH_SALES)
+            fc, label, status = auto_ets(y, h, season)
         else:
-            fc, label, status, _ = auto_arima(y, h, season, MIN_MONTHS_WITH_SALES)
+            fc, label, status, _ = auto_arima(y, h, season)
         out = pd.DataFrame({"ds": _month_starts(pdf["ds"].iloc[-1], h), "yhat": np.asarray(fc, dtype=float)})
         for k in keys:
             out[k] = pdf[k].iloc[0]
@@ -84,7 +84,7 @@ def model_forecast(panel: DataFrame, keys: Sequence[str], model: str = "arima",
 def arima_orders(panel: DataFrame, keys: Sequence[str], season: int = 12) -> DataFrame:
     """Stepwise ARIMA order search per series: chosen orders, AICc, models tried and status."""
     keys = list(keys)
-    ints = ["p", "d", "q", "P", "D", "Q", "n_months", "n_models"]
+    ints = ["p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q", "n_months", "n_models"]
     schema = StructType(_key_fields(panel, keys) + [StructField(c, IntegerType()) for c in ints]
                         + [StructField("constant", StringType()), StructField("aicc", DoubleType()),
                            StructField("method", StringType()), StructField("status", StringType())])
@@ -95,18 +95,16 @@ def arima_orders(panel: DataFrame, keys: Sequence[str], season: int = 12) -> Dat
         y = pdf["y"].to_numpy(dtype=float)
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(dict.fromkeys(ints[:6]), n_months=len(y), n_models=0, constant=None, aicc=None,
-                   method=None, status="too sparse")
-        if np.count_nonzero(y) >= MIN_MONTHS_WITH_SALES and np.ptp(y) > 0:
+                   method=None, status="constant")
+        if np.ptp(y) > 0:
             res = search(y, season)
             row["n_models"] = res.n_models
             if res.fit is None:
-                row.update(d=res.d, D=res.D, status="no model fitted")
+                row.update(d=res.d, seasonal_d=res.D, status="no model fitted")
             else:
                 o = res.fit.order
-                row.update(p=o.p, d=o.d, q=o.q, P=o.P, D=o.D, Q=o.Q, constant=str(o.constant).lower(),
+                row.update(p=o.p, d=o.d, q=o.q, seasonal_p=o.P, seasonal_d=o.D, seasonal_q=o.Q, constant=str(o.constant).lower(),
                            aicc=float(res.fit.aicc), method=o.label(season), status="fitted")
-        elif len(y) and np.ptp(y) == 0:
-            row["status"] = "constant"
         out = pd.DataFrame([row])
         for c in ints:
             out[c] = out[c].astype("Int32")

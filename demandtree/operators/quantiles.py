@@ -14,16 +14,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from demandtree.session import shared_folder
+
 _POSITION_BITS = (1 << 33) - 1  # low bits of monotonically_increasing_id: row number in the partition
 
 
 def _ordered(df: DataFrame, group: str, value: str, partitions: int | None) -> DataFrame:
+    """Values with their partition and position, written once: a second range partitioning could differ."""
+    shared_folder(df.sparkSession)
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return (df.select(group, value).where(F.col(group).isNotNull() & F.col(value).isNotNull())
             .repartitionByRange(n_parts, group, value).sortWithinPartitions(group, value)
             .withColumn("_pid", F.spark_partition_id())
-            .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))))
+            .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))).checkpoint())
 
 
 def _blocks(ordered: DataFrame, group: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from demandtree.models.arima import Order, auto_arima, fit_order, kpss_stat
 from demandtree.models.ets import auto_ets
-from demandtree.operators.forecast import model_forecast
+from demandtree.operators.forecast import arima_orders, model_forecast
 
 T = np.arange(60, dtype=float)
 
@@ -50,12 +50,38 @@ def test_beats_seasonal_naive_on_trend_and_season():
     assert np.mean(np.abs(fc - y[48:])) < np.mean(np.abs(y[36:48] - y[48:]))
 
 
-@pytest.mark.parametrize("y", [np.array([4.0]), np.r_[np.zeros(50), np.ones(10)]])
-def test_sparse_series_fall_back(y):
-    fc, label, status, _ = auto_arima(y)
+def test_white_noise_gets_no_lags():
+    plain = 0
+    for seed in range(25):
+        _, _, status, found = auto_arima(10 + np.random.default_rng(seed).normal(size=60))
+        order = found.fit.order
+        plain += status == "fitted" and not (order.p or order.q or order.P or order.Q)
+    assert plain > 12
+
+
+def test_series_with_few_months_of_sales_is_fitted():
+    y = np.zeros(60)
+    y[[3, 11, 17, 25, 36, 41, 50, 57]] = [1, 2, 1, 1, 3, 1, 2, 1]
+    for fc, _, status in (auto_arima(y)[:3], auto_ets(y)):
+        assert status == "fitted" and len(fc) == 12 and np.all(np.isfinite(fc))
+
+
+@pytest.mark.parametrize("y", [np.array([]), np.array([0.0, 4.0])])
+def test_too_short_series_fall_back(y):
+    fc, label, status, _ = auto_arima(y) if len(y) else (*auto_ets(y), None)
     assert status == "fallback" and len(fc) == 12 and np.all(np.isfinite(fc))
 
 
+def test_order_search_can_be_written(spark, tmp_path):
+    rng = np.random.default_rng(2)
+    rows = [(f"s{s}", dt.date(2020 + i // 12, 1 + i % 12, 1), int(rng.poisson(3 * s))) for s in range(3) for i in range(48)]
+    orders = arima_orders(spark.createDataFrame(rows, "unique_id string, ds date, y bigint"), ["unique_id"])
+    orders.write.parquet(f"{tmp_path}/orders")
+    found = {r.unique_id: r for r in spark.read.parquet(f"{tmp_path}/orders").collect()}
+    assert found["s0"].status == "constant"
+    assert all(found[s].status == "fitted" and found[s].aicc is not None and found[s].seasonal_p is not None for s in ("s1", "s2"))
+
+
 def test_kpss_flags_random_walk():
     rng = np.random.default_rng(0)
     assert kpss_stat(np.cumsum(rng.normal(size=200))) > 0.463

@@ -203,3 +203,16 @@ def test_mintrace_matches_closed_form(spark):
     for ((lv, dims), e) in zip(nodes, expected):
         uid = "/".join(x for x in dims if x is not None)
         assert got[(lv, uid)] == pytest.approx(e, rel=1e-6)
+
+
+def test_box_stats_without_exchange_reuse(spark):
+    import random
+    from demandtree.operators.analytics import box_stats
+    rng = random.Random(1)
+    sales = spark.createDataFrame([(rng.choice("aaab"), float(rng.randrange(10_000))) for _ in range(20_000)], "company string, price double")
+    usual = sorted(map(tuple, box_stats(sales).collect()))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert sorted(map(tuple, box_stats(sales).collect())) == usual
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
