@@ -110,7 +110,8 @@ def similar_embeddings(table: DataFrame, vec_id: str = "vec_id", embedding: str
     entries = codes.select("*", F.posexplode(F.array(*[table_part(i) for i in range(TABLES)])).alias("table", "key"))
     flips = F.array(F.lit(0), *[F.lit(1 << i) for i in range(PART)]).cast("array<long>")
     probes = entries.select("place", "part", "code", "table", F.explode(F.transform(flips, lambda bit: F.col("key").bitwiseXOR(bit))).alias("key"))
-    a, b = entries.alias("a"), probes.alias("b")
+    # The planner sizes both sides before they are multiplied, so it must not choose to broadcast one.
+    a, b = entries.alias("a"), probes.hint("merge").alias("b")
     same = [F.col(f"a.{name}") == F.col(f"b.{name}") for name in ("part", "table", "key")]
     near = F.bit_count(F.col("a.code").bitwiseXOR(F.col("b.code"))) <= MOST_DIFFERENT
     pairs = a.join(b, same[0] & same[1] & same[2] & near & (F.col("a.place") < F.col("b.place"))).select(
