@@ -124,14 +124,14 @@ def reconcile_bottom_up(forecasts: DataFrame, levels: Sequence[Level] = FORECAST
 
 
 def mintrace_wls(base: DataFrame, weights: DataFrame, levels: Sequence[Level] = FORECAST_LEVELS,
-                 dims: Sequence[str] = FORECAST_DIMS, max_iter: int = 40, rel_tol: float = 1e-10,
-                 variance_floor: float = 0.05, checkpoint_every: int = 1,
+                 dims: Sequence[str] = FORECAST_DIMS, max_iter: int = 500, rel_tol: float = 1e-10,
+                 zero_variance: float = 0.05, checkpoint_every: int = 1,
                  out: str = "yhat_mintrace") -> DataFrame:
     """Minimum-trace reconciliation with a diagonal error covariance (WLS form).
 
     ``base``: ``level, unique_id, *dims, ds, yhat``; ``weights``: ``level,
-    unique_id, variance`` (in-sample error variance per node, floored at
-    ``variance_floor``).  The reconciled leaves solve
+    unique_id, variance`` (in-sample error variance per node; ``zero_variance``
+    stands in for zero).  The reconciled leaves solve
     ``(S' V^-1 S) b = S' V^-1 yhat`` for every month by conjugate gradients
     with a Jacobi preconditioner.  Each product with ``S' V^-1 S`` is two
     joins over the leaf-to-ancestor edges; the per-month scalars are partial
@@ -148,7 +148,7 @@ def mintrace_wls(base: DataFrame, weights: DataFrame, levels: Sequence[Level] =
     edges = materialize(ancestors(leaves, levels, dims, keep=["leaf_id"]))
     # One weight per node, read by every iteration: computed once.
     lam = materialize(weights.select("level", "unique_id",
-                                     (1.0 / F.greatest(F.col("variance"), F.lit(variance_floor))).alias("lam")))
+                                     (1.0 / F.when(F.col("variance") > 0, F.col("variance")).otherwise(zero_variance)).alias("lam")))
     node_y = base.select("level", "unique_id", "ds", F.coalesce(F.col("yhat"), F.lit(0.0)).alias("yhat"))
     # Jacobi preconditioner: the diagonal of S' V^-1 S, one value per leaf.
     diag = (edges.join(lam, ["level", "unique_id"]).groupBy("leaf_id").agg(F.sum("lam").alias("dinv"))
@@ -199,6 +199,8 @@ def mintrace_wls(base: DataFrame, weights: DataFrame, levels: Sequence[Level] =
         _log.info("minimum-trace iteration %d: worst relative squared residual %.3g", it, worst)
         if worst <= rel_tol:
             break
+    else:
+        raise RuntimeError(f"minimum trace did not converge in {max_iter} iterations")
     solved = materialize(state.select("leaf_id", "ds", F.col("x").alias("v")))
     if held is not None:
         held.unpersist()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from demandtree.functions.ids import split_positional
+from demandtree.functions.ids import positional_id, split_positional
 from demandtree.functions.noise import keyed_standard_normal, simulate
 from demandtree.operators import hierarchy as H
 from demandtree.operators.evaluate import pooled_errors
@@ -166,6 +166,18 @@ def holdout_run_errors(spark: SparkSession, folder: str) -> DataFrame:
             .select("run_id", "run_name", F.coalesce(F.col("n_rows"), F.lit(0)).alias("n_rows"), "mae", "rmse"))
 
 
+def forecast_interval_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of actual leaf-months inside each saved run's forecast intervals, by nominal confidence."""
+    actual = _leaf_actuals(spark, folder).select(positional_id(list(H.FORECAST_DIMS)).alias("unique_id"), "ds", "y",
+                                                 F.lit(LEAF_LEVEL).alias("level"))
+    pairs = tables.forecast_intervals(spark, folder).join(actual, ["level", "unique_id", "ds"], "left")
+    paired = F.col("y").isNotNull() & F.col("yhat_lo").isNotNull() & F.col("yhat_hi").isNotNull()
+    inside = paired & F.col("y").between(F.col("yhat_lo"), F.col("yhat_hi"))
+    return (pairs.groupBy("run_id", "confidence_pct")
+            .agg(F.count_if(paired).alias("n_rows"), F.count_if(inside).alias("n_inside"))
+            .withColumn("coverage", F.try_divide("n_inside", "n_rows")))
+
+
 def publish_forecast_run(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Each saved run's base and reconciled forecast with its parameters, in a run-partitioned table.
 

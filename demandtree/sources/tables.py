@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 SALES_TABLE = "vehicle_sales"
 RUNS_TABLE = "forecast_runs"
 FORECASTS_TABLE = "node_forecasts"
+INTERVALS_TABLE = "forecast_intervals"
 SCENARIOS_TABLE = "scenarios"
 
 INPUT_TABLES = (SALES_TABLE, RUNS_TABLE, FORECASTS_TABLE, SCENARIOS_TABLE)
@@ -29,6 +30,10 @@ def node_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, FORECASTS_TABLE)
 
 
+def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, INTERVALS_TABLE)
+
+
 def scenarios(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, SCENARIOS_TABLE)
 

@@ -1,40 +1,37 @@
 """Keep the monthly hierarchy table up to date by merging deliveries.
 
-The table is stored copy-on-write in numbered versions next to a ledger of
-merged deliveries.  A merge reads the latest version, adds the hierarchy
-counts of the rows from deliveries not yet in the ledger, writes the next
-version and only then appends those deliveries to the ledger; the ledger
-append is the commit.  A merge interrupted before the commit leaves the
-ledger unchanged and is simply redone; a delivery already in the ledger is
-skipped, so merging it again changes nothing.
+A delivery is a UTC calendar day of ``loaded_at``.  Beside the table lie the
+leaf-month counts that each delivery has contributed.  A merge compares the
+offered counts with those and adds only what is new, so a day that arrives in
+parts is completed and a day offered again changes nothing.  Table and counts
+are written as a new numbered version; a one-row ledger entry then commits it.
+A merge that stops before that entry is simply redone.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from demandtree.operators.hierarchy import hierarchy_panel
+from demandtree.functions.dates import month_start, parse_sale_day
+from demandtree.operators.forecast import materialize
+from demandtree.operators.hierarchy import FORECAST_DIMS, FORECAST_LEVELS, expand_levels, node_id
+from demandtree.operators.prepare import MISSING_MEMBER, SALES_DIMENSIONS
 from demandtree.session import new_run_folder
 from demandtree.sources import tables
 
 TABLE_COLUMNS = ("level", "unique_id", "ds", "y")
+COUNT_KEY = ["delivery", *FORECAST_DIMS, "ds"]
 
 
-def _ledger(spark: SparkSession, root: str) -> DataFrame | None:
+def current_version(spark: SparkSession, root: str) -> int:
+    """Number of the last committed version; 0 before the first."""
     try:
-        return spark.read.parquet(f"{root}/ledger")
+        ledger = spark.read.parquet(f"{root}/ledger")
     except AnalysisException:
-        return None
-
-
-def current_version(spark: SparkSession, root: str) -> int:
-    ledger = _ledger(spark, root)
-    if ledger is None:
         return 0
-    v = ledger.agg(F.max("version")).first()[0]
-    return int(v or 0)
+    return int(ledger.agg(F.max("version")).first()[0] or 0)
 
 
 def read_table(spark: SparkSession, root: str) -> DataFrame:
@@ -45,52 +42,48 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/data/v={v}").select(*TABLE_COLUMNS)
 
 
-def merge_deliveries(spark: SparkSession, sales: DataFrame, root: str, delivery: Column | None = None) -> int:
-    """Merge the rows of every delivery not yet merged; returns the new version (or the old one).
-
-    A delivery is identified by ``delivery`` (default: the calendar day of ``loaded_at``).
-    """
-    delivery = F.to_date(F.col("loaded_at")) if delivery is None else delivery
-    keyed = sales.withColumn("_delivery", delivery)
-    ledger = _ledger(spark, root)
-    fresh = keyed if ledger is None else keyed.join(
-        ledger.select(F.col("delivery").alias("_delivery")), "_delivery", "left_anti")
-    fresh = fresh.persist()
-    try:
-        new_deliveries = fresh.select(F.col("_delivery").alias("delivery")).distinct()
-        if new_deliveries.limit(1).count() == 0:
-            return current_version(spark, root)
-        version = current_version(spark, root) + 1
-        delta = hierarchy_panel(fresh.drop("_delivery")).select(*TABLE_COLUMNS)
-        base = read_table(spark, root)
-        merged = (base.join(delta.withColumnRenamed("y", "_dy"), ["level", "unique_id", "ds"], "full_outer")
-                  .select("level", "unique_id", "ds",
-                          (F.coalesce(F.col("y"), F.lit(0)) + F.coalesce(F.col("_dy"), F.lit(0))).cast("bigint")
-                          .alias("y")))
-        merged.write.mode("overwrite").parquet(f"{root}/data/v={version}")
-        (new_deliveries.withColumn("version", F.lit(version))
-         .write.mode("append").parquet(f"{root}/ledger"))
-        return version
-    finally:
-        fresh.unpersist()
+def delivery_counts(sales: DataFrame) -> DataFrame:
+    """Units per delivery, leaf and sale month."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
+    dims = [F.coalesce(F.col(SALES_DIMENSIONS[d]), F.lit(MISSING_MEMBER)).alias(d) for d in FORECAST_DIMS]
+    counted = (sales.select(day.alias("delivery"), *dims, month_start(parse_sale_day("sale_date")).alias("ds"))
+               .groupBy(*COUNT_KEY).agg(F.count("*").alias("y"), F.bool_or(F.col("ds").isNotNull()).alias("dated")))
+    return counted.where("dated").drop("dated")
 
 
-def incremental_hierarchy_upsert(spark: SparkSession, folder: str, steps: int = 4) -> DataFrame:
-    """Build the five-level monthly hierarchy table by merging deliveries oldest first.
+def merge_deliveries(spark: SparkSession, sales: DataFrame, root: str) -> int:
+    """Merge what ``sales`` adds to the deliveries merged so far; returns the current version.
 
-    Deliveries are calendar days of ``loaded_at``.  They are merged in
-    ``steps`` rounds of increasing load date (each round merges every new
-    delivery up to its cut-off), then the whole feed is offered once more, as
-    after a restart, which merges nothing new.  The result equals a full
-    rebuild.
+    ``sales`` holds every row received so far of the days in it.
+    """
+    version = current_version(spark, root)
+    new = delivery_counts(sales)
+    if version:
+        merged = spark.read.parquet(*[f"{root}/counts/v={v}" for v in range(1, version + 1)])
+        known = merged.groupBy(*COUNT_KEY).agg(F.sum("y").alias("known"))
+        new = new.join(known, COUNT_KEY, "left").withColumn("y", F.col("y") - F.coalesce("known", F.lit(0))).drop("known")
+    new = materialize(new.where("y > 0"))
+    if new.isEmpty():
+        return version
+    version += 1
+    new.write.mode("overwrite").parquet(f"{root}/counts/v={version}")
+    added = expand_levels(new, FORECAST_LEVELS, FORECAST_DIMS).withColumn("unique_id", node_id(FORECAST_LEVELS))
+    table = (read_table(spark, root).union(added.select(*TABLE_COLUMNS))
+             .groupBy("level", "unique_id", "ds").agg(F.sum("y").cast("bigint").alias("y")))
+    table.write.mode("overwrite").parquet(f"{root}/data/v={version}")
+    spark.range(1, numPartitions=1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/ledger")
+    return version
+
+
+def incremental_hierarchy_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The five-level monthly hierarchy table, kept by merging deliveries.
+
+    The backlog of deliveries is merged in one commit that records each day;
+    then the whole feed is offered again, as after a restart, which adds
+    nothing.  The result equals a full rebuild.
     """
     sales = tables.sales(spark, folder)
     root = new_run_folder(spark, "hierarchy_merge")
-    day = F.to_date("loaded_at")
-    probs = [i / steps for i in range(1, steps)]
-    cuts = sales.select(F.unix_date(day).alias("d")).approxQuantile("d", probs, 0.001) if probs else []
-    for cut in sorted(set(cuts)):
-        merge_deliveries(spark, sales.where(F.unix_date(day) <= int(cut)), root)
     merge_deliveries(spark, sales, root)
     merge_deliveries(spark, sales, root)
     return read_table(spark, root)

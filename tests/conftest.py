@@ -12,7 +12,7 @@ import pytest
 
 from demandtree.session import local_session
 
-TABLES = ("vehicle_sales", "forecast_runs", "node_forecasts", "scenarios")
+TABLES = ("vehicle_sales", "forecast_runs", "node_forecasts", "forecast_intervals", "scenarios")
 
 
 def data_root() -> str:

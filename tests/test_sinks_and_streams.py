@@ -69,6 +69,17 @@ def test_delivery_merge_equals_rebuild_and_is_idempotent(spark):
     assert_same_rows(hierarchy_merge.read_table(spark, root).collect(), rebuilt.collect())
 
 
+def test_delivery_in_two_parts_and_a_stop_before_the_commit(spark):
+    sales = spark.createDataFrame([r[:9] + (dt.datetime(2023, 5, 1, 3),) for r in sales_rows(11)], SALES_SCHEMA)
+    root = scratch()
+    hierarchy_merge.merge_deliveries(spark, sales.where("sale_id < 5"), root)
+    # What a merge leaves behind when it stops before its ledger entry.
+    hierarchy_merge.delivery_counts(sales).write.parquet(f"{root}/counts/v=2")
+    assert hierarchy_merge.merge_deliveries(spark, sales, root) == 2
+    rebuilt = hierarchy_panel(sales).select("level", "unique_id", "ds", "y")
+    assert_same_rows(hierarchy_merge.read_table(spark, root).collect(), rebuilt.collect())
+
+
 def _write_files(spark, rows, folder, start):
     df = spark.createDataFrame(rows, SALES_SCHEMA)
     tmp = os.path.join(folder, f"_batch{start}")
