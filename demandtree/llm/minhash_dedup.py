@@ -7,8 +7,8 @@ corrected for chance agreement.  Pairs that may reach the threshold are
 confirmed on the full texts.
 
 Texts with equal shingle sets are one node.  Within a bucket of near copies no
-list of all pairs is made: every text is first checked against one leader of
-its buckets, twice, which joins most of a group.  Only texts that are still in
+list of all pairs is made: in a few rounds every text is checked against the
+most similar of its buckets' random leaders, which joins most of a group.  Only texts that are still in
 another component than their bucket's leader are then compared with the
 members outside their own component, so no link between components is missed.
 """
@@ -35,6 +35,8 @@ BANDS, BAND_ROWS = 32, 5
 #: The estimate's standard error is about 0.027 at a similarity of 0.8; four of them are allowed for.
 MARGIN = 0.11
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
+#: Rounds of comparing with leaders only; more of them leave less for the last, complete comparison.
+LEADER_TURNS = 2
 CHUNK = 4096
 VOCABULARY = 1_000_000
 
@@ -138,7 +140,7 @@ def _candidates(members: DataFrame, least: float, turn: int | None) -> DataFrame
     With a ``turn``, each id's most similar leader; without, every such pair.
     """
     leaders = (members.groupBy("bucket")
-               .agg(F.min_by(F.struct("id", "component", "packed"), F.xxhash64("id", F.lit(turn or 0))).alias("leader"),
+               .agg(F.min_by(F.struct("id", "component", "packed"), F.xxhash64("id", "bucket", F.lit(turn or 0))).alias("leader"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
                .filter("low < high").select("bucket", "leader"))
     outside = members.join(leaders, "bucket").filter("component <> leader.component")
@@ -183,7 +185,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         classes.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi").select(
         F.col("id").alias("a"), F.col("first_id").alias("b"))
     components = connected_components(links)
-    for turn in (1, 2, None):
+    for turn in (*range(1, LEADER_TURNS + 1), None):
         now = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         pairs = stored(_candidates(now, percent / 100 - MARGIN, turn), "candidates")
         ones = own_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
