@@ -3,7 +3,9 @@
 Every text becomes a set of word shingles, hashed with ``HASHES`` functions.
 Bands of full minima propose candidates; of each minimum only the low bits are
 kept, packed into longs, so a pair's similarity is estimated from bit counts,
-corrected for chance agreement.  Pairs that may reach the threshold are
+corrected for chance agreement.  A parity bitmap of each set bounds from below
+how many shingles two sets do not share, which rules out most pairs just under
+the threshold and none above it.  Pairs that may reach the threshold are
 confirmed on the full texts.
 
 Texts with equal shingle sets are one node.  Within a bucket of near copies no
@@ -32,6 +34,7 @@ HASHES = 256
 BITS = 4
 LANES = 64 // BITS
 BANDS, BAND_ROWS = 32, 5
+PARITY_BITS = 1024
 #: The estimate's standard error is about 0.027 at a similarity of 0.8; four of them are allowed for.
 MARGIN = 0.11
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
@@ -70,8 +73,11 @@ def shingles(text: str | None, size: int, words: dict[bytes, int]) -> np.ndarray
     return np.unique(runs)
 
 
-def _sketch(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Packed low bits of the minima, and the band keys."""
+def _sketch(found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Packed low bits of the minima, the band keys, and the parity bitmap.
+
+    A bit of the bitmap says whether an odd number of shingles falls on it.
+    """
     minima = np.full(HASHES, np.iinfo(np.uint64).max, np.uint64)
     for start in range(0, len(found), CHUNK):
         np.minimum(minima, (found[start:start + CHUNK, None] * _multipliers()).min(axis=0), out=minima)
@@ -84,7 +90,8 @@ def _sketch(found: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for i in range(BAND_ROWS):
         keys = (keys ^ bands[:, i]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
-    return packed.view(np.int64), keys.view(np.int64)
+    odd = np.bincount((found % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return packed.view(np.int64), keys.view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
 def _sketches(size: int):
@@ -92,17 +99,17 @@ def _sketches(size: int):
         words = _WordHashes()
         empty = np.empty(0, np.int64)
         for batch in batches:
-            columns: list[list] = [[], [], [], [], []]
+            columns: list[list] = [[], [], [], [], [], []]
             for text in batch.column(1):
                 found = shingles(text.as_py(), size, words)
                 digest = np.frombuffer(xxhash.xxh3_128_digest(found.tobytes()), np.int64)
-                packed, bands = _sketch(found) if len(found) else (empty, empty)
-                for column, value in zip(columns, (len(found), digest[0], digest[1], packed, bands)):
+                packed, bands, parity = _sketch(found) if len(found) else (empty, empty, empty)
+                for column, value in zip(columns, (len(found), digest[0], digest[1], packed, bands, parity)):
                     column.append(value)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]),
                  *(pa.array(c, pa.list_(pa.int64())) for c in columns[3:])],
-                ["id", "n_shingles", "set1", "set2", "packed", "bands"])
+                ["id", "n_shingles", "set1", "set2", "packed", "bands", "parity"])
     return run
 
 
@@ -134,23 +141,36 @@ def similarity(one: Column, other: Column) -> Column:
     return (1 - differ / HASHES - chance) / (1 - chance)
 
 
-def _candidates(members: DataFrame, least: float, turn: int | None) -> DataFrame:
+def _may_link(one: str, other: str, percent: int) -> Column:
+    """Whether two rows' sets may share ``percent`` percent of their union.
+
+    Bits that differ between the parity bitmaps are at most the shingles in one set only.
+    """
+    differ = sum((F.bit_count(F.get(f"{one}.parity", F.lit(i)).bitwiseXOR(F.get(f"{other}.parity", F.lit(i))))
+                  for i in range(PARITY_BITS // 64)), F.lit(0))
+    total = F.col(f"{one}.n_shingles") + F.col(f"{other}.n_shingles")
+    return ((differ * (100 + percent) <= total * (100 - percent))
+            & (similarity(F.col(f"{one}.packed"), F.col(f"{other}.packed")) >= percent / 100 - MARGIN))
+
+
+def _candidates(members: DataFrame, percent: int, turn: int | None) -> DataFrame:
     """Pairs (a, b) in different components that share a bucket and may be similar.
 
     With a ``turn``, each id's most similar leader; without, every such pair.
     """
     leaders = (members.groupBy("bucket")
-               .agg(F.min_by(F.struct("id", "component", "packed"), F.xxhash64("id", "bucket", F.lit(turn or 0))).alias("leader"),
+               .agg(F.min_by(F.struct("id", "component", "n_shingles", "packed", "parity"), F.xxhash64("id", "bucket", F.lit(turn or 0))).alias("leader"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
                .filter("low < high").select("bucket", "leader"))
-    outside = members.join(leaders, "bucket").filter("component <> leader.component")
+    outside = members.alias("member").join(leaders, "bucket").filter("component <> leader.component")
     if turn is not None:
-        close = outside.select("id", F.col("leader.id").alias("other"), similarity(F.col("packed"), F.col("leader.packed")).alias("near"))
-        return (close.filter(F.col("near") >= least).groupBy("id").agg(F.max(F.struct("near", "other")).alias("best"))
+        close = outside.filter(_may_link("member", "leader", percent)).select(
+            "id", F.col("leader.id").alias("other"), similarity(F.col("packed"), F.col("leader.packed")).alias("near"))
+        return (close.groupBy("id").agg(F.max(F.struct("near", "other")).alias("best"))
                 .select(F.col("id").alias("a"), F.col("best.other").alias("b")))
     a, b = outside.drop("leader").alias("a"), members.alias("b")
-    near = similarity(F.col("a.packed"), F.col("b.packed")) >= least
-    return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component")) & near)
+    return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
+                   & _may_link("a", "b", percent))
             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
 
 
@@ -170,7 +190,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     texts = docs.select(docs[doc_id].alias("id"), docs[text].alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     sketches = stored(texts.mapInArrow(
-        _sketches(shingle_words), f"id {kind}, n_shingles long, set1 long, set2 long, packed array<long>, bands array<long>"),
+        _sketches(shingle_words), f"id {kind}, n_shingles long, set1 long, set2 long, packed array<long>, bands array<long>, parity array<long>"),
         "sketches")
     linked = sketches.filter("n_shingles > 0 and id is not null")
     classes = stored(linked.groupBy("set1", "set2").agg(F.min("id").alias("first_id")), "equal-sets")
@@ -178,7 +198,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     buckets = nodes.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
     members = stored(buckets.join(shared, "bucket", "left_semi")
-                     .join(nodes.select("id", "packed"), "id"), "band-members")
+                     .join(nodes.select("id", "n_shingles", "packed", "parity"), "id"), "band-members")
     own_texts = texts.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
     # Equal sets of differing ids: an id that occurs in several rows joins all of their sets.
     links = linked.join(classes, ["set1", "set2"]).filter("id <> first_id").join(
@@ -187,7 +207,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     components = connected_components(links)
     for turn in (*range(1, LEADER_TURNS + 1), None):
         now = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        pairs = stored(_candidates(now, percent / 100 - MARGIN, turn), "candidates")
+        pairs = stored(_candidates(now, percent, turn), "candidates")
         ones = own_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
         others = own_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         found = pairs.join(ones, "a").join(others, "b").select("a", "b", "text_a", "text_b").mapInArrow(
