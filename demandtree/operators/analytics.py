@@ -11,9 +11,6 @@ from pyspark.sql import functions as F
 from demandtree.functions.dates import month_start, parse_sale_day
 from demandtree.operators.quantiles import exact_quantiles
 
-# Guard for the top-k tables that are broadcast into joins.
-MAX_BROADCAST_TOP_K = 10_000
-
 
 def sales_kpis(sales: DataFrame) -> DataFrame:
     """``units, revenue, avg_price`` over all rows (avg over non-null prices, half-even to cents)."""
@@ -50,12 +47,10 @@ def top_by_revenue(sales: DataFrame, column: str = "company", k: int = 10) -> Da
 def keep_top_members(sales: DataFrame, column: str = "company", k: int = 10) -> DataFrame:
     """Rows of ``sales`` whose ``column`` is among the top ``k`` by revenue.
 
-    The top list has at most ``k`` rows, so it is broadcast into a semi join.
+    The limit tells the planner the list's size, so a short one is broadcast.
     """
-    if k > MAX_BROADCAST_TOP_K:
-        raise ValueError("top-k list too large to broadcast")
     top = top_by_revenue(sales, column, k).select(column)
-    return sales.join(F.broadcast(top), column, "left_semi").select(*sales.columns)
+    return sales.join(top, column, "left_semi").select(*sales.columns)
 
 
 def revenue_rollup(sales: DataFrame, path: Sequence[str] = ("dealer_region", "company", "body_style"),
@@ -81,13 +76,13 @@ def revenue_rollup(sales: DataFrame, path: Sequence[str] = ("dealer_region", "co
 
 
 def box_stats(sales: DataFrame, group: str = "company", value: str = "price",
-              max_groups: int | None = None) -> DataFrame:
+              few_groups: bool = False) -> DataFrame:
     """Box-plot statistics per group: quartiles, whiskers and outlier count.
 
     Quartiles are exact (linear interpolation); whiskers are the most extreme
     values within 1.5 IQR of the box.  Values are range-partitioned for the
     quartiles, so one very large group does not land in a single task.  When
-    the number of groups is known to be at most ``max_groups``, the per-group
+    the caller knows that there are few groups (a top-k list), the per-group
     fences are broadcast to the values (no shuffle of the values by group);
     otherwise the join is left to adaptive execution, which splits skewed
     partitions.
@@ -96,7 +91,7 @@ def box_stats(sales: DataFrame, group: str = "company", value: str = "price",
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(group, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lo"),
                           (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    if max_groups is not None and max_groups <= MAX_BROADCAST_TOP_K:
+    if few_groups:
         fences = F.broadcast(fences)
     vals = sales.select(group, value).where(F.col(value).isNotNull() & F.col(group).isNotNull())
     v = F.col(value).cast("double")

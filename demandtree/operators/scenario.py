@@ -15,9 +15,6 @@ from demandtree.functions.noise import keyed_standard_normal, simulate
 
 DEFAULT_SEED = 42
 
-# Scenario presets are configuration: a run never carries more than this many.
-MAX_PRESETS = 10_000
-
 
 def apply_scenario(df: DataFrame, growth_pct: int, noise_pct: int, seed: int = DEFAULT_SEED,
                    value: str = "reconciled", key: str = "unique_id", out: str = "simulated") -> DataFrame:
@@ -26,26 +23,16 @@ def apply_scenario(df: DataFrame, growth_pct: int, noise_pct: int, seed: int = D
     return df.withColumn(out, simulate(value, growth_pct, noise_pct, draw))
 
 
-def preset_list(scenarios: DataFrame) -> list[tuple[str, int, int]]:
-    """The scenario presets as ``(name, growth_pct, noise_pct)``, size-checked."""
-    rows = scenarios.select("scenario_name", "growth_pct", "noise_pct").limit(MAX_PRESETS + 1).collect()
-    if len(rows) > MAX_PRESETS:
-        raise ValueError(f"more than {MAX_PRESETS} scenario presets")
-    return [(r[0], int(r[1]), int(r[2])) for r in rows]
-
-
 def for_each_preset(df: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Every row of ``df`` once per preset, with ``scenario_name, growth_pct, noise_pct``.
 
-    The presets are a small, size-checked configuration list; rows are
-    expanded over them with ``explode`` rather than a join.
+    The presets reach the rows as one array from a scalar subquery, so nothing
+    is collected and no join shuffles the rows.
     """
-    presets = preset_list(scenarios)
-    grid = F.array(*[F.struct(F.lit(n).alias("scenario_name"), F.lit(g).alias("growth_pct"),
-                              F.lit(z).alias("noise_pct")) for n, g, z in presets])
-    if not presets:
-        grid = F.array().cast("array<struct<scenario_name:string,growth_pct:int,noise_pct:int>>")
-    return df.withColumn("_p", F.explode(grid)).select(*df.columns, "_p.*")
+    preset = F.struct("scenario_name", F.col("growth_pct").cast("int").alias("growth_pct"),
+                      F.col("noise_pct").cast("int").alias("noise_pct"))
+    presets = scenarios.agg(F.collect_list(preset)).scalar()
+    return df.withColumn("_p", presets).select(*df.columns, F.inline("_p"))
 
 
 def under_presets(df: DataFrame, scenarios: DataFrame, seed: int = DEFAULT_SEED, value: str = "reconciled",

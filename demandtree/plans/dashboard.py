@@ -36,7 +36,7 @@ def top_company_sales(spark: SparkSession, folder: str) -> DataFrame:
 def price_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of sale price for each of the ten top-revenue makes."""
     return A.box_stats(A.keep_top_members(tables.sales(spark, folder), "company", 10), "company", "price",
-                       max_groups=10)
+                       few_groups=True)
 
 
 def approx_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:

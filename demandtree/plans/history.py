@@ -137,29 +137,21 @@ def node_history(spark: SparkSession, folder: str, region: str = "Northvale", co
 def approx_series_count(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct series per forecast level, for sizing a forecast job.
 
-    One pass of HyperLogLog++ sketches (partial aggregation, so hot keys cost
-    nothing extra) estimates every level.  Levels whose estimate is small are
-    then counted exactly, which is cheap because they have few keys.
+    One pass of theta sketches (partial aggregation, so hot keys cost nothing
+    extra) counts every level: exactly while a sketch can hold all keys, and
+    within about one percent beyond.
     """
     # Leaf-month counts are far fewer rows than sales and carry the same keys.
     rows = leaf_panel(tables.sales(spark, folder), H.FORECAST_DIMS)
+    counts = rows.agg(F.array(*[
+        F.struct(F.lit(lv.name).alias("level"),
+                 F.theta_sketch_estimate(F.theta_sketch_agg(F.to_json(F.array(*lv.dims)), SKETCH_LOG2_KEYS)).alias("n_series"))
+        for lv in H.FORECAST_LEVELS]).alias("counts"))
+    return counts.select(F.inline("counts"))
 
-    def key(lv: H.Level):
-        return F.concat_ws("\u0000", *[F.col(d) for d in lv.dims]) if len(lv.dims) > 1 else F.col(lv.dims[0])
 
-    estimates = rows.agg(*[F.approx_count_distinct(key(lv), 0.01).alias(f"l{i}")
-                           for i, lv in enumerate(H.FORECAST_LEVELS)]).first()
-    small = [i for i, lv in enumerate(H.FORECAST_LEVELS) if estimates[f"l{i}"] < EXACT_BELOW]
-    exact = {}
-    if small:
-        got = rows.agg(*[F.count_distinct(key(H.FORECAST_LEVELS[i])).alias(f"l{i}") for i in small]).first()
-        exact = {i: got[f"l{i}"] for i in small}
-    counts = [(lv.name, int(exact.get(i, estimates[f"l{i}"]))) for i, lv in enumerate(H.FORECAST_LEVELS)]
-    return spark.createDataFrame(counts, "level string, n_series bigint")
-
-
-# Levels estimated below this many series are recounted exactly.
-EXACT_BELOW = 1000
+# Base-2 logarithm of the keys that a distinct-count sketch holds.
+SKETCH_LOG2_KEYS = 15
 
 
 def incremental_hierarchy_upsert(spark: SparkSession, folder: str) -> DataFrame:
