@@ -98,8 +98,10 @@ def drop_repeated_lines(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
         elif high is not None:
             within = within | F.col("doc_id").isNull()
         runs.add(lines.filter(F.col("first") & within))
+    # Written first: a join that shares its shuffle with an aggregation can't be split at a hot line.
+    repeated = stored(runs.repeated(), "repeated-lines")
     drops = stored(
-        lines.join(runs.repeated(), KEY).filter(~F.col("doc_id").eqNullSafe(F.col("top_doc")))
+        lines.join(repeated, KEY).filter(~F.col("doc_id").eqNullSafe(F.col("top_doc")))
         .groupBy("doc_id", "text_key").agg(F.collect_list("at").alias("dropped")), "line-drops")
     whole = docs.select(F.struct(*[docs[f"`{name}`"] for name in docs.columns]).alias("doc"),
                         docs[doc_id].alias("own_id"), F.coalesce(docs[text], F.lit("")).alias("own_text"))
