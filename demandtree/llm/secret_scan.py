@@ -79,8 +79,10 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     holders = (tokens.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one"))
                .groupBy("hash", "owner").agg(F.sum("one").alias("repositories"))
                .groupBy("hash").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
+    # Written first: a join that shares its shuffle with an aggregation can't be split at a hot token.
+    single = stored(holders.filter(F.col("owners") < example_owners).select("hash"), "owned-tokens")
     outside = ~F.exists("base", lambda s: (s["start"] < F.col("span.end")) & (F.col("span.start") < s["end"]))
-    owned = (tokens.filter(outside).join(holders.filter(F.col("owners") < example_owners), "hash")
+    owned = (tokens.filter(outside).join(single, "hash")
              .groupBy("doc_id", "text_key").agg(F.collect_set("span").alias("owned")))
     joined = found.alias("f").join(owned.alias("o"), F.col("f.doc_id").eqNullSafe(F.col("o.doc_id"))
                                    & (F.col("f.text_key") == F.col("o.text_key")), "left")
