@@ -38,8 +38,10 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     rows = pages.select(pages[key].alias("key"), F.regexp_replace(F.coalesce(pages[url], F.lit("")), r"\s", "%20").alias("url"),
                         payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
     large = rows.filter(F.octet_length("payload") >= min_bytes).select("key", "digest")
-    first = large.groupBy("digest").agg(F.min("key").alias("refers_to"), F.max("key").alias("last")).filter("refers_to < last")
-    revisits = stored(large.join(first.drop("last"), "digest").filter("key <> refers_to").distinct(), "revisits")
+    # Written first: a join that shares its shuffle with an aggregation can't be split at a hot payload.
+    first = stored(large.groupBy("digest").agg(F.min("key").alias("refers_to"), F.max("key").alias("last"))
+                   .filter("refers_to < last").drop("last"), "first-copies")
+    revisits = stored(large.join(first, "digest").filter("key <> refers_to").distinct(), "revisits")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit(LINE))
     urn = lambda value: F.concat(F.lit("<urn:page:"), F.coalesce(value.cast("string"), F.lit("")), F.lit(">"))
     again = F.col("refers_to").isNotNull()
