@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 Each source's documents lie in a seeded order that is cut into shards.  A shard
-hands out equal blocks of words: the highest quotients of target over 1, 3,
-5, ... get one block each, which gives whole numbers of blocks per source.  A
-source then fills its blocks from the start of its seeded order in that shard,
-beginning again when the blocks exceed its words.
+hands out its words one by one: the highest quotients of target over 1, 3, 5,
+... get one word each.  Blocks of many words would leave nothing to a source
+that wants less than half a block.  A source then takes its words from the start
+of its seeded order in that shard, beginning again when they exceed its own.
 """
 
 from __future__ import annotations
@@ -15,9 +15,6 @@ from pyspark.sql import functions as F
 from demandtree.llm.tables import stored
 from demandtree.llm.texts import word_count
 
-#: Blocks per source and shard on average; a source's error is within half a block per shard.
-BLOCKS_PER_SOURCE = 500
-
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, cap: float) -> DataFrame:
     """Words wanted of every source: ``budget`` of all words by weight, none above ``cap`` times its own.
@@ -42,19 +39,26 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, ca
                          F.coalesce(F.least("most", rate * F.col("weight")), F.col("most")).alias("target"))
 
 
-def apportion(parts: DataFrame, blocks_per_source: int = BLOCKS_PER_SOURCE) -> DataFrame:
-    """Adds ``quota``, the words granted to each row of ``parts`` (shard, wanted): whole blocks by highest quotient."""
+def apportion(parts: DataFrame, blocks_per_source: int | None = None) -> DataFrame:
+    """Adds ``quota``, the words granted to each row of ``parts`` (shard, source_key, wanted), by highest quotient.
+
+    They come in equal blocks, ``blocks_per_source`` on average, or in single words.
+    """
     shard = Window.partitionBy("shard")
-    n_blocks = F.count("*").over(shard) * blocks_per_source
-    sized = (parts.withColumn("n_blocks", n_blocks)
-             .withColumn("block", F.sum("wanted").over(shard) / F.col("n_blocks")))
-    # Nobody gets more than one block beyond the exact share rounded up, as the divisor stays near one block.
-    most = F.floor(F.col("wanted") / F.nullif("block", F.lit(0.0))).cast("int") + 2
-    seats = sized.filter("wanted > 0").select("shard", "source_key", "wanted", "block", "n_blocks",
-                                              F.explode(F.sequence(F.lit(1), most)).alias("seat"))
+    total, n = F.sum("wanted").over(shard), F.count("*").over(shard)
+    n_blocks = F.greatest(F.round(total), F.lit(1.0)) if blocks_per_source is None else n * F.lit(float(blocks_per_source))
+    # Shares rounded to whole blocks miss n_blocks by n / 2 at most, so the divisor that meets it is as near to one block
+    # and no source ends further than this from its share.  Only the seats within that distance need comparing.
+    off = F.col("share") * F.col("n") / (2 * F.col("n_blocks")) + 1
+    sized = (parts.withColumns({"n": n, "n_blocks": n_blocks, "block": total / n_blocks}).filter("wanted > 0")
+             .withColumn("share", F.col("wanted") / F.col("block"))
+             .withColumn("sure", F.greatest(F.floor(F.col("share") - off), F.lit(0)))
+             .withColumn("open", F.col("n_blocks") - F.sum("sure").over(shard)))
+    seats = sized.select("shard", "source_key", "wanted", "block", "sure", "open",
+                         F.explode(F.sequence(F.col("sure") + 1, F.ceil(F.col("share") + off))).alias("seat"))
     best = Window.partitionBy("shard").orderBy(F.desc(F.col("wanted") / (2 * F.col("seat") - 1)), "source_key")
-    won = (seats.withColumn("place", F.row_number().over(best)).filter("place <= n_blocks")
-           .groupBy("shard", "source_key").agg((F.count("*") * F.first("block")).alias("quota")))
+    won = (seats.withColumn("place", F.row_number().over(best)).groupBy("shard", "source_key")
+           .agg(((F.first("sure") + F.count_if(F.col("place") <= F.col("open"))) * F.first("block")).alias("quota")))
     return parts.join(won, ["shard", "source_key"], "left").withColumn("quota", F.coalesce("quota", F.lit(0.0)))
 
 

@@ -56,6 +56,26 @@ def test_highest_quotients(spark):
         assert round(row.quota / block) == sum(k == row.source_key for _, k in quotients)
 
 
+def test_single_words_by_highest_quotients(spark):
+    rng = random.Random(4)
+    votes = [(shard, k, rng.choice([0.0, 0.4, 1.0, 7.5, rng.random() * 10 ** rng.randrange(5)])) for shard in range(12) for k in range(9)]
+    granted = {(r.shard, r.source_key): r.quota for r in apportion(spark.createDataFrame(votes, "shard int, source_key long, wanted double")).collect()}
+    for shard in range(12):
+        wanted = {k: v for s, k, v in votes if s == shard}
+        n = max(1, round(sum(wanted.values())))
+        quotients = sorted(((-v / (2 * s + 1), k) for k, v in wanted.items() if v for s in range(int(2 * v) + 10)))[:n]
+        for k in wanted:
+            assert round(granted[shard, k] * n / sum(wanted.values())) == sum(k == key for _, key in quotients)
+
+
+def test_small_sources_stay_in_the_mix(spark):
+    docs = [(i, "w " * 20_000, "ab"[i % 2]) for i in range(200)] + [(1000 + i, "v v v", "small") for i in range(40)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    small = mix_sources(frame).filter("source = 'small'").collect()
+    assert {r.target for r in small} == {240.0} and abs(sum(r.taken for r in small) - 240) <= 8
+    assert mixed_documents(frame).filter("source = 'small'").count() >= 76
+
+
 def test_no_documents(spark):
     frame = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mix_sources(frame).collect() == [] and mixed_documents(frame).collect() == []
