@@ -21,9 +21,12 @@ KINDS = (
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"(?<![0-9a-f])[0-9a-f]{24,}", 0, 24),
 )
-#: Tokens of 20 or more characters with capitals, small letters and digits, as key generators make them.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_.=-])(?=[A-Za-z_-]*[0-9])(?=[A-Z0-9_-]*[a-z])(?=[a-z0-9_-]*[A-Z])"
-             r"[A-Za-z0-9_-]{20,}(?![A-Za-z0-9+/_.=-])")
+#: Tokens with capitals, small letters and digits, as key generators make them: plain, base64 or in dotted parts.
+#: A name before "=" is none.  A web address isn't one either, but each part of its path may be.
+CANDIDATE = (r"(?:(?<![A-Za-z0-9+/_.-])(?!(?<=:)//)|(?<=/)(?=[A-Za-z0-9_-]{20,}+(?![+/]|\.[A-Za-z0-9+/_-])))"
+             r"(?=(?:[A-Za-z+/_-]++|\.(?!\.))*+[0-9])(?=(?:[A-Z0-9+/_-]++|\.(?!\.))*+[a-z])(?=(?:[a-z0-9+/_-]++|\.(?!\.))*+[A-Z])"
+             r"[A-Za-z0-9+/_-]++(?:\.[A-Za-z0-9+/_-]++)*+(?:={1,2}(?!=|[\"']?[A-Za-z0-9+/_-]))?+(?!=[\"']?[A-Za-z0-9+/_-])")
+CANDIDATE_LENGTH = 20
 FOUND = "struct<start:int,kind:int,end:int,hash:string>"
 JUDGED = "struct<start:int,kind:int,end:int,owners:bigint,repositories:bigint,verdict:string>"
 
@@ -78,7 +81,7 @@ def find_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", re
     fixed = F.concat(*[_spans(F.col("text"), i, pattern, group, least) for i, (_, pattern, group, least) in enumerate(KINDS)])
     scanned = (docs.select(docs[doc_id].alias("doc_id"), docs[repository].alias("repository"), docs[owner].alias("owner"), whole.alias("text"))
                .select("doc_id", "repository", "owner", F.xxhash64("text").alias("text_key"), fixed.alias("fixed"),
-                       _spans(F.col("text"), len(KINDS), CANDIDATE).alias("tokens")))
+                       _spans(F.col("text"), len(KINDS), CANDIDATE, least=CANDIDATE_LENGTH).alias("tokens")))
     found = stored(scanned, "secret-spans")
     covered = lambda token: F.exists("fixed", lambda s: (s["start"] < token["end"]) & (token["start"] < s["end"]))
     reportable = F.concat("fixed", F.filter("tokens", lambda token: ~covered(token)))
