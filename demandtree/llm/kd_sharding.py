@@ -18,7 +18,7 @@ from demandtree.llm.tables import stored
 #: Intervals per node and pass; each pass brings at most this many sums per node to the driver.
 INTERVALS = 256
 PASSES = 4
-DIMENSIONS = ("source", "lang", "length", "age")
+DIMENSIONS = ("source", "lang", "length")
 
 
 class Cut(NamedTuple):
@@ -38,7 +38,7 @@ def _position(docs: DataFrame, doc_id: str, text: str) -> list[Column]:
         return (value + draw(name)) / 1024
     length = F.char_length(F.coalesce(docs[text], F.lit("")))
     return [label("source").alias("source"), label("lang").alias("lang"),
-            ((F.floor(4 * F.log2(length + 1)) + draw("length")) / 128).alias("length"), draw("age").alias("age")]
+            ((F.floor(4 * F.log2(length + 1)) + draw("length")) / 128).alias("length")]
 
 
 def _route(tree: Cut | int) -> Column:

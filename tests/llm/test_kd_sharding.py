@@ -29,3 +29,12 @@ def test_few_rows(spark):
     frame = spark.createDataFrame([(1, "a"), (1, "a")], "doc_id long, text string")
     assert sorted(r.slot for r in shard_documents(frame, 4).collect()) == [0, 1]
     assert shard_documents(frame.limit(0), 4).collect() == []
+
+
+def test_documents_alike_in_metadata_stay_together(spark):
+    docs = [(i, "x" * 100, "ab"[i % 2], "en") for i in range(2000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string, lang string")
+    shards = defaultdict(set)
+    for row in shard_documents(frame, 2).collect():
+        shards[row.shard].add("ab"[row.doc_id % 2])
+    assert sorted(map(sorted, shards.values())) == [["a"], ["b"]]
