@@ -1,4 +1,4 @@
-"""Automatic seasonal ARIMA for one short series (stepwise search, NumPy only).
+"""Automatic seasonal ARIMA for many short series at once (stepwise search, NumPy only).
 
 The search follows Hyndman and Khandakar (2008): choose the seasonal
 difference from the seasonal strength and the ordinary differences from
@@ -6,20 +6,30 @@ repeated KPSS tests, then walk from a few starting models to neighbouring
 orders while the corrected AIC improves.  Parameters are estimated by
 conditional sum of squares with a Levenberg-Marquardt solver; models whose
 AR or MA polynomials have roots near or inside the unit circle are rejected.
+
+All series of a batch walk in step.  Series differ in length and in the orders
+they try, yet share every array: shorter ones are padded with zeros in front,
+which leaves their residuals as they are, and lags outside an order have the
+coefficient zero.
 """
 
 from __future__ import annotations
 
-import functools
 import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
 KPSS_CRITICAL_5PCT = 0.463        # level-stationarity KPSS test, 5 % level
 SEASONAL_STRENGTH_THRESHOLD = 0.64
-MAX_P, MAX_Q, MAX_SP, MAX_SQ, MAX_ORDER = 5, 5, 2, 2, 5
+MAX_P, MAX_Q, MAX_SP, MAX_SQ = 5, 5, 2, 2
 ROOT_MARGIN = 1.01
+# Rows of the parameter matrix that hold each kind of coefficient.
+AR, MA, SAR, SMA, MEAN = slice(0, 5), slice(5, 10), slice(10, 12), slice(12, 14), 14
+N_SLOTS = 15
+#: Models fitted together; bounds the memory of a batch.
+FIT_ROWS = 4096
 
 
 @dataclass(frozen=True)
@@ -36,6 +46,11 @@ class Order:
         seasonal = f"({self.P},{self.D},{self.Q})[{m}]" if (self.P or self.D or self.Q) else ""
         return f"ARIMA({self.p},{self.d},{self.q}){seasonal}" + (" with constant" if self.constant else "")
 
+    def slots(self) -> list[int]:
+        """Rows of the parameter matrix that this order estimates."""
+        return [*range(self.p), *range(5, 5 + self.q), *range(10, 10 + self.P), *range(12, 12 + self.Q),
+                *([MEAN] if self.constant else [])]
+
 
 @dataclass
 class Fit:
@@ -43,7 +58,6 @@ class Fit:
     params: np.ndarray
     aicc: float
     sigma2: float
-    resid: np.ndarray
 
 
 def kpss_stat(x: np.ndarray) -> float:
@@ -78,7 +92,7 @@ def seasonal_strength(x: np.ndarray, m: int) -> float:
     off = m // 2
     detr = x[off:off + len(trend)] - trend
     idx = (np.arange(len(trend)) + off) % m
-    means = np.array([detr[idx == k].mean() if np.any(idx == k) else 0.0 for k in range(m)])
+    means = np.bincount(idx, detr, m) / np.maximum(np.bincount(idx, minlength=m), 1)
     means -= means.mean()
     season = means[idx]
     rem = detr - season
@@ -88,140 +102,144 @@ def seasonal_strength(x: np.ndarray, m: int) -> float:
     return max(0.0, 1.0 - np.var(rem) / denom)
 
 
-def _polys(params: np.ndarray, o: Order, m: int):
-    """AR and MA lag polynomials (batch x lags), leading coefficient 1."""
-    k = params.shape[0]
-    i = 0
-    phi = params[:, i:i + o.p]; i += o.p
-    theta = params[:, i:i + o.q]; i += o.q
-    sphi = params[:, i:i + o.P]; i += o.P
-    stheta = params[:, i:i + o.Q]; i += o.Q
-    ar = np.zeros((k, o.p + m * o.P + 1))
-    ma = np.zeros((k, o.q + m * o.Q + 1))
-    base_ar = np.concatenate([np.ones((k, 1)), -phi], axis=1)
-    base_ma = np.concatenate([np.ones((k, 1)), theta], axis=1)
-    for j in range(o.P + 1):
-        coef = np.ones(k) if j == 0 else -sphi[:, j - 1]
-        ar[:, j * m:j * m + o.p + 1] += base_ar * coef[:, None]
-    for j in range(o.Q + 1):
-        coef = np.ones(k) if j == 0 else stheta[:, j - 1]
-        ma[:, j * m:j * m + o.q + 1] += base_ma * coef[:, None]
-    mu = params[:, i] if o.constant else np.zeros(k)
-    return ar, ma, mu
-
-
-@functools.lru_cache(maxsize=256)
-def _lags(short: int, seasonal: int, m: int) -> tuple[int, ...]:
-    """Lags with possibly non-zero coefficients in a multiplicative lag polynomial."""
-    return tuple(sorted({j * m + i for j in range(seasonal + 1) for i in range(short + 1)}))
-
-
-@functools.lru_cache(maxsize=64)
-def _identity(length: int) -> np.ndarray:
-    return np.eye(length)
-
-
-def _residuals(params: np.ndarray, w: np.ndarray, o: Order, m: int) -> np.ndarray:
-    """Conditional residuals for a batch of parameter vectors (batch x length of ``w``).
-
-    Deviations from the mean before the first month count as zero, so every
-    order is scored on the same observations.
+def _residuals(params: np.ndarray, w: np.ndarray, live: np.ndarray, with_ma: Sequence[int], m: int) -> np.ndarray:
+    """Conditional residuals, months x variants x models.
+
+    ``params`` is slots x variants x models; ``w`` and ``live`` (1 where the
+    series has begun) are months x 1 x models.  Deviations from the mean before
+    the first month count as zero, so every order is scored on the same months.
+    The first ``with_ma[i]`` models have a moving-average lag of i + 1.
     """
-    ar, ma, mu = _polys(params, o, m)
-    n = len(w)
-    x = w[None, :] - mu[:, None]
+    x = (w - params[MEAN]) * live
     u = x.copy()
-    for i in _lags(o.p, o.P, m)[1:]:
-        if i < n:
-            u[:, i:] += ar[:, i:i + 1] * x[:, :n - i]
-    qlen = ma.shape[1] - 1
-    if qlen == 0:
-        return u
-    # e_t = u_t - sum_j b_j e_{t-j} with zero pre-sample errors: a banded
-    # lower-triangular system, solved for the whole batch in one call.
-    system = np.broadcast_to(_identity(n), (params.shape[0], n, n)).copy()
-    rows = np.arange(n)
-    for j in _lags(o.q, o.Q, m)[1:]:
-        if j >= n:
-            break
-        system[:, rows[j:], rows[:-j]] = ma[:, j:j + 1]
-    try:
-        return np.linalg.solve(system, u[:, :, None])[:, :, 0]
-    except np.linalg.LinAlgError:  # explosive coefficients: rule these parameters out
-        return np.full_like(u, np.inf)
-
-
-def _stable(poly: np.ndarray) -> bool:
-    c = np.trim_zeros(poly, "b")
-    if len(c) <= 1:
-        return True
-    roots = np.roots(c[::-1])
-    return bool(np.all(np.abs(roots) > ROOT_MARGIN))
-
-
-def _param_names(o: Order) -> list[str]:
-    return ([f"ar{i}" for i in range(o.p)] + [f"ma{i}" for i in range(o.q)] + [f"sar{i}" for i in range(o.P)]
-            + [f"sma{i}" for i in range(o.Q)] + (["mu"] if o.constant else []))
-
-
-def fit_order(w: np.ndarray, o: Order, m: int, iters: int = 30, start_from: Fit | None = None) -> Fit | None:
-    """Fit one order to the differenced series ``w`` by conditional least squares.
-
-    ``start_from`` (a fitted neighbouring order) supplies starting values for
-    the parameters the two orders share; the others start at zero.
+    for i, phi in enumerate(params[AR], 1):
+        if phi.any():
+            u[i:] -= phi * x[:-i]
+    e = u.copy()
+    for i, phi in enumerate(params[SAR], 1):
+        if phi.any():
+            e[i * m:] -= phi * u[:-i * m]
+    # Both moving averages are undone from the first month on: a season at a time, then month by month.
+    if params[SMA].any():
+        for start in range(m, len(e), m):
+            block = e[start:start + m]
+            for i, theta in enumerate(params[SMA], 1):
+                if start >= i * m:
+                    block -= theta * e[start - i * m:start - i * m + len(block)]
+    lags = [(i, n, params[AR.stop + i - 1, :, :n]) for i, n in enumerate(with_ma, 1) if n]
+    for t in range(1, len(e) if lags else 0):
+        for i, n, theta in lags:
+            if i <= t:
+                e[t, :, :n] -= theta * e[t - i, :, :n]
+    return e
+
+
+def _stable(coefficients: np.ndarray, season: int = 1) -> np.ndarray:
+    """Whether 1 - c1 z - c2 z^2 - ... (lags x models) has all roots, in months, outside the margin."""
+    n_lags, n = coefficients.shape
+    companion = np.zeros((n, n_lags, n_lags))
+    companion[:, 0] = coefficients.T
+    companion[:, np.arange(1, n_lags), np.arange(n_lags - 1)] = 1
+    return np.abs(np.linalg.eigvals(companion)).max(axis=1) < ROOT_MARGIN ** -season
+
+
+def _squares(e: np.ndarray) -> np.ndarray:
+    total = np.einsum("nvr,nvr->vr", e, e)[0]
+    return np.where(np.isfinite(total), total, np.inf)
+
+
+def _solve(a: np.ndarray, g: np.ndarray, damping: np.ndarray) -> np.ndarray:
+    k = np.arange(a.shape[1])
+    damped = a.copy()
+    # A slot that a model does not use has a zero row, which the added constant keeps solvable.
+    damped[:, k, k] += damping[:, None] * (a[:, k, k] + 1e-9) + (a[:, k, k] == 0)
+    return np.linalg.solve(damped, -g[:, :, None])[:, :, 0]
+
+
+def _least_squares(theta: np.ndarray, slots: np.ndarray, w: np.ndarray, live: np.ndarray, qs: np.ndarray, m: int,
+                   iters: int) -> tuple[np.ndarray, np.ndarray]:
+    """Parameters (slots x models) and their sum of squares, by Levenberg-Marquardt with one damping per model.
+
+    ``slots`` is width x models: the rows of ``theta`` to estimate, -1 where an
+    order has fewer.  The models are sorted by falling ``qs``.
     """
-    npar = o.p + o.q + o.P + o.Q + int(o.constant)
-    n_eff = len(w)
-    if n_eff <= npar + 2:
-        return None
-    theta = np.zeros(npar)
-    if o.constant:
-        theta[-1] = w.mean()
-    if start_from is not None:
-        known = dict(zip(_param_names(start_from.order), start_from.params))
-        theta = np.array([known.get(name, v) for name, v in zip(_param_names(o), theta)])
-    if npar == 0:
-        r = _residuals(theta[None, :], w, o, m)[0]
-    else:
-        lam = 1e-3
-        r = _residuals(theta[None, :], w, o, m)[0]
-        sse = r @ r
-        for _ in range(iters):
-            h = 1e-6 * np.maximum(1.0, np.abs(theta))
-            batch = np.vstack([theta[None, :], theta[None, :] + np.diag(h)])
-            rr = _residuals(batch, w, o, m)
-            if not np.all(np.isfinite(rr)):
-                break
-            jac = ((rr[1:] - rr[0]) / h[:, None]).T
-            g = jac.T @ rr[0]
-            a = jac.T @ jac
-            improved = False
-            for _ in range(8):
-                step = np.linalg.solve(a + lam * np.diag(np.diag(a) + 1e-9), -g)
-                cand = theta + step
-                rc = _residuals(cand[None, :], w, o, m)[0]
-                sc = rc @ rc
-                if np.isfinite(sc) and sc < sse:
-                    rel = (sse - sc) / max(sse, 1e-12)
-                    theta, r, sse, lam = cand, rc, sc, max(lam / 10, 1e-9)
-                    improved = True
-                    break
-                lam *= 10
-            if not improved or rel < 1e-5:
+    def errors(params: np.ndarray, of: np.ndarray) -> np.ndarray:
+        return _residuals(params, w[:, None, of], live[:, None, of], [int((qs[of] > i).sum()) for i in range(MAX_Q)], m)
+
+    everything = np.arange(theta.shape[1])
+    sse, damping, open_ = _squares(errors(theta[:, None], everything)), np.full(len(everything), 1e-3), everything[(slots >= 0).any(axis=0)]
+    width = len(slots)
+    for _ in range(iters):
+        if not len(open_):
+            break
+        own, at = slots[:, open_], np.arange(len(open_))
+        used = own >= 0
+        step = 1e-6 * np.maximum(1.0, np.abs(np.take_along_axis(theta[:, open_], np.maximum(own, 0), axis=0)))
+        tried = np.repeat(theta[:, None, open_], width + 1, axis=1)
+        for k in range(width):
+            tried[own[k, used[k]], k + 1, at[used[k]]] += step[k, used[k]]
+        e = errors(tried, open_)
+        finite = np.isfinite(e).all(axis=(0, 1))
+        open_, e, step = open_[finite], e[:, :, finite], step[:, finite]
+        slope = ((e[:, 1:] - e[:, :1]) / step).transpose(2, 1, 0)
+        a, g = slope @ slope.transpose(0, 2, 1), (slope @ e[:, 0].T[:, :, None])[:, :, 0]
+        waiting, gain = np.arange(len(open_)), np.zeros(len(open_))
+        for _ in range(8):
+            if not len(waiting):
                 break
-    ar, ma, _ = _polys(theta[None, :], o, m)
-    if not (_stable(ar[0]) and _stable(ma[0])):
-        return None
-    sse = float(r @ r)
-    if not np.isfinite(sse):
-        return None
-    sigma2 = max(sse / n_eff, 1e-12)
-    k = npar + 1
-    if n_eff - k - 1 <= 0:
-        return None
-    loglik = -0.5 * n_eff * (math.log(2 * math.pi * sigma2) + 1)
-    aicc = -2 * loglik + 2 * k + 2 * k * (k + 1) / (n_eff - k - 1)
-    return Fit(o, theta, aicc, sigma2, r)
+            of = open_[waiting]
+            move = _solve(a[waiting], g[waiting], damping[of]).T
+            new = theta[:, of].copy()
+            for k in range(width):
+                there = slots[k, of] >= 0
+                new[slots[k, of[there]], np.nonzero(there)[0]] += move[k, there]
+            found = _squares(errors(new[:, None], of))
+            better = found < sse[of]
+            won = of[better]
+            gain[waiting[better]] = (sse[won] - found[better]) / np.maximum(sse[won], 1e-12)
+            theta[:, won], sse[won], damping[won] = new[:, better], found[better], np.maximum(damping[won] / 10, 1e-9)
+            damping[of[~better]] *= 10
+            waiting = waiting[~better]
+        open_ = open_[gain >= 1e-5]
+    return theta, sse
+
+
+def fit_orders(series: Sequence[np.ndarray], orders: Sequence[Order], m: int, start_from: Sequence[Fit | None] | None = None,
+               iters: int = 30) -> list[Fit | None]:
+    """Fit each differenced series to the order at its place; None where it can't be estimated or is unstable.
+
+    ``start_from`` (fitted neighbouring orders) supplies starting values for
+    the parameters that both orders share; the others start at zero.
+    """
+    fits: list[Fit | None] = [None] * len(series)
+    near = start_from or fits
+    able = [i for i, (w, o) in enumerate(zip(series, orders)) if len(w) > len(o.slots()) + 2]
+    able.sort(key=lambda i: -orders[i].q)
+    for rows in (able[i:i + FIT_ROWS] for i in range(0, len(able), FIT_ROWS)):
+        n, lengths = max(len(series[i]) for i in rows), np.array([len(series[i]) for i in rows])
+        w, live = np.zeros((n, len(rows))), (np.arange(n)[:, None] >= n - lengths).astype(float)
+        free = [orders[i].slots() for i in rows]
+        slots, theta = np.full((max(map(len, free)), len(rows)), -1), np.zeros((N_SLOTS, len(rows)))
+        for at, i in enumerate(rows):
+            w[n - len(series[i]):, at] = series[i]
+            slots[:len(free[at]), at] = free[at]
+            if orders[i].constant:
+                theta[MEAN, at] = series[i].mean()
+            if near[i] is not None:
+                shared = [k for k in free[at] if k in near[i].order.slots()]
+                theta[shared, at] = near[i].params[shared]
+        with np.errstate(all="ignore"):  # explosive coefficients overflow and are ruled out
+            theta, sse = _least_squares(theta, slots, w, live, np.array([orders[i].q for i in rows]), m, iters)
+        good = np.isfinite(sse)
+        sound = np.where(good, theta, 0)
+        good &= _stable(sound[AR]) & _stable(-sound[MA]) & _stable(sound[SAR], m) & _stable(-sound[SMA], m)
+        k = np.array([len(own) for own in free]) + 1
+        sigma2 = np.maximum(sse / lengths, 1e-12)
+        room = lengths - k - 1
+        aicc = lengths * (np.log(2 * np.pi * sigma2) + 1) + 2 * k + 2 * k * (k + 1) / np.maximum(room, 1)
+        for at in np.nonzero(good & (room > 0))[0]:
+            fits[rows[at]] = Fit(orders[rows[at]], theta[:, at].copy(), float(aicc[at]), float(sigma2[at]))
+    return fits
 
 
 def difference(y: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
@@ -233,115 +251,113 @@ def difference(y: np.ndarray, d: int, D: int, m: int) -> np.ndarray:
     return z
 
 
-def forecast_fit(y: np.ndarray, fit: Fit, m: int, h: int) -> np.ndarray:
-    """Forecast ``h`` steps and undo the differencing."""
-    o = fit.order
-    stages = [y.astype(float)]
-    for _ in range(o.D):
-        prev = stages[-1]
-        stages.append(prev[m:] - prev[:-m])
-    for _ in range(o.d):
-        stages.append(np.diff(stages[-1]))
-    w = stages[-1]
-    ar, ma, mu = _polys(fit.params[None, :], o, m)
-    ar, ma, mu = ar[0], ma[0], float(mu[0])
-    n = len(w)
-    resid = np.zeros(n)
-    resid[n - len(fit.resid):] = fit.resid
-    wx = [0.0] * len(ar) + list(w - mu)
-    ex = [0.0] * len(ma) + list(resid)
-    out = []
-    for _ in range(h):
-        val = -sum(ar[i] * wx[-i] for i in range(1, len(ar)))
-        val += sum(ma[j] * ex[-j] for j in range(1, len(ma)))
-        wx.append(val)
-        ex.append(0.0)
-        out.append(val + mu)
-    fc = np.array(out)
-    # Integrate back through the ordinary then the seasonal differences.
-    for level in range(len(stages) - 2, -1, -1):
-        base = stages[level]
-        seasonal = level < o.D
-        lag = m if seasonal else 1
-        hist = list(base)
-        res = []
-        for v in fc:
-            nxt = v + hist[-lag]
-            hist.append(nxt)
-            res.append(nxt)
-        fc = np.array(res)
-    return fc
-
-
-def _neighbours(o: Order, allow_const: bool, seasonal: bool):
+def forecast_fits(series: Sequence[np.ndarray], fits: Sequence[Fit], m: int, h: int) -> np.ndarray:
+    """Forecasts (series x ``h``) of the undifferenced series."""
+    if not len(series):
+        return np.zeros((0, h))
+    parts = [difference(y, f.order.d, f.order.D, m) for y, f in zip(series, fits)]
+    n, size = max(map(len, parts)), len(parts)
+    w, live = np.zeros((n + h, size)), np.zeros((n + h, size))
+    for at, part in enumerate(parts):
+        w[n - len(part):n, at], live[n - len(part):, at] = part, 1
+    theta = np.stack([f.params for f in fits], axis=1)
+    e = np.zeros((n + h, size))
+    e[:n] = _residuals(theta[:, None], w[:n, None], live[:n, None], [size] * MAX_Q, m)[:, 0]
+    x = (w - theta[MEAN]) * live
+    # Products of the short and the seasonal polynomial, one coefficient per lag.
+    ar, ma = np.zeros((MAX_P + MAX_SP * m + 1, size)), np.zeros((MAX_Q + MAX_SQ * m + 1, size))
+    for out, short, seasonal in ((ar, -theta[AR], -theta[SAR]), (ma, theta[MA], theta[SMA])):
+        for j, outer in enumerate([1, *seasonal]):
+            for i, inner in enumerate([1, *short]):
+                out[j * m + i] += outer * inner
+    for t in range(n, n + h):
+        back = slice(max(t - len(ar) + 1, 0), t)
+        lags = np.arange(t - back.start, 0, -1)
+        x[t] = (ma[lags] * e[back]).sum(axis=0) - (ar[lags] * x[back]).sum(axis=0)
+    ahead = (x[n:] + theta[MEAN]).T
+    out = np.empty((size, h))
+    for at, (y, fit) in enumerate(zip(series, fits)):
+        # Undo the ordinary, then the seasonal differences.
+        levels = [difference(y, i, fit.order.D, m) for i in range(fit.order.d)]
+        value = ahead[at]
+        for base in reversed(levels):
+            value = base[-1] + np.cumsum(value)
+        for i in reversed(range(fit.order.D)):
+            past = list(difference(y, 0, i, m)[-m:])
+            for v in value:
+                past.append(v + past[-m])
+            value = np.array(past[m:])
+        out[at] = value
+    return out
+
+
+def _neighbours(o: Order, allow_const: bool, seasonal: bool) -> Iterator[Order]:
     moves = [(1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0), (1, 1, 0, 0), (-1, -1, 0, 0)]
     if seasonal:
         moves += [(0, 0, 1, 0), (0, 0, -1, 0), (0, 0, 0, 1), (0, 0, 0, -1), (0, 0, 1, 1), (0, 0, -1, -1)]
     for dp, dq, dP, dQ in moves:
         p, q, P, Q = o.p + dp, o.q + dq, o.P + dP, o.Q + dQ
-        if 0 <= p <= MAX_P and 0 <= q <= MAX_Q and 0 <= P <= MAX_SP and 0 <= Q <= MAX_SQ \
-                and p + q + P + Q <= MAX_ORDER:
+        if 0 <= p <= MAX_P and 0 <= q <= MAX_Q and 0 <= P <= MAX_SP and 0 <= Q <= MAX_SQ:
             yield Order(p, o.d, q, P, o.D, Q, o.constant)
     if allow_const:
         yield Order(o.p, o.d, o.q, o.P, o.D, o.Q, not o.constant)
 
 
-@dataclass
 class SearchResult:
-    fit: Fit | None
-    d: int
-    D: int
-    n_models: int
-
-
-def search(y: np.ndarray, m: int = 12) -> SearchResult:
-    """Stepwise order search by AICc."""
-    n = len(y)
-    D = 1 if (n > 2 * m and seasonal_strength(y, m) >= SEASONAL_STRENGTH_THRESHOLD) else 0
-    z = difference(y, 0, D, m)
-    d = ndiffs(z)
-    w = difference(y, d, D, m)
-    seasonal = len(w) > 2 * m
-    allow_const = d + D <= 1
-    s1 = 1 if seasonal else 0
-    starts = [Order(2, d, 2, s1, D, s1, allow_const), Order(0, d, 0, 0, D, 0, allow_const),
-              Order(1, d, 0, s1, D, 0, allow_const), Order(0, d, 1, 0, D, s1, allow_const)]
-    tried: dict[Order, Fit | None] = {}
-
-    def trial(o: Order, near: Fit | None = None):
-        if o not in tried:
-            tried[o] = fit_order(w, o, m, start_from=near)
-        return tried[o]
-
-    best = None
-    for o in starts:
-        f = trial(o)
-        if f is not None and (best is None or f.aicc < best.aicc):
-            best = f
-    while best is not None:
-        improved = False
-        for o in _neighbours(best.order, allow_const, seasonal):
-            f = trial(o, best)
-            if f is not None and f.aicc < best.aicc:
-                best, improved = f, True
-                break
-        if not improved:
-            break
-    return SearchResult(best, d, D, len(tried))
-
-
-def auto_arima(y: np.ndarray, h: int = 12, m: int = 12):
-    """Forecast ``h`` steps of a zero-filled monthly series.
-
-    Returns ``(forecast, label, status, search)``.  A constant series goes on
-    as it is.  Where no model can be estimated, as on a series of very few
-    months, the mean of the last season stands in, marked as a fallback.
+    """One series on its walk through the orders; ``fit`` is the best model so far."""
+
+    def __init__(self, y: np.ndarray, m: int):
+        self.D = 1 if len(y) > 2 * m and seasonal_strength(y, m) >= SEASONAL_STRENGTH_THRESHOLD else 0
+        self.d = ndiffs(difference(y, 0, self.D, m)) if len(y) else 0
+        self.w = difference(y, self.d, self.D, m)
+        self.seasonal, self.allow_const = len(self.w) > 2 * m, self.d + self.D <= 1
+        self.fit: Fit | None = None
+        self.tried: set[Order] = set()
+
+    @property
+    def n_models(self) -> int:
+        return len(self.tried)
+
+    def next_orders(self) -> list[Order]:
+        """Orders to fit next: the starting models, then the untried neighbours of the best one."""
+        if self.tried:
+            near = _neighbours(self.fit.order, self.allow_const, self.seasonal) if self.fit else ()
+        else:
+            s, c = int(self.seasonal), self.allow_const
+            near = (Order(p, self.d, q, P, self.D, Q, c) for p, q, P, Q in ((2, 2, s, s), (0, 0, 0, 0), (1, 0, s, 0), (0, 1, 0, s)))
+        orders = [o for o in dict.fromkeys(near) if o not in self.tried]
+        self.tried.update(orders)
+        return orders
+
+
+def search(series: Sequence[np.ndarray], m: int = 12) -> list[SearchResult]:
+    """Stepwise order search by AICc; each step fits all open neighbours of every series together."""
+    walks = [SearchResult(y, m) for y in series]
+    moving = walks
+    while moving:
+        trials = [(walk, order) for walk in moving for order in walk.next_orders()]
+        fits = fit_orders([walk.w for walk, _ in trials], [order for _, order in trials], m, [walk.fit for walk, _ in trials])
+        moved = {}
+        for (walk, _), fit in zip(trials, fits):
+            if fit is not None and (walk.fit is None or fit.aicc < walk.fit.aicc):
+                walk.fit, moved[id(walk)] = fit, walk
+        moving = list(moved.values())
+    return walks
+
+
+def auto_arima(series: Sequence[np.ndarray], h: int = 12, m: int = 12) -> list[tuple[np.ndarray, str, str]]:
+    """(forecast of ``h`` steps, label, status) of each zero-filled monthly series.
+
+    A constant series goes on as it is.  Where no model can be estimated, as on
+    a series of very few months, the mean of the last season stands in, marked
+    as a fallback.
     """
-    y = np.asarray(y, dtype=float)
-    if len(y) and np.ptp(y) == 0:
-        return np.full(h, y[-1]), "constant", "constant", None
-    res = search(y, m) if len(y) else SearchResult(None, 0, 0, 0)
-    fc = forecast_fit(y, res.fit, m, h) if res.fit is not None else None
-    if fc is None or not np.all(np.isfinite(fc)):
-        return np.full(h, y[-m:].sum() / m), "trailing mean", "fallback", res
-    return fc, res.fit.order.label(m), "fitted", res
+    series = [np.asarray(y, dtype=float) for y in series]
+    out = [(np.full(h, y[-1]), "constant", "constant") if len(y) and np.ptp(y) == 0
+           else (np.full(h, y[-m:].sum() / m), "trailing mean", "fallback") for y in series]
+    open_ = [i for i, (_, _, status) in enumerate(out) if status == "fallback"]
+    found = [(i, walk.fit) for i, walk in zip(open_, search([series[i] for i in open_], m)) if walk.fit]
+    for (i, fit), ahead in zip(found, forecast_fits([series[i] for i, _ in found], [fit for _, fit in found], m, h)):
+        if np.all(np.isfinite(ahead)):
+            out[i] = ahead, fit.order.label(m), "fitted"
+    return out

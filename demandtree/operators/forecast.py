@@ -1,21 +1,22 @@
-"""Model forecasters run per series on Spark.
+"""Model forecasters run on Spark over many series at once.
 
 Series are hash-partitioned by key into enough partitions to keep every core
 busy (model fitting costs CPU, not bytes, so byte-based partition sizing
-would put a small panel into one task), then each group is fitted in a
-Python worker with Arrow-batched input.  Results are checkpointed to the
-shared folder before anything reads them twice, so a fit never runs again.
+would put a small panel into one task) and gathered into one row each.  The
+Python workers receive them in Arrow batches and fit a whole batch in step.
+Results are checkpointed to the shared folder before anything reads them
+twice, so a fit never runs again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType, DateType
+from pyspark.sql.types import StructType
 
 from demandtree.operators.evaluate import rolling_origin_folds
 from demandtree.operators.series import fill_gaps
@@ -37,82 +38,72 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _key_fields(panel: DataFrame, keys: Sequence[str]) -> list[StructField]:
-    return [panel.schema[k] for k in keys]
+def _series(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series: ``keys..., last, units`` with the monthly units in order, spread for fitting."""
+    months = F.array_sort(F.collect_list(F.struct("ds", F.col("y").cast("double").alias("y"))))
+    return (panel.repartition(fit_partitions(panel), *keys).groupBy(*keys)
+            .agg(F.max("ds").alias("last"), months.getField("y").alias("units")))
 
 
-def _month_starts(last, h: int) -> list:
-    base = pd.Timestamp(last)
-    return [(base + pd.DateOffset(months=k)).date() for k in range(1, h + 1)]
+def _model_rows(series: DataFrame, keys: Sequence[str], fit: Callable[[list[np.ndarray]], pd.DataFrame],
+                fields: str) -> DataFrame:
+    """``keys..., last`` and the ``fields`` that ``fit`` returns for the units of a batch of series."""
+    kept = [*keys, "last"]
+    # Bound to the frame's own fields, so that key columns keep their names and types.
+    schema = StructType([series.schema[k] for k in kept] + list(StructType.fromDDL(fields)))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = fit([np.asarray(units, dtype=float) for units in batch["units"]])
+            yield pd.concat([batch[kept].reset_index(drop=True), found], axis=1)
+
+    ship_package(series.sparkSession)
+    return series.mapInPandas(run, schema)
 
 
 def model_forecast(panel: DataFrame, keys: Sequence[str], model: str = "arima", h: int = 12,
                    season: int = 12) -> DataFrame:
     """Forecast every series of a zero-filled monthly panel ``keys..., ds, y``.
 
-    Returns ``keys..., ds, yhat, model, status`` with ``h`` month starts after
+    Returns ``keys..., ds, yhat, method, status`` with ``h`` month starts after
     each series' last month.  ``model`` is ``arima`` (automatic seasonal
     ARIMA) or ``ets`` (automatic exponential smoothing).
     """
     keys = list(keys)
-    schema = StructType(_key_fields(panel, keys) + [StructField("ds", DateType()), StructField("yhat", DoubleType()),
-                                                    StructField("method", StringType()),
-                                                    StructField("status", StringType())])
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(series: list[np.ndarray]) -> pd.DataFrame:
         # Runs in an executor's Python worker: the model code is imported there.
         from demandtree.models.arima import auto_arima
         from demandtree.models.ets import auto_ets
-        pdf = pdf.sort_values("ds")
-        y = pdf["y"].to_numpy(dtype=float)
-        if model == "ets":
-            fc, label, status = auto_ets(y, h, season)
-        else:
-            fc, label, status, _ = auto_arima(y, h, season)
-        out = pd.DataFrame({"ds": _month_starts(pdf["ds"].iloc[-1], h), "yhat": np.asarray(fc, dtype=float)})
-        for k in keys:
-            out[k] = pdf[k].iloc[0]
-        out["method"] = label
-        out["status"] = status
-        return out[[f.name for f in schema.fields]]
-
-    ship_package(panel.sparkSession)
-    spread = panel.select(*keys, "ds", "y").repartition(fit_partitions(panel), *keys)
-    return spread.groupBy(*keys).applyInPandas(fit, schema)
+        found = (auto_ets if model == "ets" else auto_arima)(series, h, season)
+        return pd.DataFrame(found, columns=["path", "method", "status"])
+
+    fitted = _model_rows(_series(panel, keys), keys, fit, "path array<double>, method string, status string")
+    return (fitted.select(*keys, "last", "method", "status", F.posexplode("path").alias("_k", "yhat"))
+            .select(*keys, F.add_months("last", F.col("_k") + 1).alias("ds"), "yhat", "method", "status"))
 
 
 def arima_orders(panel: DataFrame, keys: Sequence[str], season: int = 12) -> DataFrame:
     """Stepwise ARIMA order search per series: chosen orders, AICc, models tried and status."""
     keys = list(keys)
     ints = ["p", "d", "q", "seasonal_p", "seasonal_d", "seasonal_q", "n_months", "n_models"]
-    schema = StructType(_key_fields(panel, keys) + [StructField(c, IntegerType()) for c in ints]
-                        + [StructField("constant", StringType()), StructField("aicc", DoubleType()),
-                           StructField("method", StringType()), StructField("status", StringType())])
+    texts = ["constant", "aicc", "method", "status"]
 
-    def search_one(pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(series: list[np.ndarray]) -> pd.DataFrame:
         from demandtree.models.arima import search
-        pdf = pdf.sort_values("ds")
-        y = pdf["y"].to_numpy(dtype=float)
-        row = {k: pdf[k].iloc[0] for k in keys}
-        row.update(dict.fromkeys(ints[:6]), n_months=len(y), n_models=0, constant=None, aicc=None,
-                   method=None, status="constant")
-        if np.ptp(y) > 0:
-            res = search(y, season)
-            row["n_models"] = res.n_models
-            if res.fit is None:
-                row.update(d=res.d, seasonal_d=res.D, status="no model fitted")
-            else:
-                o = res.fit.order
-                row.update(p=o.p, d=o.d, q=o.q, seasonal_p=o.P, seasonal_d=o.D, seasonal_q=o.Q, constant=str(o.constant).lower(),
-                           aicc=float(res.fit.aicc), method=o.label(season), status="fitted")
-        out = pd.DataFrame([row])
-        for c in ints:
-            out[c] = out[c].astype("Int32")
-        return out[[f.name for f in schema.fields]]
-
-    ship_package(panel.sparkSession)
-    spread = panel.select(*keys, "ds", "y").repartition(fit_partitions(panel), *keys)
-    return spread.groupBy(*keys).applyInPandas(search_one, schema)
+        varied = [i for i, y in enumerate(series) if np.ptp(y) > 0]
+        rows: list[dict] = [{"n_months": len(y), "n_models": 0, "status": "constant"} for y in series]
+        for i, found in zip(varied, search([series[i] for i in varied], season)):
+            rows[i] |= {"n_models": found.n_models, "d": found.d, "seasonal_d": found.D, "status": "no model fitted"}
+            if found.fit is not None:
+                o = found.fit.order
+                rows[i] |= {"p": o.p, "q": o.q, "seasonal_p": o.P, "seasonal_q": o.Q, "constant": str(o.constant).lower(),
+                            "aicc": found.fit.aicc, "method": o.label(season), "status": "fitted"}
+        out = pd.DataFrame(rows, columns=[*ints, *texts])
+        return out.astype({**dict.fromkeys(ints, "Int32"), "aicc": float}).astype({"constant": object, "method": object})
+
+    fields = ", ".join([f"{c} int" for c in ints] + ["constant string, aicc double, method string, status string"])
+    return _model_rows(_series(panel, keys), keys, fit, fields).drop("last")
 
 
 def months_with_sales(panel: DataFrame, keys: Sequence[str]) -> DataFrame:

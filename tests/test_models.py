@@ -8,27 +8,35 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from demandtree.models.arima import Order, auto_arima, fit_order, kpss_stat
-from demandtree.models.ets import auto_ets
+from demandtree.models import arima, ets
+from demandtree.models.arima import Order, fit_orders, kpss_stat
 from demandtree.operators.forecast import arima_orders, model_forecast
 
 T = np.arange(60, dtype=float)
 
 
+def auto_arima(y):
+    return arima.auto_arima([y])[0]
+
+
+def auto_ets(y):
+    return ets.auto_ets([y])[0]
+
+
 def test_constant_series():
-    fc, _, status, _ = auto_arima(np.full(60, 7.0))
+    fc, _, status = auto_arima(np.full(60, 7.0))
     assert np.allclose(fc, 7.0) and status == "constant"
 
 
 def test_linear_series_continues():
-    fc, label, status, _ = auto_arima(5 + 2 * T)
+    fc, label, status = auto_arima(5 + 2 * T)
     assert status == "fitted"
     assert np.allclose(fc, 5 + 2 * np.arange(60, 72), atol=1e-6), label
 
 
 def test_repeated_pattern_repeats():
     pattern = np.array([3, 5, 9, 4, 6, 8, 12, 15, 11, 7, 5, 4], dtype=float)
-    fc, _, _, _ = auto_arima(np.tile(pattern, 5))
+    fc, _, _ = auto_arima(np.tile(pattern, 5))
     assert np.allclose(fc, pattern, atol=1e-6)
 
 
@@ -38,38 +46,61 @@ def test_ar1_coefficient_recovered():
     x = np.zeros(500)
     for i in range(1, 500):
         x[i] = 0.7 * x[i - 1] + e[i]
-    f = fit_order(x, Order(1, 0, 0, 0, 0, 0, False), 12)
+    f, = fit_orders([x], [Order(1, 0, 0, 0, 0, 0, False)], 12)
     assert abs(f.params[0] - 0.7) < 0.1
 
 
 def test_beats_seasonal_naive_on_trend_and_season():
     rng = np.random.default_rng(5)
     y = 50 + 0.5 * T + 10 * np.sin(2 * np.pi * T / 12) + rng.normal(scale=1.0, size=60)
-    fc, _, status, _ = auto_arima(y[:48])
+    fc, _, status = auto_arima(y[:48])
     assert status == "fitted"
     assert np.mean(np.abs(fc - y[48:])) < np.mean(np.abs(y[36:48] - y[48:]))
 
 
 def test_white_noise_gets_no_lags():
     plain = 0
-    for seed in range(25):
-        _, _, status, found = auto_arima(10 + np.random.default_rng(seed).normal(size=60))
+    for found in arima.search([10 + np.random.default_rng(seed).normal(size=60) for seed in range(25)]):
         order = found.fit.order
-        plain += status == "fitted" and not (order.p or order.q or order.P or order.Q)
+        plain += not (order.p or order.q or order.P or order.Q)
     assert plain > 12
 
 
 def test_series_with_few_months_of_sales_is_fitted():
     y = np.zeros(60)
     y[[3, 11, 17, 25, 36, 41, 50, 57]] = [1, 2, 1, 1, 3, 1, 2, 1]
-    for fc, _, status in (auto_arima(y)[:3], auto_ets(y)):
+    for fc, _, status in (auto_arima(y), auto_ets(y)):
         assert status == "fitted" and len(fc) == 12 and np.all(np.isfinite(fc))
 
 
 @pytest.mark.parametrize("y", [np.array([]), np.array([0.0, 4.0])])
 def test_too_short_series_fall_back(y):
-    fc, label, status, _ = auto_arima(y) if len(y) else (*auto_ets(y), None)
-    assert status == "fallback" and len(fc) == 12 and np.all(np.isfinite(fc))
+    for fc, _, status in (auto_arima(y), auto_ets(y)):
+        assert status == "fallback" and len(fc) == 12 and np.all(np.isfinite(fc))
+
+
+def test_a_series_is_forecast_alike_alone_and_in_a_batch():
+    rng = np.random.default_rng(6)
+    series = [rng.poisson(1 + i + 3 * np.sin(T / 2) ** 2).astype(float)[i:] for i in range(40)]
+    for model in (arima.auto_arima, ets.auto_ets):
+        for y, (fc, label, status) in zip(series, model(series)):
+            alone, own_label, own_status = model([y])[0]
+            assert (label, status) == (own_label, own_status)
+            assert np.allclose(fc, alone, rtol=1e-3, atol=1e-3)
+
+
+def test_residuals_follow_their_recursion():
+    rng = np.random.default_rng(8)
+    w, order = rng.normal(size=200), Order(1, 0, 1, 1, 0, 1, True)
+    fit, = fit_orders([w], [order], 12)
+    phi, theta, sphi, stheta, mean = (fit.params[i] for i in (0, 5, 10, 12, 14))
+    e = np.zeros(200)
+    x = np.r_[np.zeros(13), w - mean]
+    for t in range(200):
+        past = lambda lag: e[t - lag] if t >= lag else 0.0
+        e[t] = (x[t + 13] - phi * x[t + 12] - sphi * x[t + 1] + phi * sphi * x[t]
+                - theta * past(1) - stheta * past(12) - theta * stheta * past(13))
+    assert np.isclose(e @ e / 200, fit.sigma2, rtol=1e-9)
 
 
 def test_order_search_can_be_written(spark, tmp_path):
