@@ -11,6 +11,7 @@ from demandtree.llm.embedding_dedup import similar_embeddings
 from demandtree.llm.kd_sharding import shard_documents
 from demandtree.llm.line_dedup import drop_repeated_lines
 from demandtree.llm.minhash_dedup import near_duplicates
+from demandtree.llm.nearest_neighbours import nearest_neighbours
 from demandtree.llm.quality_rules import judge_quality
 from demandtree.llm.secret_scan import find_secrets, secret_report
 from demandtree.llm.sentencepiece_codec import decode_tokens, encode_texts
@@ -71,6 +72,11 @@ def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return similar_embeddings(_table(spark, folder, "embeddings"))
 
 
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings nearest to every twentieth one."""
+    return nearest_neighbours(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
 def page_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as its WARC record reads after a round trip."""
     return archived_pages(_table(spark, folder, "pages"))
