@@ -4,7 +4,9 @@ A record starts with a version line, but a payload may hold the same bytes.
 Reading tasks therefore cut their file blocks at every version line and emit
 candidates only: where a piece starts, and where its header says that the next
 record starts.  Pointer jumping from the start of each file keeps the candidates
-that the chain of records reaches; all other pieces belong to payloads.
+that the chain of records reaches; all other pieces belong to payloads.  Only
+sizes and digests of the pieces are kept for this; the records are then read
+from the archives again.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ from demandtree.session import new_run_folder, ship_package
 VERSION = "WARC/1.0\r\n"
 LINE, GAP = "\r\n", "\r\n\r\n"
 PROFILE = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
-PIECE = ["file", "block", "at"]
+PIECE = ["file", "digest"]
 
 
 def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url", html: str = "html",
@@ -31,8 +33,8 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     """One record per row of ``pages`` in uncompressed WARC files under ``folder``.
 
     Of rows with equal payloads of ``min_bytes`` or more, the one with the
-    smallest key is written in full and the others as revisits of it, as
-    are none when the key is null.  A null page is an empty payload.
+    smallest key is written in full and the others as revisits of it.  Rows
+    without a key are always written in full.  A null page is an empty payload.
     """
     payload = F.coalesce(pages[html], F.lit(""))
     rows = pages.select(pages[key].alias("key"), F.regexp_replace(F.coalesce(pages[url], F.lit("")), r"\s", "%20").alias("url"),
@@ -50,7 +52,7 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     block = F.concat(http, F.when(again, "").otherwise(F.col("payload")))
     record = F.concat(
         F.lit(VERSION), line("WARC-Type", F.when(again, "revisit").otherwise("response")), line("WARC-Record-ID", urn(F.col("key"))),
-        line("WARC-Date", F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss'Z'")), line("WARC-Target-URI", F.col("url")),
+        line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")), line("WARC-Target-URI", F.col("url")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(again, F.concat(line("WARC-Refers-To", urn(F.col("refers_to"))), line("WARC-Profile", F.lit(PROFILE)))).otherwise(""),
         F.lit(f"Content-Type: application/http; msgtype=response{LINE}"),
@@ -59,17 +61,16 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds each piece's place in its file block; a block's pieces come in order."""
+    """Adds ``at``, each piece's place in its file block; a block's pieces come in order."""
     now, at = None, 0
     for batch in batches:
-        blocks = zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())
         places = []
-        for block, size in zip(blocks, pc.binary_length(batch.column(2)).to_pylist()):
+        for *block, size in zip(*(batch.column(name).to_pylist() for name in ("file", "block", "size"))):
             if block != now:
                 now, at = block, 0
             places.append(at)
             at += size + len(VERSION)
-        yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(places, pa.int64())], ["file", "block", "piece", "at"])
+        yield batch.append_column("at", pa.array(places, pa.int64()))
 
 
 def _head(piece: Column) -> Column:
@@ -102,44 +103,50 @@ def reached_from_start(candidates: DataFrame) -> DataFrame:
             return reached
 
 
+def _located(lines: DataFrame) -> DataFrame:
+    """file, digest, size, position and next of every piece; ``next`` is where its header says that another record starts."""
+    head = _head(F.col("value"))
+    sized = lines.select("file", F.col("_metadata.file_block_start").alias("block"), "digest", F.octet_length("value").cast("long").alias("size"),
+                         F.octet_length(head).alias("head"), _field(head, "Content-Length").alias("length"))
+    pieces = stored(sized.mapInArrow(_placed, "file long, block long, digest string, size long, head int, length string, at long"), "pieces")
+    blocks = pieces.groupBy("file", "block").agg(F.sum(F.col("size") + len(VERSION)).alias("bytes"))
+    in_file = Window.partitionBy("file")
+    earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    bases = blocks.select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("base"), F.sum("bytes").over(in_file).alias("file_bytes"))
+    # Payloads may hold any number as a length.  One that fits into the file leads forward, so that every chain ends.
+    length = F.expr("try_cast(length as long)")
+    position = F.col("base") + F.col("at")
+    follows = position + F.col("head") + length + 2 * len(GAP) + len(VERSION)
+    return stored(pieces.join(bases, ["file", "block"]).select(
+        *PIECE, "size", position.alias("position"), F.when((length >= 0) & (length <= F.col("file_bytes")), follows).alias("next")), "candidates")
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the WARC files in ``folder``: type, record_id, refers_to, url, digest, length, payload.
 
     ``digest`` and ``length`` describe the full payload, also for a revisit,
     whose own payload is empty.  Bytes outside the chain of records are ignored.
+    A record whose own length is missing, negative or beyond the end of its file
+    ends the chain there.
     """
     ship_package(spark)
-    lines = spark.read.option("lineSep", VERSION).text(folder)
-    pieces = stored(
-        lines.select(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-                     F.col("value").cast("binary").alias("piece"))
-        .mapInArrow(_placed, "file long, block long, piece binary, at long").withColumn("piece", F.col("piece").cast("string")), "pieces")
-    head = _head(F.col("piece"))
-    length = F.expr("try_cast(length as long)")
-    sized = pieces.select(*PIECE, F.octet_length("piece").alias("size"), F.octet_length(head).alias("head"),
-                          _field(head, "Content-Length").alias("length")).withColumn("length", length)
-    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = sized.groupBy("file", "block").agg(F.sum(F.col("size") + len(VERSION)).alias("bytes"))
-    bases = blocks.select("file", "block", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("base"))
-    position = F.col("base") + F.col("at") 
-    placed = stored(sized.join(bases, ["file", "block"]).select(
-        *PIECE, "size", position.alias("position"),
-        (position + F.col("head") + F.col("length") + 2 * len(GAP) + len(VERSION)).alias("next")), "candidates")
+    lines = (spark.read.option("lineSep", VERSION).text(folder)
+             .select("value", "_metadata", F.xxhash64("_metadata.file_path").alias("file"), F.sha2("value", 256).alias("digest")))
+    placed = _located(lines)
     reached = reached_from_start(placed.filter("next is not null")).withColumn("real", F.lit(True))
     so_far = Window.partitionBy("file").orderBy("position")
     last = lambda name: F.last(F.when(F.col("real"), F.col(name)), ignorenulls=True).over(so_far)
-    owned = (placed.join(reached, ["file", "position"], "left")
-             .withColumn("real", F.col("real") & F.col("next").isNotNull())
-             .select(*PIECE, "size", "position", "next", "real", last("position").alias("owner"), last("next").alias("end")))
-    # Nearly every record is one piece; only the others are looked up and put together.
     whole = F.coalesce(F.col("real") & (F.col("position") + F.col("size") + len(VERSION) == F.col("next")), F.lit(False))
-    parts = stored(owned.filter(~whole).select(*PIECE, "position", F.when(F.col("position") < F.col("end"), F.col("owner")).alias("owner"),
-                                               F.lit(True).alias("part")), "parts")
-    joined = pieces.join(parts, PIECE, "left")
-    together = (joined.filter("part and owner is not null").groupBy("file", "owner")
+    owned = stored(placed.join(reached, ["file", "position"], "left").withColumn("real", F.col("real") & F.col("next").isNotNull())
+                   .select(*PIECE, "position", whole.alias("whole"), F.when(F.col("position") < last("next"), last("position")).alias("owner")), "owners")
+    # Nearly every piece is a whole record.  Only the others, and pieces that read like one of them, are put in their places.
+    parts = stored(owned.filter("not whole").select(*PIECE).distinct().withColumn("part", F.lit(True)), "parts")
+    again = lines.select(*PIECE, F.col("value").alias("piece")).join(parts, PIECE, "left")
+    contents = again.filter("part").select(*PIECE, "piece").dropDuplicates(PIECE)
+    together = (owned.filter("owner is not null").join(parts, PIECE).join(contents, PIECE).groupBy("file", "owner")
                 .agg(F.sort_array(F.collect_list(F.struct("position", "piece"))).alias("all"))
                 .select(F.array_join(F.transform("all", lambda part: part["piece"]), VERSION).alias("piece")))
-    records = joined.filter("part is null").select("piece").union(together)
+    records = again.filter("part is null").select("piece").union(together)
     def parsed(piece: Column) -> Column:
         top = _head(piece)
         return let(F.struct(top.alias("top"), _rest(piece, top, len(GAP)).alias("block")), lambda r: let(

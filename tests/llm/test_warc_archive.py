@@ -34,5 +34,25 @@ def test_round_trip(spark):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
+def test_impossible_lengths_inside_payloads(spark):
+    """Headers made up to overflow, to point at themselves or back, and to leap over the next records."""
+    lengths = [9223372036854775807, 9223372036854775000, 10**30, -37, -38, -1000, 0, 150, 4000, "", "12x"]
+    pages = [(i, "u", f"before WARC/1.0\r\nContent-Length: {n}\r\n\r\n" * (1 + i % 3)) for i, n in enumerate(lengths * 3)]
+    assert run(spark, pages) == expected(pages)
+
+
+def test_payload_that_reads_like_another_record(spark):
+    import tempfile
+    from demandtree.llm.warc_archive import read_archives, write_archives
+    folder = tempfile.mkdtemp(prefix="demandtree-test-")
+    first = spark.createDataFrame([(1, "u", "short")], "page_id long, url string, html string")
+    write_archives(first, f"{folder}/first")
+    record = spark.read.text(f"{folder}/first", wholetext=True).first().value
+    both = first.union(spark.createDataFrame([(2, "u", record * 2)], first.schema)).coalesce(1)
+    write_archives(both, f"{folder}/both")
+    payloads = sorted(r.payload for r in read_archives(spark, f"{folder}/both").collect())
+    assert payloads == sorted(["short", record * 2])
+
+
 def test_no_pages(spark):
     assert run(spark, []) == []
