@@ -45,16 +45,16 @@ def _series(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
             .agg(F.max("ds").alias("last"), months.getField("y").alias("units")))
 
 
-def _model_rows(series: DataFrame, keys: Sequence[str], fit: Callable[[list[np.ndarray]], pd.DataFrame],
-                fields: str) -> DataFrame:
-    """``keys..., last`` and the ``fields`` that ``fit`` returns for the units of a batch of series."""
+def _model_rows(series: DataFrame, keys: Sequence[str], fit: Callable[..., pd.DataFrame], fields: str,
+                inputs: Sequence[str] = ("units",)) -> DataFrame:
+    """``keys..., last`` and the ``fields`` that ``fit`` returns for the ``inputs`` of a batch of series."""
     kept = [*keys, "last"]
     # Bound to the frame's own fields, so that key columns keep their names and types.
     schema = StructType([series.schema[k] for k in kept] + list(StructType.fromDDL(fields)))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = fit([np.asarray(units, dtype=float) for units in batch["units"]])
+            found = fit(*(list(batch[name]) for name in inputs))
             yield pd.concat([batch[kept].reset_index(drop=True), found], axis=1)
 
     ship_package(series.sparkSession)
@@ -106,9 +106,47 @@ def arima_orders(panel: DataFrame, keys: Sequence[str], season: int = 12) -> Dat
     return _model_rows(_series(panel, keys), keys, fit, fields).drop("last")
 
 
-def months_with_sales(panel: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``keys..., n_months``: months with units per series."""
-    return panel.groupBy(*keys).agg(F.count_if(F.col("y") > 0).alias("n_months"))
+def best_model_forecast(panel: DataFrame, keys: Sequence[str], cutoff: str, h: int = 12, season: int = 12) -> DataFrame:
+    """Forecast every series of a zero-filled monthly panel by the model that did best in a backtest.
+
+    Returns ``keys..., ds, forecaster, validation_mae, naive_mae, yhat``.
+    ``auto_arima``, ``auto_ets`` and ``seasonal_naive`` each forecast the ``h``
+    months from ``cutoff`` on the months before it; the smallest mean absolute
+    error wins, in this order if equal, and the winner is fitted to all months.
+    Series that begin later get ``auto_arima`` and null errors.
+    """
+    keys, start = list(keys), pd.Timestamp(cutoff)
+
+    def fit(series: list[np.ndarray], before: list[int]) -> pd.DataFrame:
+        from demandtree.models.arima import auto_arima
+        from demandtree.models.ets import auto_ets
+        models = {"auto_arima": auto_arima, "auto_ets": auto_ets, "seasonal_naive": seasonal_naive_paths}
+        old = [i for i, n in enumerate(before) if n > 0]
+        errors = pd.DataFrame(np.nan, index=range(len(series)), columns=list(models))
+        for name, model in models.items():
+            for i, (path, *_) in zip(old, model([series[i][:before[i]] for i in old], h, season)):
+                actual = series[i][before[i]:before[i] + h]
+                errors.loc[i, name] = np.abs(actual - path[:len(actual)]).mean() if len(actual) else np.nan
+        out = pd.DataFrame({"forecaster": errors.fillna(np.inf).idxmin(axis=1), "validation_mae": errors.min(axis=1),
+                            "naive_mae": errors["seasonal_naive"], "path": None})
+        for name, rows in out.groupby("forecaster").groups.items():
+            for i, (path, *_) in zip(rows, models[name]([series[i] for i in rows], h, season)):
+                out.at[i, "path"] = path
+        return out
+
+    # The months before the cutoff, from the end of the series: all end at one month, but begin at different ones.
+    months_after = F.months_between(F.add_months("last", 1), F.lit(start.date())).cast("int")
+    series = _series(panel, keys).withColumn("before", F.greatest(F.least(F.size("units") - months_after, F.size("units")), F.lit(0)))
+    fitted = _model_rows(series, keys, fit, "forecaster string, validation_mae double, naive_mae double, path array<double>", ("units", "before"))
+    errors = [F.nanvl(c, F.lit(None)).alias(c) for c in ("validation_mae", "naive_mae")]
+    return (fitted.select(*keys, "last", "forecaster", *errors, F.posexplode("path").alias("_k", "yhat"))
+            .select(*keys, F.add_months("last", F.col("_k") + 1).alias("ds"), "forecaster", "validation_mae", "naive_mae", "yhat"))
+
+
+def seasonal_naive_paths(series: Sequence[np.ndarray], h: int, season: int) -> list[tuple[np.ndarray]]:
+    """The value one season earlier, 0 before a series began, for each of ``h`` months."""
+    last = [np.concatenate([np.zeros(season), y])[-season:] for y in series]
+    return [(np.resize(y, h),) for y in last]
 
 
 def backtest_forecasts(panel: DataFrame, folds: Sequence[tuple[str, str]], keys: Sequence[str] = ("unique_id",),

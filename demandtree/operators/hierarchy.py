@@ -113,7 +113,12 @@ def hierarchy_panel(sales: DataFrame, levels: Sequence[Level] = FORECAST_LEVELS,
     ``level, unique_id, *dims, ds, y``: one row per level, node and period with
     units.  Sales are counted per leaf first, then summed up the levels.
     """
-    leaves = leaf_panel(sales, dims, grain)
+    return node_panel(leaf_panel(sales, dims, grain), levels, dims, labelled)
+
+
+def node_panel(leaves: DataFrame, levels: Sequence[Level] = FORECAST_LEVELS, dims: Sequence[str] = FORECAST_DIMS,
+               labelled: bool = False) -> DataFrame:
+    """:func:`hierarchy_panel` of leaves already counted (``*dims, ds, y``)."""
     panel = expand_levels(leaves, levels, dims)
     return panel.select("level", node_id(levels, labelled).alias("unique_id"), *dims, "ds", "y")
 

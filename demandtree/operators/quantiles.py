@@ -19,30 +19,36 @@ from demandtree.session import shared_folder
 _POSITION_BITS = (1 << 33) - 1  # low bits of monotonically_increasing_id: row number in the partition
 
 
-def _ordered(df: DataFrame, group: str, value: str, partitions: int | None) -> DataFrame:
-    """Values with their partition and position, written once: a second range partitioning could differ."""
+def _ordered(df: DataFrame, group: Sequence[str], order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Rows with their partition and position, written once: a second range partitioning could differ."""
     shared_folder(df.sparkSession)
     spark = df.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (df.select(group, value).where(F.col(group).isNotNull() & F.col(value).isNotNull())
-            .repartitionByRange(n_parts, group, value).sortWithinPartitions(group, value)
+    return (df.repartitionByRange(n_parts, *group, *order).sortWithinPartitions(*group, *order)
             .withColumn("_pid", F.spark_partition_id())
             .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_BITS))).checkpoint())
 
 
-def _blocks(ordered: DataFrame, group: str) -> DataFrame:
-    """Per partition and group: first position, size, and values of the group in earlier partitions."""
-    blocks = ordered.groupBy("_pid", group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
-    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+def _blocks(ordered: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Per partition and group: first position, size, and rows of the group in earlier partitions."""
+    blocks = ordered.groupBy("_pid", *group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    earlier = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     return blocks.withColumn("_offset", F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)))
 
 
-def ranked_values(df: DataFrame, group: str, value: str, partitions: int | None = None) -> DataFrame:
-    """``group, value, rank``: 1-based rank of each non-null value within its group (ties in any order)."""
-    ordered = _ordered(df, group, value, partitions)
-    blocks = _blocks(ordered, group)
-    return (ordered.join(blocks.select("_pid", group, "_first", "_offset"), ["_pid", group])
-            .select(group, value, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("rank")))
+def _ranked(ordered: DataFrame, blocks: DataFrame, group: Sequence[str]) -> DataFrame:
+    return (ordered.join(blocks.select("_pid", *group, "_first", "_offset"), ["_pid", *group])
+            .withColumn("rank", F.col("_offset") + F.col("_pos") - F.col("_first") + 1)
+            .drop("_pid", "_pos", "_first", "_offset"))
+
+
+def ranked_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Add ``rank``: the row's 1-based place within its (non-null) ``group`` by ``order``, ascending.
+
+    Like a row number over a window, but a hot group is spread over many tasks.
+    """
+    ordered = _ordered(df, group, order, partitions)
+    return _ranked(ordered, _blocks(ordered, group), group)
 
 
 def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
@@ -54,11 +60,10 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
     block counts; each needed rank is picked with a weight (the
     interpolation factor) and the quantiles are one weighted sum per group.
     """
-    ordered = _ordered(df, group, value, partitions)
-    blocks = _blocks(ordered, group)
-    ranked = (ordered.join(blocks.select("_pid", group, "_first", "_offset"), ["_pid", group])
-              .select(group, F.col(value).cast("double").alias("_v"),
-                      (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).alias("rank")))
+    values = df.select(group, value).where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    ordered = _ordered(values, [group], [value], partitions)
+    blocks = _blocks(ordered, [group])
+    ranked = _ranked(ordered, blocks, [group]).select(group, F.col(value).cast("double").alias("_v"), "rank")
     counts = blocks.groupBy(group).agg(F.sum("_cnt").alias("n"))
     picks = []
     for p, name in zip(probs, names):

@@ -39,22 +39,23 @@ def node_masks(nodes: DataFrame, dims: Sequence[str] = FORECAST_DIMS) -> list[in
 
 
 def matching_sums(nodes: DataFrame, leaves: DataFrame, dims: Sequence[str] = FORECAST_DIMS,
-                  on: Sequence[str] = (), by: Sequence[str] = (), value: str = "y", out: str = "total",
-                  how: str = "left") -> DataFrame:
+                  on: Sequence[str] = (), by: Sequence[str] = (), value: str | Sequence[str] = "y",
+                  out: str | Sequence[str] = "total", how: str = "left") -> DataFrame:
     """Attach to each node row the sum of ``value`` over leaf rows whose dimensions
     equal each of the node's non-null dimensions.
 
-    ``on`` columns must also be equal between node and leaf; ``by`` columns of
+    Several ``value`` columns get as many ``out`` columns.  ``on`` columns must also be equal between node and leaf; ``by`` columns of
     the leaves are kept apart, giving one result row per node and ``by`` value
     (with ``how="inner"`` only combinations that have leaves appear).  Leaves
     are expanded once per mask present among the nodes and pre-aggregated, so
     the join sees one row per ancestor key rather than one per leaf.
     """
     on, by = list(on), list(by)
+    values, outs = ([c] if isinstance(c, str) else list(c) for c in (value, out))
     masks = node_masks(nodes, dims)
     tagged = nodes.withColumn("_mask", _mask(dims))
     if not masks:
-        return tagged.withColumn(out, F.lit(None).cast("double")).drop("_mask")
+        return tagged.select(*nodes.columns, *[F.lit(None).cast("double").alias(o) for o in outs])
     branches = []
     for m in masks:
         used = _mask_dims(m, dims)
@@ -64,34 +65,35 @@ def matching_sums(nodes: DataFrame, leaves: DataFrame, dims: Sequence[str] = FOR
         branches.append(F.when(cond, F.struct(F.lit(m).alias("_mask"),
                                               *[(F.col(d) if d in used else F.lit(None).cast("string")).alias(d)
                                                 for d in dims])))
-    expanded = (leaves.select(*on, *by, value, F.explode(F.array(*branches)).alias("_k"))
+    expanded = (leaves.select(*on, *by, *values, F.explode(F.array(*branches)).alias("_k"))
                 .where(F.col("_k").isNotNull())
-                .select(*on, *by, value, "_k.*"))
+                .select(*on, *by, *values, "_k.*"))
     keyed = [*on, "_mask", *dims]
-    sums = (expanded.groupBy(*keyed, *by).agg(F.sum(value).alias(out))
-            .select(*[F.col(c).alias(f"_s_{c}") for c in keyed], *by, out))
+    sums = (expanded.groupBy(*keyed, *by).agg(*[F.sum(v).alias(o) for v, o in zip(values, outs)])
+            .select(*[F.col(c).alias(f"_s_{c}") for c in keyed], *by, *outs))
     cond = [F.col(k) == F.col(f"_s_{k}") for k in [*on, "_mask"]]
     cond += [F.col(d).eqNullSafe(F.col(f"_s_{d}")) for d in dims]
     joined = tagged.join(sums, cond, how)
-    return joined.select(*nodes.columns, *by, out)
+    return joined.select(*nodes.columns, *by, *outs)
 
 
 def leaf_sums_by_node(forecasts: DataFrame, dims: Sequence[str] = FORECAST_DIMS, leaf: str = LEAF_LEVEL,
                       keys: Sequence[str] = ("run_id", "ds"), value: str = "yhat",
-                      out: str = "reconciled") -> DataFrame:
+                      out: str = "reconciled", rows: DataFrame | None = None) -> DataFrame:
     """Add ``out``: a leaf row's own ``value``; for any other row, the sum of the
     non-null ``value`` of leaf rows with the same ``keys`` whose dimensions equal
     each of the row's non-null dimensions (null when there are none).
 
     Rows are matched on their non-null dimensions, not on the level name, so a
     node with missing dimension values is still summed over exactly the leaves
-    it names.
+    it names.  ``rows`` are the rows to add it to, by default ``forecasts``.
     """
+    rows = forecasts if rows is None else rows
     is_leaf = F.col("level") == leaf
     leaves = forecasts.where(is_leaf & F.col(value).isNotNull()).select(*keys, *dims, value)
-    nodes = forecasts.where(~is_leaf)
+    nodes = rows.where(~is_leaf)
     summed = matching_sums(nodes, leaves, dims, on=keys, value=value, out=out)
-    return summed.unionByName(forecasts.where(is_leaf).withColumn(out, F.col(value)))
+    return summed.unionByName(rows.where(is_leaf).withColumn(out, F.col(value)))
 
 
 def leaf_sums_on(forecasts: DataFrame, node_level: str, on: Sequence[str], leaf: str = LEAF_LEVEL,

@@ -8,6 +8,8 @@ partitioning and every scenario scales the same draw.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,3 +48,15 @@ def under_presets(df: DataFrame, scenarios: DataFrame, seed: int = DEFAULT_SEED,
     expanded = for_each_preset(df.withColumn("_draw", draw), scenarios)
     return (expanded.withColumn(out, simulate(value, F.col("growth_pct"), F.col("noise_pct"), F.col("_draw")))
             .drop("_draw", "growth_pct", "noise_pct"))
+
+
+def simulated_totals(df: DataFrame, by: Sequence[str], n_seeds: int, value: str = "reconciled",
+                     key: str = "unique_id") -> DataFrame:
+    """Per ``by`` group and seed from 1: ``total``, the sum of ``value``, and ``drawn``, the sum of ``value`` times its draw.
+
+    A preset's total is ``(1 + growth) * (total + noise * drawn)``, so every
+    preset is read off the same two sums and no simulated row is kept.
+    """
+    seeds = df.where(F.col(value).isNotNull()).withColumn("seed", F.explode(F.sequence(F.lit(1), F.lit(n_seeds))))
+    draw = keyed_standard_normal(F.col("seed"), key, "ds")
+    return seeds.groupBy(*by, "seed").agg(F.sum(value).alias("total"), F.sum(F.col(value) * draw).alias("drawn"))

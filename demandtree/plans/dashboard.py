@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandtree.functions.dates import parse_sale_day
 from demandtree.operators import analytics as A
 from demandtree.operators.hierarchy import FORECAST_DIMS
-from demandtree.operators.prepare import leaf_panel
+from demandtree.operators.prepare import dimension_rows, leaf_panel
 from demandtree.operators.reconcile import leaf_sums_by_node, leaf_sums_on, matching_sums
 from demandtree.operators import scenario as S
 from demandtree.sources import tables
@@ -84,18 +85,20 @@ def _node_rows(spark: SparkSession, folder: str) -> DataFrame:
     # A node's dimensions are the non-null values found on its rows, so a
     # row that lost a value does not split the node in two.
     return (tables.node_forecasts(spark, folder).groupBy("run_id", "level", "unique_id")
-            .agg(*[F.max(d).alias(d) for d in FORECAST_DIMS]))
+            .agg(*[F.min(d).alias(d) for d in FORECAST_DIMS]))
 
 
 def forecast_node_drilldown(spark: SparkSession, folder: str, since: str = "2026-01-01") -> DataFrame:
     """Per forecast node of a run: units sold since ``since`` and the reconciled forecast total."""
     nodes = _node_rows(spark, folder)
-    # Recent units per leaf: one row per leaf, and no filter on the parsed
-    # date that would be evaluated as a second copy of the parser.
-    recent = (leaf_panel(tables.sales(spark, folder), FORECAST_DIMS).groupBy(*FORECAST_DIMS)
-              .agg(F.sum(F.when(F.col("ds") >= F.lit(since).cast("date"), F.col("y")).otherwise(0)).alias("y")))
+    day = parse_sale_day("sale_date")
+    recent = (dimension_rows(tables.sales(spark, folder), FORECAST_DIMS, day.alias("day")).groupBy(*FORECAST_DIMS)
+              .agg(F.count_if(F.col("day") >= F.lit(since).cast("date")).alias("y")))
     units = matching_sums(nodes, recent, FORECAST_DIMS, value="y", out="recent_units")
-    totals = (leaf_sums_by_node(tables.node_forecasts(spark, folder))
+    forecasts = tables.node_forecasts(spark, folder)
+    # A month's row may have lost a dimension; its node has not.
+    months = forecasts.drop(*FORECAST_DIMS).join(nodes, ["run_id", "level", "unique_id"])
+    totals = (leaf_sums_by_node(forecasts, rows=months)
               .groupBy("run_id", "level", "unique_id").agg(F.sum("reconciled").alias("forecast_total")))
     return (units.join(totals, ["run_id", "level", "unique_id"], "left")
             .select("run_id", "level", "unique_id",

@@ -2,51 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from demandtree.functions.ids import positional_id
 from demandtree.operators import hierarchy as H
 from demandtree.operators.baselines import seasonal_naive, trailing_mean, trailing_median
 from demandtree.operators.evaluate import pooled_errors, rolling_origin_folds
-from demandtree.operators.prepare import leaf_panel
-from demandtree.operators.forecast import (MIN_MONTHS_WITH_SALES, arima_orders, backtest_forecasts, materialize,
-                                          model_forecast, months_with_sales)
+from demandtree.operators.prepare import SALES_DIMENSIONS, leaf_panel
+from demandtree.operators.forecast import (MIN_MONTHS_WITH_SALES, arima_orders, backtest_forecasts, best_model_forecast,
+                                          materialize, model_forecast)
 from demandtree.operators.reconcile import mintrace_wls, reconcile_bottom_up
-from demandtree.operators.series import fill_gaps
-from demandtree.plans.history import last_sale_month
-from demandtree.sources import sinks, tables
+from demandtree.operators.series import fill_gaps, last_period
+from demandtree.sources import csv_files, sinks, tables
 from demandtree.session import new_run_folder
 
 HORIZON = 12
 SEASON = 12
 
-RECONCILED_SCHEMA = "level STRING, unique_id STRING, ds DATE, yhat DOUBLE, yhat_reconciled DOUBLE"
-
-
-def _panel(spark: SparkSession, folder: str) -> DataFrame:
-    return H.hierarchy_panel(tables.sales(spark, folder))
-
-
-def _last_month(spark: SparkSession, folder: str):
-    """Latest month with units (the forecast origin), read from the dated sales once."""
-    return last_sale_month(tables.sales(spark, folder))
+def _history(sales: DataFrame, date_col: str = "sale_date") -> tuple[DataFrame, Column]:
+    """Monthly units per leaf, and the latest month with units (the forecast origin), from one pass over the sales."""
+    leaves = materialize(leaf_panel(sales, H.FORECAST_DIMS, date_col=date_col))
+    return leaves, last_period(leaves)
 
 
 def trailing_mean_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every hierarchy node: mean of its last 12 months, repeated 12 months ahead."""
-    return trailing_mean(_panel(spark, folder), h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
+    leaves, last = _history(tables.sales(spark, folder))
+    return trailing_mean(H.node_panel(leaves), h=HORIZON, window=SEASON, origin=last)
 
 
 def trailing_median_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Every hierarchy node: median of its last 12 monthly values, repeated 12 months ahead."""
-    return trailing_median(_panel(spark, folder), h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
+    leaves, last = _history(tables.sales(spark, folder))
+    return trailing_median(H.node_panel(leaves), h=HORIZON, window=SEASON, origin=last)
 
 
 # Series keys of the forecast hierarchy.  The dimension values depend on the
 # id, so carrying them as keys costs nothing and spares a join back to the
 # panel when forecasts are reconciled.
-NODE_KEYS = ["level", "unique_id", *H.FORECAST_DIMS]
+SERIES = ["level", "unique_id"]
+NODE_KEYS = [*SERIES, *H.FORECAST_DIMS]
 
 
 def reconciled_hierarchy_forecast(base: DataFrame) -> DataFrame:
@@ -55,28 +53,26 @@ def reconciled_hierarchy_forecast(base: DataFrame) -> DataFrame:
     return rec.select("level", "unique_id", "ds", "yhat", "yhat_reconciled")
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, job: str, target: str | None) -> DataFrame:
-    target = target or f"{new_run_folder(spark, job)}/forecast_csv"
-    sinks.write_csv(df, target)
-    return spark.read.option("header", "true").schema(RECONCILED_SCHEMA).csv(target)
+def _written(base: DataFrame, job: str, target: str | None) -> DataFrame:
+    """The reconciled forecast of ``base``, also written as header CSV to ``target`` or a folder of its own."""
+    # Reconciliation reads the base forecast twice, and the result is read again by the caller.
+    forecast = materialize(reconciled_hierarchy_forecast(materialize(base)))
+    sinks.write_csv(forecast, target or f"{new_run_folder(base.sparkSession, job)}/forecast_csv")
+    return forecast
 
 
 def forecast_hierarchy_seasonal_naive(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Seasonal naive forecast of every node, reconciled bottom-up and written as header CSV."""
-    panel = _panel(spark, folder)
-    base = materialize(seasonal_naive(panel, NODE_KEYS, h=HORIZON, season=SEASON, origin=_last_month(spark, folder)))
-    rec = reconciled_hierarchy_forecast(base)
-    return _write_and_read(spark, rec, "seasonal_naive_forecast", target)
+    leaves, last = _history(tables.sales(spark, folder))
+    base = seasonal_naive(H.node_panel(leaves), NODE_KEYS, h=HORIZON, season=SEASON, origin=last)
+    return _written(base, "seasonal_naive_forecast", target)
 
 
 def forecast_hierarchy_median_reconciled(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Trailing-median forecast of every node, reconciled bottom-up and written as header CSV."""
-    panel = _panel(spark, folder)
-    # Reconciliation reads the base forecast twice; it is small (nodes x
-    # horizon), so it is checkpointed rather than recomputed from the sales.
-    base = materialize(trailing_median(panel, NODE_KEYS, h=HORIZON, window=SEASON, origin=_last_month(spark, folder)))
-    rec = reconciled_hierarchy_forecast(base)
-    return _write_and_read(spark, rec, "median_forecast", target)
+    leaves, last = _history(tables.sales(spark, folder))
+    base = trailing_median(H.node_panel(leaves), NODE_KEYS, h=HORIZON, window=SEASON, origin=last)
+    return _written(base, "median_forecast", target)
 
 
 # Backtest folds: name and cutoff; each forecasts the 12 months from its cutoff.
@@ -113,18 +109,17 @@ def backtest_seasonal_naive(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- model forecasts
 
-def _filled_panel(spark: SparkSession, folder: str, leaves_only: bool = False) -> DataFrame:
+def _filled_panel(sales: DataFrame, keys: list[str], leaves_only: bool = False, date_col: str = "sale_date") -> DataFrame:
     """Zero-filled monthly panel of the forecast hierarchy, all series ending at the last month."""
-    panel = _panel(spark, folder)
-    if leaves_only:
-        panel = panel.where(F.col("level") == H.leaf_level(H.FORECAST_LEVELS).name)
-    return fill_gaps(panel.select("level", "unique_id", "ds", "y"), end=_last_month(spark, folder))
+    leaves, last = _history(sales, date_col)
+    levels = [H.leaf_level(H.FORECAST_LEVELS)] if leaves_only else H.FORECAST_LEVELS
+    return fill_gaps(H.node_panel(leaves, levels).select(*keys, "ds", "y"), keys, end=last)
 
 
 def auto_arima_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Automatic seasonal ARIMA for every monthly series of the hierarchy, 12 months ahead,
     with the chosen model and a fit status per series."""
-    return model_forecast(_filled_panel(spark, folder), ["level", "unique_id"], "arima", HORIZON, SEASON)
+    return model_forecast(_filled_panel(tables.sales(spark, folder), SERIES), SERIES, "arima", HORIZON, SEASON)
 
 
 def forecast_all_levels_arima(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,46 +129,68 @@ def forecast_all_levels_arima(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_leaves_arima(spark: SparkSession, folder: str) -> DataFrame:
     """ARIMA forecasts of every leaf series on all history."""
-    fc = model_forecast(_filled_panel(spark, folder, leaves_only=True), ["level", "unique_id"], "arima",
+    fc = model_forecast(_filled_panel(tables.sales(spark, folder), SERIES, leaves_only=True), SERIES, "arima",
                         HORIZON, SEASON)
     return fc.select("unique_id", "ds", "yhat", "method", "status")
 
 
 def auto_ets_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Automatic exponential smoothing forecasts for every hierarchy series, 12 months ahead."""
-    return model_forecast(_filled_panel(spark, folder), ["level", "unique_id"], "ets", HORIZON, SEASON)
+    return model_forecast(_filled_panel(tables.sales(spark, folder), SERIES), SERIES, "ets", HORIZON, SEASON)
 
 
 def arima_order_search(spark: SparkSession, folder: str) -> DataFrame:
     """Chosen seasonal ARIMA orders (stepwise AICc search) and fit status for every series."""
-    return arima_orders(_filled_panel(spark, folder), ["level", "unique_id"], SEASON)
+    return arima_orders(_filled_panel(tables.sales(spark, folder), SERIES), SERIES, SEASON)
+
+
+def _reconciled_arima(sales: DataFrame, target: str | None, date_col: str = "sale_date") -> DataFrame:
+    filled = _filled_panel(sales, NODE_KEYS, date_col=date_col)
+    return _written(model_forecast(filled, NODE_KEYS, "arima", HORIZON, SEASON).select(*NODE_KEYS, "ds", "yhat"), "arima_forecast", target)
 
 
 def forecast_reconciled_hierarchy(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """ARIMA forecast of every node, reconciled bottom-up and written as header CSV."""
-    panel = _panel(spark, folder)
-    filled = fill_gaps(panel.select(*NODE_KEYS, "ds", "y"), keys=NODE_KEYS, end=_last_month(spark, folder))
-    base = materialize(model_forecast(filled, NODE_KEYS, "arima", HORIZON, SEASON).select(*NODE_KEYS, "ds", "yhat"))
-    rec = reconciled_hierarchy_forecast(base)
-    return _write_and_read(spark, rec, "arima_forecast", target)
+    return _reconciled_arima(tables.sales(spark, folder), target)
+
+
+def forecast_sales_csv(spark: SparkSession, path: str, target: str | None = None, date: str = "Date",
+                       dimensions: Sequence[str] = ("Dealer_Region", "Company", "Model", "Color")) -> DataFrame:
+    """The whole forecast on files: sales as header CSV in, ARIMA forecast reconciled bottom-up as header CSV out.
+
+    ``date`` and ``dimensions`` are the headers of the sale date and of region,
+    make, model and color.  Other columns are not read, and no other pass infers types.
+    """
+    sales = csv_files.read_sales_csv(spark, path, [date, *dimensions])
+    names = [SALES_DIMENSIONS[d] for d in H.FORECAST_DIMS]
+    return _reconciled_arima(sales.toDF("sale_date", *names), target)
 
 
 def forecast_with_sparse_fallback(spark: SparkSession, folder: str) -> DataFrame:
     """Sparse series (fewer than 12 months with sales) get a trailing mean, the rest ARIMA;
     then everything is reconciled bottom-up.  The routing happens before any Python runs."""
-    panel = _panel(spark, folder)
-    filled = fill_gaps(panel.select(*NODE_KEYS, "ds", "y"), keys=NODE_KEYS, end=_last_month(spark, folder))
-    counts = months_with_sales(filled, NODE_KEYS)
-    dense = filled.join(counts.where(F.col("n_months") >= MIN_MONTHS_WITH_SALES), NODE_KEYS, "left_semi")
-    sparse = filled.join(counts.where(F.col("n_months") < MIN_MONTHS_WITH_SALES), NODE_KEYS, "left_semi")
+    leaves, last = _history(tables.sales(spark, folder))
+    filled = fill_gaps(H.node_panel(leaves).select(*NODE_KEYS, "ds", "y"), keys=NODE_KEYS, end=last)
+    sold = F.count_if(F.col("y") > 0).over(Window.partitionBy(*NODE_KEYS))
+    counted = materialize(filled.withColumn("n_months", sold))
+    dense, sparse = (counted.where(F.col("n_months") >= MIN_MONTHS_WITH_SALES), counted.where(F.col("n_months") < MIN_MONTHS_WITH_SALES))
     modelled = model_forecast(dense, NODE_KEYS, "arima", HORIZON, SEASON).select(*NODE_KEYS, "ds", "yhat", "method")
-    fallback = (trailing_mean(sparse, NODE_KEYS, h=HORIZON, window=SEASON, origin=_last_month(spark, folder))
-                .withColumn("method", F.lit("trailing mean")))
+    fallback = trailing_mean(sparse, NODE_KEYS, h=HORIZON, window=SEASON, origin=last).withColumn("method", F.lit("trailing mean"))
     base = materialize(modelled.unionByName(fallback))
     rec = reconcile_bottom_up(base, keys=("ds",))
     return rec.select("level", "unique_id", "ds", "yhat", "yhat_reconciled", "method")
 
 
+def forecast_best_model_per_leaf(spark: SparkSession, folder: str, cutoff: str = BACKTEST_FOLDS[0][1]) -> DataFrame:
+    """Every leaf forecast 12 months ahead by the model that did best on the year from ``cutoff``.
+
+    ARIMA, exponential smoothing and seasonal naive compete; the winner is
+    fitted again to all months.  Leaves without units before ``cutoff`` get ARIMA.
+    """
+    filled = _filled_panel(tables.sales(spark, folder), ["unique_id"], leaves_only=True)
+    return best_model_forecast(filled, ["unique_id"], cutoff, HORIZON, SEASON)
+
+
 def backtest_leaves_arima(spark: SparkSession, folder: str) -> DataFrame:
     """ARIMA on leaf series before each backtest cutoff, scored on the following 12 months.
 
@@ -210,10 +227,9 @@ def mintrace_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     errors; nodes with too little history get the median variance of their
     level.
     """
-    panel = _panel(spark, folder)
-    last = _last_month(spark, folder)
-    filled = fill_gaps(panel.select(*NODE_KEYS, "ds", "y"), keys=NODE_KEYS, end=last)
-    base = trailing_median(filled, NODE_KEYS, h=HORIZON, window=SEASON, origin=last)
+    leaves, last = _history(tables.sales(spark, folder))
+    filled = materialize(fill_gaps(H.node_panel(leaves).select(*NODE_KEYS, "ds", "y"), keys=NODE_KEYS, end=last))
+    base = materialize(trailing_median(filled, NODE_KEYS, h=HORIZON, window=SEASON, origin=last))
     errs = _rolling_median_errors(filled)
     var = errs.groupBy("level", "unique_id").agg(F.var_pop("e").alias("variance"))
     level_var = var.groupBy("level").agg(F.percentile_approx("variance", 0.5).alias("_lv"))

@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtree.functions.dates import month_start, parse_sale_day
 from demandtree.functions.ids import label_value, positional_id
 from demandtree.operators import hierarchy as H
 from demandtree.operators.analytics import monthly_units
-from demandtree.operators.prepare import leaf_panel
-from demandtree.operators.series import fill_gaps, split_sizes, time_split
+from demandtree.operators.forecast import materialize
+from demandtree.operators.prepare import dimension_rows, leaf_panel
+from demandtree.operators.series import fill_gaps, last_period, split_sizes, time_split
 from demandtree.sources import sinks, tables
 from demandtree.session import new_run_folder
 from demandtree.streaming import hierarchy_merge
@@ -24,11 +25,6 @@ TRAIN_END = "2025-01-01"
 VALIDATION_END = "2026-01-01"
 
 
-def last_sale_month(sales: DataFrame) -> Column:
-    """Latest month with a dated sale, as a scalar subquery."""
-    return sales.agg(F.max(month_start(parse_sale_day("sale_date")))).scalar()
-
-
 def aggregate_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly units of every node of the region, make, model, color hierarchy."""
     return H.hierarchy_panel(tables.sales(spark, folder))
@@ -52,11 +48,8 @@ def daily_leaf_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fill_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every forecast-hierarchy series zero-filled from its first month to the last month of the data."""
-    sales = tables.sales(spark, folder)
-    panel = H.hierarchy_panel(sales).select("level", "unique_id", "ds", "y")
-    # The last month with units is the same at every level: read it from the
-    # dated sales directly rather than from the expanded panel.
-    return fill_gaps(panel, end=last_sale_month(sales))
+    leaves = materialize(leaf_panel(tables.sales(spark, folder), H.FORECAST_DIMS))
+    return fill_gaps(H.node_panel(leaves).select("level", "unique_id", "ds", "y"), end=last_period(leaves))
 
 
 def time_split_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,6 +127,27 @@ def node_history(spark: SparkSession, folder: str, region: str = "Northvale", co
     return monthly_units(sales).orderBy("ds")
 
 
+def history_known_at_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly leaf history as it had arrived when each saved run was made, beside what is known now.
+
+    Covers the months before a run's first forecast month, so that a forecast
+    can be repeated or audited without later knowledge.
+    """
+    run = F.struct("created_at", "run_id", "first_ds")
+    runs = tables.forecast_runs(spark, folder).agg(F.array_sort(F.collect_list(run))).scalar()
+    ds = month_start(parse_sale_day("sale_date"))
+    # Sales are counted by the number of runs made before they arrived: those runs did not know them.
+    sales = dimension_rows(tables.sales(spark, folder), H.FORECAST_DIMS, ds.alias("ds"), "loaded_at").withColumn("runs", runs)
+    unaware = F.size(F.filter("runs", lambda r: r["created_at"] < F.col("loaded_at")))
+    counted = sales.groupBy(*H.FORECAST_DIMS, "ds", unaware.alias("unaware")).agg(F.count(F.lit(1)).alias("y"))
+    months = (counted.where(F.col("ds").isNotNull()).groupBy(*H.FORECAST_DIMS, "ds")
+              .agg(F.sum("y").alias("y_now"), F.collect_list(F.struct("unaware", "y")).alias("arrivals")))
+    known = F.aggregate(F.filter("arrivals", lambda a: a["unaware"] <= F.col("place")), F.lit(0).cast("bigint"), lambda n, a: n + a["y"])
+    return (months.withColumn("runs", runs).select("*", F.posexplode("runs").alias("place", "run"))
+            .where(F.col("ds") < F.col("run.first_ds"))
+            .select("run.run_id", positional_id(list(H.FORECAST_DIMS)).alias("unique_id"), "ds", known.alias("y_known"), "y_now"))
+
+
 def approx_series_count(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate number of distinct series per forecast level, for sizing a forecast job.
 

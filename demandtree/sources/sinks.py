@@ -11,14 +11,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 
-def _existing_schema(df: DataFrame, path: str):
-    try:
-        return df.sparkSession.read.parquet(path).schema
-    except AnalysisException:
-        return None
+def _check_schema(df: DataFrame, current: StructType, table: str) -> None:
+    if [(f.name, f.dataType) for f in current] != [(f.name, f.dataType) for f in df.schema]:
+        raise ValueError(f"schema of {table} differs; pass replace_schema=True to replace it")
 
 
 def overwrite_table(df: DataFrame, path: str, replace_schema: bool = False) -> None:
@@ -29,13 +28,20 @@ def overwrite_table(df: DataFrame, path: str, replace_schema: bool = False) -> N
     other jobs read.
     """
     if not replace_schema:
-        current = _existing_schema(df, path)
-        if current is not None and [(f.name, f.dataType) for f in current] != [
-                (f.name, f.dataType) for f in df.schema]:
-            raise ValueError(f"schema of {path} differs; pass replace_schema=True to replace it")
+        try:
+            _check_schema(df, df.sparkSession.read.parquet(path).schema, path)
+        except AnalysisException:
+            pass  # no table yet
     df.write.mode("overwrite").parquet(path)
 
 
+def overwrite_catalog_table(df: DataFrame, name: str, replace_schema: bool = False) -> None:
+    """:func:`overwrite_table` for a table of the session catalog, created if it is missing."""
+    if not replace_schema and df.sparkSession.catalog.tableExists(name):
+        _check_schema(df, df.sparkSession.table(name).schema, name)
+    df.write.mode("overwrite").saveAsTable(name)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it contains."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -44,6 +50,6 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a header CSV folder, replacing any previous output at ``path``."""
-    # Values keep their outer spaces: they are part of the stored text.
-    (df.write.mode("overwrite").option("header", "true")
+    # Values keep their outer spaces: they are part of the stored text.  Quotes are doubled, so backslashes stay too.
+    (df.write.mode("overwrite").option("header", "true").option("escape", '"')
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false").csv(path))

@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import pytest
 
-from demandtree.plans import check_sql, check_sql_names, dashboard, forecasting, history, profiling, saved_forecasts
+from demandtree.plans import (check_sql, check_sql_names, dashboard, forecasting, history, planning, profiling, sales_tables,
+                              saved_forecasts)
 from tests.conftest import assert_same_rows, duck_views, table_folder
 
-MODULES = (history, dashboard, saved_forecasts, forecasting, profiling)
+MODULES = (history, dashboard, saved_forecasts, forecasting, profiling, planning, sales_tables)
 
 # Jobs whose rows come in a defined order.
 ORDERED = {"series_lengths", "drilldown_members", "region_sales_share", "node_history", "node_forecast_series",

@@ -35,4 +35,4 @@ def test_hierarchy_scans_sales_once_and_parses_once(spark):
 
 def test_model_forecast_is_the_python_step(spark):
     df = forecasting.forecast_leaves_arima(spark, table_folder("sf0.001"))
-    assert "FlatMapGroupsInPandas" in executed_plan(df)
+    assert "MapInPandas" in executed_plan(df)
