@@ -9,21 +9,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandtree.functions.dates import month_start, parse_sale_day
+from demandtree.operators.forecast import materialize
 from demandtree.operators.quantiles import exact_quantiles
 
 
-def sales_kpis(sales: DataFrame) -> DataFrame:
-    """``units, revenue, avg_price`` over all rows (avg over non-null prices, half-even to cents)."""
-    return sales.agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"),
-                     F.count("price").alias("_n_priced")).select(
-        "units", "revenue",
-        F.bround(F.try_divide(F.col("revenue"), F.col("_n_priced")), 2).cast("decimal(22,2)").alias("avg_price"))
+def sales_kpis(sales: DataFrame, member: str = "dealer_region") -> DataFrame:
+    """``units, revenue, avg_price, top_member`` over all rows, from one pass.
 
-
-def top_by_volume(sales: DataFrame, column: str, k: int = 1) -> DataFrame:
-    """The ``k`` most frequent non-null values of ``column``, ties to the smallest value."""
-    return (sales.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("units"))
-            .orderBy(F.desc("units"), F.asc(column)).limit(k))
+    The average is over non-null prices, half-even to cents; ``top_member`` is
+    the most frequent non-null value of ``member``, ties to the smallest.
+    """
+    by_member = sales.groupBy(member).agg(F.count(F.lit(1)).alias("units"), F.sum("price").alias("revenue"),
+                                          F.count("price").alias("_priced"))
+    most = F.min(F.when(F.col(member).isNotNull(), F.struct(-F.col("units"), F.col(member).alias("_member"))))
+    revenue, priced = F.sum("revenue"), F.sum("_priced")
+    return by_member.agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"), revenue.cast("decimal(22,2)").alias("revenue"),
+                         F.bround(F.try_divide(revenue.cast("decimal(22,2)"), priced), 2).cast("decimal(22,2)").alias("avg_price"),
+                         most.getField("_member").alias("top_member"))
 
 
 def sales_share(sales: DataFrame, column: str = "dealer_region", out: str = "region") -> DataFrame:
@@ -75,33 +77,28 @@ def revenue_rollup(sales: DataFrame, path: Sequence[str] = ("dealer_region", "co
                     F.col("revenue").cast("decimal(22,2)").alias("revenue"), weighted.alias("weighted_price")))
 
 
-def box_stats(sales: DataFrame, group: str = "company", value: str = "price",
-              few_groups: bool = False) -> DataFrame:
-    """Box-plot statistics per group: quartiles, whiskers and outlier count.
+def value_counts(sales: DataFrame, group: str = "company", value: str = "price") -> DataFrame:
+    """``group, value, n``: how often each value occurs, computed once for all readers."""
+    return materialize(sales.groupBy(group, value).agg(F.count(F.lit(1)).alias("n")))
+
+
+def box_stats(counts: DataFrame, group: str = "company", value: str = "price") -> DataFrame:
+    """Box-plot statistics per group of :func:`value_counts`: quartiles, whiskers and outlier count.
 
     Quartiles are exact (linear interpolation); whiskers are the most extreme
-    values within 1.5 IQR of the box.  Values are range-partitioned for the
-    quartiles, so one very large group does not land in a single task.  When
-    the caller knows that there are few groups (a top-k list), the per-group
-    fences are broadcast to the values (no shuffle of the values by group);
-    otherwise the join is left to adaptive execution, which splits skewed
-    partitions.
+    values within 1.5 IQR of the box.
     """
-    quart = exact_quantiles(sales, group, value, (0.25, 0.5, 0.75), ("q1", "median", "q3"))
+    quart = exact_quantiles(counts, group, value, (0.25, 0.5, 0.75), ("q1", "median", "q3"), count="n")
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(group, "q1", "median", "q3", (F.col("q1") - 1.5 * iqr).alias("_lo"),
                           (F.col("q3") + 1.5 * iqr).alias("_hi"))
-    if few_groups:
-        fences = F.broadcast(fences)
-    vals = sales.select(group, value).where(F.col(value).isNotNull() & F.col(group).isNotNull())
     v = F.col(value).cast("double")
-    inside_lo = v >= F.col("_lo")
-    inside_hi = v <= F.col("_hi")
-    return (vals.join(fences, group)
+    inside_lo, inside_hi = v >= F.col("_lo"), v <= F.col("_hi")
+    return (counts.where(F.col(value).isNotNull()).join(fences, group)
             .groupBy(group, "q1", "median", "q3")
             .agg(F.min(F.when(inside_lo, F.col(value))).alias("lower_whisker"),
                  F.max(F.when(inside_hi, F.col(value))).alias("upper_whisker"),
-                 F.count_if(~(inside_lo & inside_hi)).cast("bigint").alias("n_outliers")))
+                 F.sum(F.when(inside_lo & inside_hi, 0).otherwise(F.col("n"))).alias("n_outliers")))
 
 
 def approx_quartiles(sales: DataFrame, group: str = "company", value: str = "price",

@@ -8,12 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def align_actuals(forecast: DataFrame, actuals: DataFrame, on: Sequence[str] = ("unique_id", "ds"),
-                  how: str = "inner") -> DataFrame:
-    """Forecast rows paired with actual units ``y`` on ``on`` (inner: months without units drop)."""
-    return forecast.join(actuals, list(on), how)
-
-
 def pooled_errors(aligned: DataFrame, by: Sequence[str] = (), y: str = "y", yhat: str = "yhat",
                   digits: int = 2) -> DataFrame:
     """``n_rows, mae, rmse`` pooled over all rows of each ``by`` group, rounded half-even."""

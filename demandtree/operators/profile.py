@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandtree.functions.dates import month_start, parse_sale_day
@@ -62,3 +62,23 @@ def unparseable_sale_dates(sales: DataFrame, date_col: str = "sale_date") -> Dat
 def preview(df: DataFrame, n: int = 10) -> DataFrame:
     """A quick look at ``n`` rows, in no particular order."""
     return df.limit(n)
+
+
+def feed_metrics(columns: Sequence[str], day: str = "sale_day") -> list[Column]:
+    """Rows, first and last ``day``, and nulls per column, to observe while a feed is written."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(f"nulls {c}") for c in columns]
+    return [F.count(F.lit(1)).alias("rows"), F.min(day).alias("first day"), F.max(day).alias("last day"), *nulls]
+
+
+def feed_report(spark: SparkSession, metrics: Mapping[str, object], n_columns: int) -> DataFrame:
+    """Observed :func:`feed_metrics` as rows of ``measure, item, value``."""
+    rows = [("columns", None, str(n_columns))]
+    for name, value in metrics.items():
+        measure, _, item = name.partition(" ") if name.startswith("nulls ") else (name, "", None)
+        rows.append((measure, item, None if value is None else str(value)))
+    return spark.createDataFrame(rows, "measure string, item string, value string")
+
+
+def monthly_units(dated: DataFrame, day: str = "sale_day") -> DataFrame:
+    """``month, n``: rows per month of ``day``, undated rows under a null month."""
+    return dated.groupBy(month_start(day).alias("month")).agg(F.count(F.lit(1)).alias("n"))

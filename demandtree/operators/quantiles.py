@@ -1,10 +1,10 @@
-"""Exact quantiles that scale past one task per group.
+"""Ranks and exact quantiles that scale past one task per group.
 
-A group's values are range-partitioned together with the group key, so a hot
-group is spread over many partitions.  Each value's rank inside its group is
-its position within the partition plus the number of the group's values in
-earlier partitions; those offsets come from a small per-partition count.  The
-values at the ranks a quantile needs are then picked by an equi-join.
+A group's rows are range-partitioned together with the group key, so a hot
+group is spread over many partitions.  A row's rank inside its group is its
+position within the partition plus the size of the group in earlier
+partitions; those offsets come from a small per-partition count.  Quantiles
+need each distinct value only once, with the number of times it occurs.
 """
 
 from __future__ import annotations
@@ -51,19 +51,25 @@ def ranked_rows(df: DataFrame, group: Sequence[str], order: Sequence[str], parti
     return _ranked(ordered, _blocks(ordered, group), group)
 
 
-def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float],
-                    names: Sequence[str], partitions: int | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], names: Sequence[str],
+                    partitions: int | None = None, count: str | None = None) -> DataFrame:
     """``group, n, <names...>``: linear-interpolation quantiles (Hyndman-Fan type 7).
 
     The p-quantile is the value at position ``1 + (n - 1) p``, interpolated
-    between its two neighbours.  Group sizes come from the per-partition
-    block counts; each needed rank is picked with a weight (the
-    interpolation factor) and the quantiles are one weighted sum per group.
+    between its two neighbours.  A row's value occurs ``count`` times (once by
+    default).  Each needed rank is picked with a weight (the interpolation
+    factor) and the quantiles are one weighted sum per group.
     """
-    values = df.select(group, value).where(F.col(group).isNotNull() & F.col(value).isNotNull())
+    times = F.lit(1) if count is None else F.col(count)
+    values = (df.where(F.col(group).isNotNull() & F.col(value).isNotNull()).groupBy(group, value)
+              .agg(F.sum(times).alias("_n")))
     ordered = _ordered(values, [group], [value], partitions)
-    blocks = _blocks(ordered, [group])
-    ranked = _ranked(ordered, blocks, [group]).select(group, F.col(value).cast("double").alias("_v"), "rank")
+    blocks = ordered.groupBy("_pid", group).agg(F.sum("_n").alias("_cnt"))
+    earlier = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = blocks.select("_pid", group, F.coalesce(F.sum("_cnt").over(earlier), F.lit(0)).alias("_offset"))
+    so_far = Window.partitionBy("_pid", group).orderBy("_pos").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = (ordered.withColumn("_upto", F.sum("_n").over(so_far)).join(offsets, ["_pid", group])
+              .select(group, F.col(value).cast("double").alias("_v"), (F.col("_offset") + F.col("_upto")).alias("_last"), "_n"))
     counts = blocks.groupBy(group).agg(F.sum("_cnt").alias("n"))
     picks = []
     for p, name in zip(probs, names):
@@ -72,7 +78,8 @@ def exact_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float
         picks.append(F.struct(F.lit(name).alias("q"), F.floor(pos).cast("bigint").alias("rank"),
                               (F.lit(1.0) - frac).alias("w")))
         picks.append(F.struct(F.lit(name).alias("q"), F.ceil(pos).cast("bigint").alias("rank"), frac.alias("w")))
-    wanted = counts.select(group, "n", F.explode(F.array(*picks)).alias("t")).select(group, "n", "t.*")
-    weighted = ranked.join(wanted, [group, "rank"])
+    wanted = counts.select(F.col(group).alias("_group"), "n", F.explode(F.array(*picks)).alias("t")).select("_group", "n", "t.*")
+    holds = (F.col("rank") <= F.col("_last")) & (F.col("rank") > F.col("_last") - F.col("_n"))
+    weighted = ranked.join(wanted, (F.col(group) == F.col("_group")) & holds)
     return weighted.groupBy(group, "n").agg(
         *[F.sum(F.when(F.col("q") == name, F.col("_v") * F.col("w"))).alias(name) for name in names])

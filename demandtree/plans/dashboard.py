@@ -36,8 +36,9 @@ def top_company_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_box_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Box-plot statistics of sale price for each of the ten top-revenue makes."""
-    return A.box_stats(A.keep_top_members(tables.sales(spark, folder), "company", 10), "company", "price",
-                       few_groups=True)
+    counts = A.value_counts(tables.sales(spark, folder), "company", "price")
+    top = A.top_by_revenue(counts.select("company", (F.col("price") * F.col("n")).alias("price")), "company", 10)
+    return A.box_stats(counts.join(top, "company", "left_semi"), "company", "price")
 
 
 def approx_price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,21 +65,14 @@ def regional_zscore_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Headline figures per saved run: units, revenue, mean price, top region, region forecast total."""
-    sales = tables.sales(spark, folder)
-    kpis = A.sales_kpis(sales)
-    top = A.top_by_volume(sales, "dealer_region", 1).select(F.col("dealer_region").alias("top_region"))
     region_rows = leaf_sums_on(tables.node_forecasts(spark, folder), "region", ["region"])
     totals = region_rows.groupBy("run_id").agg(F.sum("reconciled").alias("_t"))
     runs = (tables.forecast_runs(spark, folder).select("run_id")
             .join(totals, "run_id", "left")
             .select("run_id", F.coalesce(F.col("_t"), F.lit(0.0)).alias("forecast_total")))
-    # kpis and top are one-row aggregates: each is one scalar subquery
-    # (one pass over the sales), its fields read out per run.
-    k = kpis.select(F.struct("units", "revenue", "avg_price")).scalar()
-    return runs.select("run_id", k.getField("units").alias("units"),
-                       k.getField("revenue").cast("decimal(22,2)").alias("revenue"),
-                       k.getField("avg_price").alias("avg_price"),
-                       top.scalar().alias("top_region"), "forecast_total")
+    k = A.sales_kpis(tables.sales(spark, folder)).select(F.struct("units", "revenue", "avg_price", "top_member")).scalar()
+    return runs.select("run_id", *[k.getField(name).alias(name) for name in ("units", "revenue", "avg_price")],
+                       k.getField("top_member").alias("top_region"), "forecast_total")
 
 
 def _node_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -155,13 +155,15 @@ def forecast_reconciled_hierarchy(spark: SparkSession, folder: str, target: str
 
 
 def forecast_sales_csv(spark: SparkSession, path: str, target: str | None = None, date: str = "Date",
-                       dimensions: Sequence[str] = ("Dealer_Region", "Company", "Model", "Color")) -> DataFrame:
+                       dimensions: Sequence[str] = ("Dealer_Region", "Company", "Model", "Color"),
+                       line_breaks: bool = True) -> DataFrame:
     """The whole forecast on files: sales as header CSV in, ARIMA forecast reconciled bottom-up as header CSV out.
 
     ``date`` and ``dimensions`` are the headers of the sale date and of region,
     make, model and color.  Other columns are not read, and no other pass infers types.
+    Set ``line_breaks`` to False if no value holds one: large files are then split among tasks.
     """
-    sales = csv_files.read_sales_csv(spark, path, [date, *dimensions])
+    sales = csv_files.read_sales_csv(spark, path, [date, *dimensions], line_breaks=line_breaks)
     names = [SALES_DIMENSIONS[d] for d in H.FORECAST_DIMS]
     return _reconciled_arima(sales.toDF("sale_date", *names), target)
 

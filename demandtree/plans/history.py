@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,11 +13,9 @@ from demandtree.operators.forecast import materialize
 from demandtree.operators.prepare import dimension_rows, leaf_panel
 from demandtree.operators.series import fill_gaps, last_period, split_sizes, time_split
 from demandtree.sources import sinks, tables
-from demandtree.session import new_run_folder
+from demandtree.session import published_table
 from demandtree.streaming import hierarchy_merge
 
-log = logging.getLogger(__name__)
-
 # Backtest cutoffs: training data ends before the first, validation before the second.
 TRAIN_END = "2025-01-01"
 VALIDATION_END = "2026-01-01"
@@ -52,16 +48,15 @@ def fill_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return fill_gaps(H.node_panel(leaves).select("level", "unique_id", "ds", "y"), end=last_period(leaves))
 
 
-def time_split_panel(spark: SparkSession, folder: str) -> DataFrame:
+def time_split_panel(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
     """Leaf-months labelled train, validation or test by the backtest cutoffs.
 
-    The size of each split is logged as the job's report.
+    The row count of each split is stored as the table ``report``.
     """
     leaves = leaf_panel(tables.sales(spark, folder), H.FORECAST_DIMS)
     panel = leaves.select(positional_id(list(H.FORECAST_DIMS)).alias("unique_id"), "ds", "y")
-    labelled = time_split(panel, TRAIN_END, VALIDATION_END)
-    sizes = {r["split"]: r["n_rows"] for r in split_sizes(labelled).collect()}
-    log.info("time split sizes: %s", sizes)
+    labelled = materialize(time_split(panel, TRAIN_END, VALIDATION_END))
+    sinks.overwrite_table(split_sizes(labelled).coalesce(1), report or published_table(spark, "split_sizes"))
     return labelled
 
 
@@ -78,7 +73,7 @@ def _labelled_panel(spark: SparkSession, folder: str) -> DataFrame:
 def build_monthly_hierarchy(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Nine-level panel without sparse series, written over the hierarchy table (schema replaced)."""
     kept = H.drop_sparse_series(_labelled_panel(spark, folder), 12)
-    target = target or f"{new_run_folder(spark, 'monthly_hierarchy')}/table"
+    target = target or published_table(spark, "monthly_hierarchy")
     sinks.overwrite_table(kept, target, replace_schema=True)
     return spark.read.parquet(target)
 

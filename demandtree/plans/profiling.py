@@ -2,17 +2,13 @@
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from demandtree.operators import profile as P
 from demandtree.operators.prepare import with_sale_day
-from demandtree.session import new_run_folder
+from demandtree.session import published_table
 from demandtree.sources import sinks, tables
 
-log = logging.getLogger(__name__)
-
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Row and column counts of every input table."""
@@ -50,21 +46,18 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def validate_sales_feed(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
-    """Profile the raw sales, add the parsed sale day and overwrite the validated sales table.
+    """Add the parsed sale day to the raw sales, overwrite the validated sales table, and report on the feed.
 
-    The profile (sizes, date range, units per month, nulls per column) is
-    logged; every row is kept as delivered, with ``sale_day`` added.
+    Every row is kept as delivered.  The report, stored at ``<target>_report``
+    as ``measure, item, value``, holds the numbers of rows and columns, the
+    first and last sale day, units per month and nulls per column.
     """
     sales = tables.sales(spark, folder)
-    validated = with_sale_day(sales)
-    target = target or f"{new_run_folder(spark, 'validated_sales')}/table"
-    sinks.overwrite_table(validated, target)
+    target = target or published_table(spark, "validated_sales")
+    metrics = Observation()
+    # Observed while the table is written, so the sales are read once.
+    sinks.overwrite_table(with_sale_day(sales).observe(metrics, *P.feed_metrics(sales.columns)), target)
     written = spark.read.parquet(target)
-    report = {
-        "size": P.table_profile({tables.SALES_TABLE: written.drop("sale_day")}).first().asDict(),
-        "date_range": P.sale_date_range(written).first().asDict(),
-        "monthly_units": [r.asDict() for r in P.monthly_transaction_counts(written).collect()],
-        "nulls": P.null_counts(written.drop("sale_day")).first().asDict(),
-    }
-    log.info("validated sales profile: %s", report)
+    units = P.monthly_units(written).selectExpr("'units'", "coalesce(string(month), 'no date')", "string(n)")
+    sinks.overwrite_table(P.feed_report(spark, metrics.get, len(sales.columns)).union(units).coalesce(1), f"{target}_report")
     return written

@@ -13,7 +13,7 @@ from demandtree.operators.prepare import leaf_panel
 from demandtree.operators.reconcile import LEAF_LEVEL, leaf_sums_by_node, leaf_sums_on, matching_sums
 from demandtree.operators.scenario import DEFAULT_SEED, apply_scenario as scenario_values, for_each_preset, under_presets
 from demandtree.sources import sinks, tables
-from demandtree.session import new_run_folder
+from demandtree.session import published_table
 
 FORECAST_KEY = ["run_id", "level", "unique_id", "ds"]
 
@@ -189,9 +189,11 @@ def publish_forecast_run(spark: SparkSession, folder: str, target: str | None =
     runs = tables.forecast_runs(spark, folder).select("run_id", "run_name", "horizon", "forecaster", "reconciler")
     out = rec.join(runs, "run_id").select("run_id", "run_name", "horizon", "forecaster", "reconciler",
                                           "level", "unique_id", "ds", "yhat", "yhat_reconciled")
-    target = target or f"{new_run_folder(spark, 'published_forecasts')}/table"
-    sinks.overwrite_partitions(out, target, ["run_id"])
-    return read_published(spark, target)
+    target = target or published_table(spark, "published_forecasts")
+    # Rebalanced by run, so that a run is stored in few files; a large one is still split.
+    sinks.overwrite_partitions(out.hint("rebalance", "run_id"), target, ["run_id"])
+    written = tables.node_forecasts(spark, folder).join(runs, "run_id", "left_semi").select("run_id").distinct()
+    return read_published(spark, target).join(written, "run_id", "left_semi")
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:

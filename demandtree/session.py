@@ -55,6 +55,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return path
 
 
+def published_table(spark: SparkSession, name: str) -> str:
+    """Where a job keeps the table ``name`` unless told otherwise: each run replaces the one before."""
+    return f"{shared_folder(spark)}/demandtree/tables/{name}"
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -18,28 +18,30 @@ SALES_CSV_COLUMNS = ("Date", "Dealer_Region", "Company", "Body Style", "Model",
 FORECAST_COLUMNS = "run_id BIGINT, level STRING, unique_id STRING, ds DATE, yhat DOUBLE"
 
 
-def clean_column_name(name: str) -> str:
-    """Trim, lower-case, turn space and '-' into '_', and delete '(', ')' and '$'."""
-    out = name.strip().lower().replace(" ", "_").replace("-", "_")
+def clean_column_name(name: str, lower: bool = True) -> str:
+    """Trim, lower-case (unless told not to), turn space and '-' into '_', and delete '(', ')' and '$'."""
+    out = name.strip().replace(" ", "_").replace("-", "_")
     for ch in "()$":
         out = out.replace(ch, "")
-    return out
+    return out.lower() if lower else out
 
 
-def _read_text_csv(spark: SparkSession, path: str) -> DataFrame:
+def _read_text_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     # Every column is read as text; types are applied by name afterwards.
-    return (spark.read.option("header", "true").option("multiLine", "true").option("escape", '"')
+    return (spark.read.option("header", "true").option("multiLine", line_breaks).option("escape", '"')
             .option("inferSchema", "false").csv(path))
 
 
 def read_sales_csv(spark: SparkSession, path: str, columns: Sequence[str] = SALES_CSV_COLUMNS,
-                   price_type: str = "decimal(12,2)") -> DataFrame:
+                   price_type: str = "decimal(12,2)", line_breaks: bool = True) -> DataFrame:
     """Keep the named sales columns of a header CSV and give them clean lower-case names.
 
     Texts are kept exactly (the date stays text, for the date parser); the
     price column is typed as a decimal.  Duplicate clean names are refused.
+    With ``line_breaks`` a value may hold line breaks, but each file is read by
+    one task; without, large files are split.
     """
-    raw = _read_text_csv(spark, path)
+    raw = _read_text_csv(spark, path, line_breaks)
     names = [clean_column_name(c) for c in columns]
     if len(set(names)) != len(names):
         raise ValueError(f"column names collide after cleaning: {names}")
@@ -50,10 +52,13 @@ def read_sales_csv(spark: SparkSession, path: str, columns: Sequence[str] = SALE
     return raw.select(*cols)
 
 
-def read_saved_forecast(spark: SparkSession, path: str) -> DataFrame:
-    """Read a saved forecast CSV by header name; a missing path gives no rows and no error."""
+def read_saved_forecast(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
+    """Read a saved forecast CSV by header name; a missing path gives no rows and no error.
+
+    ``line_breaks`` is as for :func:`read_sales_csv`.
+    """
     try:
-        raw = _read_text_csv(spark, path)
+        raw = _read_text_csv(spark, path, line_breaks)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err.getCondition() or err):
             return spark.createDataFrame([], FORECAST_COLUMNS)
@@ -73,14 +78,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: str | None = None) ->
 
 def normalize_columns(df: DataFrame, lower: bool = True) -> DataFrame:
     """Rename every column by :func:`clean_column_name` (optionally keeping case); refuse collisions."""
-    def clean(name: str) -> str:
-        out = clean_column_name(name)
-        if not lower:
-            out = name.strip().replace(" ", "_").replace("-", "_")
-            for ch in "()$":
-                out = out.replace(ch, "")
-        return out
-    names = [clean(c) for c in df.columns]
+    names = [clean_column_name(c, lower) for c in df.columns]
     if len(set(names)) != len(names):
         raise ValueError(f"column names collide after cleaning: {names}")
     return df.toDF(*names)

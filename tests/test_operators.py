@@ -105,7 +105,7 @@ def test_box_stats_fixture(spark):
     prices = [10, 20, 30, 40, 50, 60, 70, 500]
     from decimal import Decimal
     df = spark.createDataFrame([("Acme", Decimal(p)) for p in prices], "company string, price decimal(12,2)")
-    r = A.box_stats(df).first()
+    r = A.box_stats(A.value_counts(df)).first()
     assert (r.q1, r.median, r.q3) == (27.5, 45.0, 62.5)
     assert (float(r.lower_whisker), float(r.upper_whisker), r.n_outliers) == (10.0, 70.0, 1)
 
@@ -207,12 +207,12 @@ def test_mintrace_matches_closed_form(spark):
 
 def test_box_stats_without_exchange_reuse(spark):
     import random
-    from demandtree.operators.analytics import box_stats
+    from demandtree.operators.analytics import box_stats, value_counts
     rng = random.Random(1)
     sales = spark.createDataFrame([(rng.choice("aaab"), float(rng.randrange(10_000))) for _ in range(20_000)], "company string, price double")
-    usual = sorted(map(tuple, box_stats(sales).collect()))
+    usual = sorted(map(tuple, box_stats(value_counts(sales)).collect()))
     spark.conf.set("spark.sql.exchange.reuse", "false")
     try:
-        assert sorted(map(tuple, box_stats(sales).collect())) == usual
+        assert sorted(map(tuple, box_stats(value_counts(sales)).collect())) == usual
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")

@@ -146,3 +146,35 @@ def test_published_runs_keep_their_id_type_and_one_copy(spark):
     again = publish_forecast_run(spark, table_folder("sf0.001"), target=target)
     source = spark.read.parquet(f"{table_folder('sf0.001')}/node_forecasts.parquet").count()
     assert again.count() == n_first == source
+
+
+def test_feed_report_is_stored_and_the_table_replaced(spark, tmp_path):
+    from demandtree.plans.profiling import validate_sales_feed
+    rows = sales_rows()
+    spark.createDataFrame(rows, SALES_SCHEMA).write.parquet(f"{tmp_path}/vehicle_sales.parquet")
+    target = f"{tmp_path}/validated"
+    for _ in range(2):
+        validated = validate_sales_feed(spark, str(tmp_path), target)
+        assert validated.count() == len(rows)
+    report = {(r["measure"], r["item"]): r["value"] for r in spark.read.parquet(f"{target}_report").collect()}
+    days = [r.sale_day for r in validated.collect() if r.sale_day]
+    assert report["rows", None] == str(len(rows)) and report["columns", None] == "10"
+    assert (report["first day", None], report["last day", None]) == (str(min(days)), str(max(days)))
+    assert report["nulls", "dealer_region"] == str(sum(r[2] is None for r in rows))
+    assert sum(int(n) for (measure, _), n in report.items() if measure == "units") == len(rows)
+    assert report["units", "no date"] == str(len(rows) - len(days))
+
+
+def test_split_sizes_are_stored(spark, tmp_path):
+    from demandtree.plans.history import time_split_panel
+    from tests.conftest import table_folder
+    panel = time_split_panel(spark, table_folder("sf0.001"), f"{tmp_path}/sizes")
+    sizes = {r["split"]: r["n_rows"] for r in spark.read.parquet(f"{tmp_path}/sizes").collect()}
+    assert sizes == {r["split"]: r["count"] for r in panel.groupBy("split").count().collect()}
+
+
+def test_texts_survive_a_csv_round_trip(spark, tmp_path):
+    texts = [" spaces ", 'a "quote"', "back\\", "comma, semicolon;", "two\nlines", "é", None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    sinks.write_csv(frame, f"{tmp_path}/csv")
+    assert_same_rows(csv_files.read_csv_table(spark, f"{tmp_path}/csv", "i int, t string").collect(), frame.collect())
