@@ -88,7 +88,8 @@ def similar_embeddings(table: DataFrame, vec_id: str = "vec_id", embedding: str
     more.  ``n_links`` counts the other rows linked directly, ``component_id``
     is the smallest id reached, and the row with that id is kept.  A vector that
     is null, empty or zero or holds a null or non-finite number links with
-    nothing, and so does a row without label or id.
+    nothing, and so does a row without label or id.  Rows that share an id but
+    not the vector are compared like any others.
     """
     spark = table.sparkSession
     ship_package(spark)
@@ -96,16 +97,15 @@ def similar_embeddings(table: DataFrame, vec_id: str = "vec_id", embedding: str
     broken = F.exists("vector", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     sound = rows.filter(~broken & F.exists("vector", lambda x: x != 0) & F.col("label").isNotNull() & F.col("id").isNotNull())
     # Equal vectors are one place, however many rows hold them.
-    places = stored(sound.groupBy("label", "vector").agg(F.min("id").alias("place"), F.count("*").alias("n_rows"))
-                    .withColumn("size", F.size("vector")), "distinct-vectors")
+    places = stored(sound.groupBy("label", "vector").agg(F.min("id").alias("first_id"), F.count("*").alias("n_rows"))
+                    .withColumns({"size": F.size("vector"), "place": F.monotonically_increasing_id()}), "distinct-vectors")
     sample: dict[int, list] = {}
-    for row in places.orderBy(F.xxhash64("place"), "place").limit(SAMPLE).select("vector").collect():
+    for row in places.orderBy(F.xxhash64("first_id"), "first_id", "vector").limit(SAMPLE).select("vector").collect():
         sample.setdefault(len(row.vector), []).append(row.vector)
     units = {size: _unit(pa.array(found, pa.list_(pa.float64())), size) for size, found in sample.items()}
     models = {size: learn_rotation(found) for size, found in units.items() if len(found) >= min(size, 100)}
-    kind = rows.schema["id"].dataType.simpleString()
     codes = stored(places.select("place", F.xxhash64("label", "size").alias("part"), "vector")
-                   .mapInArrow(_codes(models), f"place {kind}, part long, code long"), "codes")
+                   .mapInArrow(_codes(models), "place long, part long, code long"), "codes")
     table_part = lambda i: F.shiftrightunsigned("code", PART * i).bitwiseAND(F.lit(2**PART - 1))
     entries = codes.select("*", F.posexplode(F.array(*[table_part(i) for i in range(TABLES)])).alias("table", "key"))
     flips = F.array(F.lit(0), *[F.lit(1 << i) for i in range(PART)]).cast("array<long>")
@@ -119,13 +119,16 @@ def similar_embeddings(table: DataFrame, vec_id: str = "vec_id", embedding: str
     vectors = places.select(F.xxhash64("label", "size").alias("part"), "place", "vector")
     side = lambda name: vectors.select("part", F.col("place").alias(name), F.col("vector").alias(f"vector_{name}"))
     links = stored(pairs.join(side("a"), ["part", "a"]).join(side("b"), ["part", "b"]).select("a", "b", "vector_a", "vector_b")
-                   .mapInArrow(_close(least), f"a {kind}, b {kind}"), "links")
+                   .mapInArrow(_close(least), "a long, b long"), "links")
     both = links.union(links.select("b", "a"))
     others = (both.join(places.select(F.col("place").alias("b"), "n_rows"), "b").groupBy("a").agg(F.sum("n_rows").alias("others")))
+    linked = stored(places.select("place", "first_id").join(connected_components(links), F.col("place") == F.col("id")), "linked")
+    smallest = linked.groupBy("component").agg(F.min("first_id").alias("smallest"))
+    components = linked.join(smallest, "component").select(F.col("place").alias("member"), "smallest")
     of_place = (places.join(others, places["place"] == others["a"], "left")
-                .join(connected_components(links), F.col("place") == F.col("id"), "left")
+                .join(components, F.col("place") == F.col("member"), "left")
                 .select("label", "vector", (F.col("n_rows") - 1 + F.coalesce("others", F.lit(0))).alias("n_links"),
-                        F.coalesce("component", "place").alias("component_id")))
+                        F.coalesce("smallest", "first_id").alias("component_id")))
     out = rows.withColumn("label", F.when(F.col("id").isNotNull(), F.col("label"))).join(of_place, ["label", "vector"], "left")
     component = F.coalesce("component_id", "id")
     return out.select(F.col("id").alias("vec_id"), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

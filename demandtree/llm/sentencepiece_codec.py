@@ -69,7 +69,11 @@ class Codec:
 
     def __init__(self, path: str):
         model = sentencepiece.SentencePieceProcessor(model_file=path)
-        trainer = dict(_fields(dict(_fields(model.serialized_model_proto())).get(2, b"")))
+        parts = dict(_fields(model.serialized_model_proto()))
+        trainer, rules = (dict(_fields(parts.get(i, b""))) for i in (2, 3))
+        # Rules: 2 a table of replaced characters, 3 a space before the text, 4 repeated spaces dropped, 5 spaces as "▁".
+        if rules.get(2) or [rules.get(i, 1) for i in (3, 4, 5)] != [1, 0, 1]:
+            raise ValueError(f"{path} changes texts before it encodes them")
         self.unigram = trainer.get(3, UNIGRAM) == UNIGRAM
         size = model.vocab_size()
         names = [model.id_to_piece(i) for i in range(size)]
@@ -224,7 +228,7 @@ class Codec:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of piece ids, without the space put before its first word."""
-        return b"".join(map(self.text.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
+        return b"".join(map(self.text.__getitem__, ids.tolist())).removeprefix(b" ").decode("utf-8", "replace")
 
 
 @lru_cache(maxsize=2)
@@ -239,13 +243,13 @@ def _ship(df: DataFrame, model: str) -> str:
 
 
 def _mapped(df: DataFrame, column: str, name: str, kind: T.DataType, change) -> DataFrame:
-    """``df`` with one more column that ``change`` makes from a batch of ``column``."""
+    """``df`` with a column ``name``, in place of any it has, that ``change`` makes from a batch of ``column``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
                 yield pa.RecordBatch.from_arrays([part.column(0), change(part.column(1))], ["row", name])
-    rows = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns]).alias("row"), df[column].alias("value"))
+    rows = df.select(F.struct(*[df[f"`{c}`"] for c in df.columns if c != name]).alias("row"), df[column].alias("value"))
     schema = rows.select("row").schema.add(name, kind)
     return rows.mapInArrow(run, schema).select("row.*", name)
 
@@ -253,7 +257,7 @@ def _mapped(df: DataFrame, column: str, name: str, kind: T.DataType, change) ->
 def encode_texts(docs: DataFrame, model: str, text: str = "text", into: str = "token_ids") -> DataFrame:
     """``docs`` with the piece ids of each text, as the model's own library gives them.
 
-    An empty text has no ids; a null text gives null.  ``into`` must be a new name.
+    An empty text has no ids; a null text gives null.  A column named ``into`` is replaced.
     """
     name = _ship(docs, model)
     def change(texts: pa.Array) -> pa.Array:
@@ -267,7 +271,10 @@ def encode_texts(docs: DataFrame, model: str, text: str = "text", into: str = "t
 
 
 def decode_tokens(docs: DataFrame, model: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
-    """``docs`` with the text of each array of piece ids; null gives null.  ``into`` must be a new name."""
+    """``docs`` with the text of each array of piece ids; null gives null.
+
+    A column named ``into`` is replaced.
+    """
     name = _ship(docs, model)
     def change(tokens: pa.Array) -> pa.Array:
         codec = _codec(name)

@@ -35,3 +35,10 @@ def test_links_against_all_pairs(spark):
 def test_no_vectors(spark):
     frame = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     assert similar_embeddings(frame).collect() == []
+
+
+def test_one_id_with_two_vectors(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1), (2, [0.0, 1.01], 1), (3, [1.0, 0.01], 1), (3, [1.0, 0.01], 1)]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+    got = sorted((r.vec_id, r.n_links, r.component_id) for r in similar_embeddings(frame).collect())
+    assert got == [(1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1), (3, 2, 1)]

@@ -47,3 +47,11 @@ def test_unigram_takes_the_best_sum():
             best[end] = max(best[start] + codec.scores[codec.plain[word[start:end]]]
                             for start in range(end) if word[start:end] in codec.plain)
         assert codec.scores[ids].sum() == best[-1]
+
+
+def test_part_of_a_text_keeps_its_first_letter():
+    codec = Codec(MODEL)
+    (ids,) = codec.encode(["reading cat"])
+    library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
+    for start in range(len(ids)):
+        assert codec.decode(ids[start:]) == library.decode(ids[start:].tolist())
