@@ -1,7 +1,8 @@
 """The corpus pipeline: from raw documents to tokens, one written table per stage.
 
 Each stage takes (spark, docs, folder of input tables) and returns the documents
-that the next one works on; the last adds their tokens.
+that the next one works on; the last adds their tokens.  Extra columns pass
+through all stages, whatever their names.
 """
 
 from __future__ import annotations
@@ -19,29 +20,32 @@ from demandtree.llm.tables import stored
 
 
 def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules, repeated rows included; null and empty texts don't."""
     return judge_quality(docs).filter("kept").select("doc.*")
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that a later document repeats."""
+    """Documents without the lines that a later document repeats; null texts become empty, and no row is dropped."""
     cleaned = drop_repeated_lines(docs).select("doc.*", F.col("kept_text").alias("__kept_text"))
     return cleaned.withColumns({"text": F.col("__kept_text"), "n_chars": F.char_length("__kept_text").cast("long")}).drop("__kept_text")
 
 
 def near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near copies, the one with the smallest id."""
+    """One document of each group of near copies, the one with the smallest id.
+
+    Texts without words are copies of nothing.  Rows that repeat the kept id stay.
+    """
     kept = near_duplicates(docs).filter("kept").select("doc_id").distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["doc_id"]), "left_semi")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in the sources' target proportions; one taken twice comes twice."""
+    """Documents in the sources' target proportions; one taken twice comes twice, and one without words never."""
     return mixed_documents(docs)
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents with their piece ids."""
+    """Documents with their piece ids as ``token_ids``: null for a null text, none for an empty one."""
     return encode_texts(docs, model_file())
 
 
