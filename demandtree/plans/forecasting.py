@@ -14,6 +14,7 @@ from demandtree.operators.evaluate import pooled_errors, rolling_origin_folds
 from demandtree.operators.prepare import SALES_DIMENSIONS, leaf_panel
 from demandtree.operators.forecast import (MIN_MONTHS_WITH_SALES, arima_orders, backtest_forecasts, best_model_forecast,
                                           materialize, model_forecast)
+from demandtree.operators.pooled import pooled_forecast
 from demandtree.operators.reconcile import mintrace_wls, reconcile_bottom_up
 from demandtree.operators.series import fill_gaps, last_period
 from demandtree.sources import csv_files, sinks, tables
@@ -193,6 +194,22 @@ def forecast_best_model_per_leaf(spark: SparkSession, folder: str, cutoff: str =
     return best_model_forecast(filled, ["unique_id"], cutoff, HORIZON, SEASON)
 
 
+def forecast_pooled_leaf_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Every leaf, however sparse, forecast 12 months ahead by one model trained on all leaves together.
+
+    Rows of the stage ``backtest`` cover the last 12 months, forecast from the
+    months before them and shown with the units sold; those of the stage
+    ``forecast`` come from the model trained again on all months.
+    """
+    leaves, last = _history(tables.sales(spark, folder))
+    dims = list(H.FORECAST_DIMS)
+    backtest = (pooled_forecast(leaves, dims, F.add_months(last, -HORIZON), HORIZON).join(leaves, [*dims, "ds"], "left")
+                .select(*dims, "ds", F.lit("backtest").alias("stage"), F.coalesce("y", F.lit(0)).cast("bigint").alias("y"), "benchmark", "yhat"))
+    forecast = pooled_forecast(leaves, dims, last, HORIZON).select(
+        *dims, "ds", F.lit("forecast").alias("stage"), F.lit(None).cast("bigint").alias("y"), "benchmark", "yhat")
+    return backtest.unionByName(forecast)
+
+
 def backtest_leaves_arima(spark: SparkSession, folder: str) -> DataFrame:
     """ARIMA on leaf series before each backtest cutoff, scored on the following 12 months.
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from demandtree.operators.pooled import pooled_forecast
 from demandtree.plans import forecasting
 from tests.conftest import assert_same_rows
 
@@ -101,6 +103,43 @@ def test_best_model_is_chosen_by_its_backtest(spark, mixed):
     assert len(got) == 3 and got["West/Acme/A1/Red"] == pytest.approx([3.0] * 12)
 
 
+def test_pooled_model_covers_every_leaf(spark, mixed):
+    rows = forecasting.forecast_pooled_leaf_model(spark, mixed).collect()
+    leaf = lambda r: (r.region, r.company, r.model, r.color)
+    for stage, year, leaves in (("backtest", 2026, {*STEADY}), ("forecast", 2027, {*STEADY, SPARSE})):
+        found = [r for r in rows if r.stage == stage]
+        assert sorted((leaf(r), r.ds) for r in found) == sorted((key, dt.date(year, m, 1)) for key in leaves for m in range(1, 13))
+        for r in found:
+            assert r.benchmark == pytest.approx(STEADY.get(leaf(r), 1)) and r.yhat == pytest.approx(r.benchmark, abs=0.3)
+            assert r.y == (STEADY[leaf(r)] if stage == "backtest" else None)
+
+
+def seasonal_panel(spark, n_series, years=4):
+    """Invented series that sell three times as much in December as in other months."""
+    rng = np.random.default_rng(1)
+    rows = [(f"s{i}", dt.date(2020 + m // 12, m % 12 + 1, 1), int(rng.poisson((i % 5 + 1) * (3 if m % 12 == 11 else 1))))
+            for i in range(n_series) for m in range(12 * years)]
+    return spark.createDataFrame([r for r in rows if r[2]], "id string, ds date, y long")
+
+
+def test_pooled_model_learns_from_other_series_and_not_from_later_months(spark):
+    panel, end = seasonal_panel(spark, 60), F.lit("2022-12-01").cast("date")
+    forecast = {(r.id, r.ds): r for r in pooled_forecast(panel, ["id"], end).collect()}
+    sold = {(r.id, r.ds): r.y for r in panel.collect()}
+    assert len(forecast) == 60 * 12 and {ds.year for _, ds in forecast} == {2023}
+    errors = {name: sum((sold.get(key, 0) - r[name]) ** 2 for key, r in forecast.items()) for name in ("yhat", "benchmark")}
+    assert errors["yhat"] < 0.6 * errors["benchmark"]
+    later = panel.withColumn("y", F.when(F.col("ds") > end, 1000).otherwise(F.col("y")))
+    assert_same_rows(pooled_forecast(later, ["id"], end).collect(), forecast.values())
+
+
+def test_pooled_model_without_enough_history_is_the_mean(spark):
+    panel = seasonal_panel(spark, 3, years=1)
+    rows = pooled_forecast(panel, ["id"], F.lit("2020-12-01").cast("date")).collect()
+    assert len(rows) == 36 and all(r.yhat == r.benchmark for r in rows)
+    assert pooled_forecast(panel.limit(0), ["id"], F.lit("2020-12-01").cast("date")).collect() == []
+
+
 def test_forecast_from_csv_to_csv(spark, steady, tmp_path):
     sold = spark.read.parquet(f"{steady}/vehicle_sales.parquet")
     headers = [F.lit("x").alias("Dealer Name"), F.col("color").alias("Color"), F.col("sale_date").alias("Date"),
