@@ -1,14 +1,17 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
-Each source's documents lie in a seeded order that is cut into shards.  A shard
-hands out its words one by one: the highest quotients of target over 1, 3, 5,
-... get one word each.  Blocks of many words would leave nothing to a source
-that wants less than half a block.  A source then takes its words from the start
-of its seeded order in that shard, beginning again when they exceed its own.
+Each source's documents lie in a seeded order that is cut into shards, and there
+into blocks of equally many words.  The highest quotients of target over 1, 3, 5,
+... get one block each.  A source takes that many blocks from the start of its
+seeded order, beginning again when they exceed its own; so documents stay whole
+but for the last.  Sources share out blocks with those of similar targets, as
+the blocks of a large source would leave nothing to a small one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -39,14 +42,17 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], budget: float, ca
                          F.coalesce(F.least("most", rate * F.col("weight")), F.col("most")).alias("target"))
 
 
-def apportion(parts: DataFrame, blocks_per_source: int | None = None) -> DataFrame:
+def apportion(parts: DataFrame, blocks_per_source: int | None = None, by: Sequence[str] = ("shard",)) -> DataFrame:
     """Adds ``quota``, the words granted to each row of ``parts`` (shard, source_key, wanted), by highest quotient.
 
-    They come in equal blocks, ``blocks_per_source`` on average, or in single words.
+    They come in equal blocks of at least one word, ``blocks_per_source`` on
+    average, or in single words.  Rows equal in the columns ``by`` share them out.
     """
-    shard = Window.partitionBy("shard")
+    shard = Window.partitionBy(*by)
     total, n = F.sum("wanted").over(shard), F.count("*").over(shard)
-    n_blocks = F.greatest(F.round(total), F.lit(1.0)) if blocks_per_source is None else n * F.lit(float(blocks_per_source))
+    n_blocks = F.greatest(F.round(total), F.lit(1.0))
+    if blocks_per_source is not None:
+        n_blocks = F.least(n_blocks, n * F.lit(float(blocks_per_source)))
     # Shares rounded to whole blocks miss n_blocks by n / 2 at most, so the divisor that meets it is as near to one block
     # and no source ends further than this from its share.  Only the seats within that distance need comparing.
     off = F.col("share") * F.col("n") / (2 * F.col("n_blocks")) + 1
@@ -54,25 +60,27 @@ def apportion(parts: DataFrame, blocks_per_source: int | None = None) -> DataFra
              .withColumn("share", F.col("wanted") / F.col("block"))
              .withColumn("sure", F.greatest(F.floor(F.col("share") - off), F.lit(0)))
              .withColumn("open", F.col("n_blocks") - F.sum("sure").over(shard)))
-    seats = sized.select("shard", "source_key", "wanted", "block", "sure", "open",
+    seats = sized.select(*by, "source_key", "wanted", "block", "sure", "open",
                          F.explode(F.sequence(F.col("sure") + 1, F.ceil(F.col("share") + off))).alias("seat"))
-    best = Window.partitionBy("shard").orderBy(F.desc(F.col("wanted") / (2 * F.col("seat") - 1)), "source_key")
-    won = (seats.withColumn("place", F.row_number().over(best)).groupBy("shard", "source_key")
+    best = Window.partitionBy(*by).orderBy(F.desc(F.col("wanted") / (2 * F.col("seat") - 1)), "source_key")
+    won = (seats.withColumn("place", F.row_number().over(best)).groupBy(*by, "source_key")
            .agg(((F.first("sure") + F.count_if(F.col("place") <= F.col("open"))) * F.first("block")).alias("quota")))
-    return parts.join(won, ["shard", "source_key"], "left").withColumn("quota", F.coalesce("quota", F.lit(0.0)))
+    return parts.join(won, [*by, "source_key"], "left").withColumn("quota", F.coalesce("quota", F.lit(0.0)))
 
 
 def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", source: str = "source",
                 weights: tuple[int, ...] = (5, 2, 1), budget: float = 1.5, cap: float = 2.0, seed: int = 0,
-                shards: int = 8, whole: bool = False) -> DataFrame:
+                shards: int = 8, blocks: int = 1000, whole: bool = False) -> DataFrame:
     """Per row of ``docs``: doc_id, text_key, size, source, source_size, target, taken.
 
     ``taken`` is the number of words that the mix takes from the row, repeats
-    counted, at most ``cap`` times its size, rounded up to full passes.  Per
-    source and shard one row may be taken in part; with ``whole`` it is taken
-    or left as a whole.  The order depends on ``seed``, the id and the text
-    alone, so reruns agree; rows equal in both share it and are taken alike,
-    one after the other.  Null texts have no words.  Null sources are one source.
+    counted, at most ``cap`` times its size, rounded up to full passes.  A source
+    gets about ``blocks`` blocks in each of the ``shards``, and comes within about
+    a block of its target there.  One row per source and shard may be taken in
+    part; with ``whole`` it is taken or left as a whole.  The order depends on
+    ``seed``, the id and the text alone, so reruns agree; rows equal in both
+    share it and are taken alike, one after the other.  Null texts have no
+    words.  Null sources are one source.
     """
     rows = stored(
         docs.select(docs[doc_id].alias("doc_id"), docs[source].alias("source"),
@@ -98,7 +106,9 @@ def mix_sources(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", sou
     parts = in_slices.groupBy("source_key", "shard").agg(
         F.sum("words").alias("words"),
         (F.first("target") * F.sum("words") / F.nullif(F.first("source_size"), F.lit(0))).alias("wanted"))
-    quotas = apportion(parts.fillna(0.0, ["wanted"])).select(
+    # Targets in a band differ by less than 8 times, so the smallest is still worth many blocks.
+    band = F.floor(F.log2(F.greatest("wanted", F.lit(1.0))) / 3)
+    quotas = apportion(parts.fillna(0.0, ["wanted"]).withColumn("band", band), blocks, ["shard", "band"]).select(
         "source_key", "shard", "words", F.least(F.round("quota"), F.floor(cap * F.col("words"))).cast("long").alias("quota"))
     plan = stored(starts.join(quotas, ["source_key", "shard"]), "quotas")
     inside = Window.partitionBy(*part).orderBy("draw", "doc_id", "text_key").rowsBetween(Window.unboundedPreceding, -1)

@@ -3,6 +3,8 @@
 import random
 from collections import defaultdict
 
+from pyspark.sql import functions as F
+
 from demandtree.llm.source_mix import apportion, mix_sources, mixed_documents
 
 
@@ -56,6 +58,16 @@ def test_highest_quotients(spark):
         assert round(row.quota / block) == sum(k == row.source_key for _, k in quotients)
 
 
+def test_sources_of_a_shard_get_whole_blocks(spark):
+    docs = [(i, "w " * 50, "aab"[i % 3]) for i in range(3000)]
+    frame = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    found = {r.source: r for r in mix_sources(frame, shards=1, blocks=10).groupBy("source").agg(
+        F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    block = sum(r.target for r in found.values()) / 20
+    for r in found.values():
+        assert abs(r.taken / block - round(r.taken / block)) < 0.001 and abs(r.taken - r.target) <= block
+
+
 def test_single_words_by_highest_quotients(spark):
     rng = random.Random(4)
     votes = [(shard, k, rng.choice([0.0, 0.4, 1.0, 7.5, rng.random() * 10 ** rng.randrange(5)])) for shard in range(12) for k in range(9)]
