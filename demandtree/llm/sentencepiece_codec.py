@@ -34,6 +34,8 @@ ROOT = np.uint64(0x9E3779B97F4A7C15)
 SLOT = np.uint64(44)
 #: Distinct words whose pieces a worker remembers.
 REMEMBERED = 250_000
+#: Slots for pairs of pieces whose test a worker remembers; a prime number spreads them.
+REMEMBERED_PAIRS = 1_048_573
 UNIGRAM = 1
 #: A character outside the vocabulary scores this much below the worst piece.
 UNKNOWN_PENALTY = 10.0
@@ -110,6 +112,7 @@ class Codec:
         self.key, self.shift = np.zeros(size, np.uint64), np.ones(size, np.uint64)
         self.key[self.ids] = self.keys
         self.turn, self.halves = np.full(size, -1, np.int64), np.tile(np.arange(size), (2, 1))
+        self.pairs = np.full(REMEMBERED_PAIRS, -1, np.int64)
         order = {i: turn for turn, i in enumerate(np.argsort(-self.scores, kind="stable").tolist())}
         self.formed = np.zeros(size, bool)
         for name, i in self.plain.items():
@@ -136,6 +139,17 @@ class Codec:
         return ids, hit
 
     def _stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether merging the text of two pieces gives these two again; the answers for recent pairs are remembered."""
+        pair = left * len(self.names) + right
+        slot = pair % REMEMBERED_PAIRS
+        known = self.pairs[slot]
+        new = np.nonzero(known >> 1 != pair)[0]
+        # Pair and answer are one number, so that pairs which share a slot cannot mix.
+        known[new] = pair[new] * 2 + self._merge_apart(left[new], right[new])
+        self.pairs[slot[new]] = known[new]
+        return known & 1 == 1
+
+    def _merge_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether merging the text of two pieces gives these two again.
 
         Undoes the merges of both, last one first, and looks whether the pieces

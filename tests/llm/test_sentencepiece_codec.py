@@ -6,6 +6,7 @@ import random
 import pytest
 import sentencepiece
 
+from demandtree.llm import sentencepiece_codec
 from demandtree.llm.sentencepiece_codec import Codec, decode_tokens, encode_texts
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -26,6 +27,11 @@ def test_same_ids_as_the_library():
         assert ids.tolist() == library.encode(text), text
 
 
+def test_remembered_pairs_that_share_a_slot_do_not_mix(monkeypatch):
+    monkeypatch.setattr(sentencepiece_codec, "REMEMBERED_PAIRS", 7)
+    test_same_ids_as_the_library()
+
+
 def test_round_trip(spark):
     rows = [(i, text, 1) for i, text in enumerate([*texts(), None])]
     docs = spark.createDataFrame(rows, "doc_id long, text string, row int")
