@@ -26,8 +26,22 @@ def clean_column_name(name: str, lower: bool = True) -> str:
     return out.lower() if lower else out
 
 
+# A line of whole fields: each has no quote at all, or is quoted from end to end.
+_FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_WHOLE_LINE = f"^{_FIELD}(?:,{_FIELD})*+$"
+
+
+def _one_line_each(spark: SparkSession, path: str) -> bool:
+    """Whether every record surely lies on one line, so that files can be split; large files are checked by many tasks."""
+    line = F.col("value")
+    # Blank lines and carriage returns are read differently when files are split.
+    doubtful = ~line.rlike(_WHOLE_LINE) | line.contains("\r") | line.rlike(r"^[\x00-\x20]+$")
+    return spark.read.option("lineSep", "\n").text(path).where(doubtful).isEmpty()
+
+
 def _read_text_csv(spark: SparkSession, path: str, line_breaks: bool = True) -> DataFrame:
     # Every column is read as text; types are applied by name afterwards.
+    line_breaks = line_breaks and not _one_line_each(spark, path)
     return (spark.read.option("header", "true").option("multiLine", line_breaks).option("escape", '"')
             .option("inferSchema", "false").csv(path))
 
@@ -38,8 +52,9 @@ def read_sales_csv(spark: SparkSession, path: str, columns: Sequence[str] = SALE
 
     Texts are kept exactly (the date stays text, for the date parser); the
     price column is typed as a decimal.  Duplicate clean names are refused.
-    With ``line_breaks`` a value may hold line breaks, but each file is read by
-    one task; without, large files are split.
+    Large files are split among tasks if every record lies on one line, which a
+    first pass finds out.  If a value holds a line break, each file is read by one
+    task.  Without ``line_breaks`` files are split unchecked.
     """
     raw = _read_text_csv(spark, path, line_breaks)
     names = [clean_column_name(c) for c in columns]
