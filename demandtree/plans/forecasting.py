@@ -162,7 +162,7 @@ def forecast_sales_csv(spark: SparkSession, path: str, target: str | None = None
 
     ``date`` and ``dimensions`` are the headers of the sale date and of region,
     make, model and color.  Other columns are not read, and no other pass infers types.
-    Set ``line_breaks`` to False if no value holds one: large files are then split among tasks.
+    Large files are split among tasks unless a value holds a line break; with ``line_breaks`` False this is not checked first.
     """
     sales = csv_files.read_sales_csv(spark, path, [date, *dimensions], line_breaks=line_breaks)
     names = [SALES_DIMENSIONS[d] for d in H.FORECAST_DIMS]
