op9_near_duplicate_documents: move texts and signatures once, not in every round

Symptom: Finding near copies shuffled 6.4 times as much as it read.
Evidence: Each of the three rounds shuffled all texts again, and signatures went along with every bucket row; over 0.10 GB only 7,423 of 51,282 documents shared a bucket with another.
Fix: Documents that share no bucket are left behind once, before the rounds; bucket rows carry only ids, and signatures are joined to the distinct pairs.
Effect: at 0.6 GB of input CPU 773 -> 824 s, shuffle 3.74 -> 1.17 GB, spill 0.00 -> 0.00 GB, read 4.79 -> 2.22 GB, longest task 26 -> 31 s, peak JVM execution memory of a task 202 -> 202 MB; at 6 GB of input CPU 9528 -> 9231 s, shuffle 45.57 -> 25.40 GB, spill 0.00 -> 0.00 GB, read 28.97 -> 21.23 GB, longest task 156 -> 192 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 0.6 GB of input CPU 3693 -> 3886 s, shuffle 2.19 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.76 -> 1.01 GB, longest task 470 -> 462 s, peak JVM execution memory of a task 220 -> 202 MB.

@@ -153,22 +153,27 @@ def _may_link(one: str, other: str, percent: int) -> Column:
             & (similarity(F.col(f"{one}.packed"), F.col(f"{other}.packed")) >= percent / 100 - MARGIN))
 
 
-def _candidates(members: DataFrame, percent: int, turn: int | None) -> DataFrame:
+def _candidates(members: DataFrame, signatures: DataFrame, percent: int, turn: int | None) -> DataFrame:
     """Pairs (a, b) in different components that share a bucket and may be similar.
 
     With a ``turn``, each id's most similar leader; without, every such pair.
     """
     leaders = (members.groupBy("bucket")
-               .agg(F.min_by(F.struct("id", "component", "n_shingles", "packed", "parity"), F.xxhash64("id", "bucket", F.lit(turn or 0))).alias("leader"),
+               .agg(F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket", F.lit(turn or 0))).alias("leader"),
                     F.min("component").alias("low"), F.max("component").alias("high"))
                .filter("low < high").select("bucket", "leader"))
-    outside = members.alias("member").join(leaders, "bucket").filter("component <> leader.component")
     if turn is not None:
-        close = outside.filter(_may_link("member", "leader", percent)).select(
-            "id", F.col("leader.id").alias("other"), similarity(F.col("packed"), F.col("leader.packed")).alias("near"))
-        return (close.groupBy("id").agg(F.max(F.struct("near", "other")).alias("best"))
-                .select(F.col("id").alias("a"), F.col("best.other").alias("b")))
-    a, b = outside.drop("leader").alias("a"), members.alias("b")
+        # Near copies share many buckets, so signatures are joined to distinct pairs and not to each bucket's rows.
+        pairs = (members.join(leaders, "bucket").filter("component <> leader.component")
+                 .select(F.col("id").alias("a"), F.col("leader.id").alias("b")).distinct())
+        close = (pairs.join(signatures.alias("member"), F.col("a") == F.col("member.id"))
+                 .join(signatures.alias("leader"), F.col("b") == F.col("leader.id"))
+                 .filter(_may_link("member", "leader", percent))
+                 .select("a", "b", similarity(F.col("member.packed"), F.col("leader.packed")).alias("near")))
+        return close.groupBy("a").agg(F.max(F.struct("near", "b")).alias("best")).select("a", "best.b")
+    signed = members.join(signatures, "id")
+    a = signed.join(leaders, "bucket").filter("component <> leader.component").drop("leader").alias("a")
+    b = signed.alias("b")
     return (a.join(b, (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.component") != F.col("b.component"))
                    & _may_link("a", "b", percent))
             .select(F.least("a.id", "b.id").alias("a"), F.greatest("a.id", "b.id").alias("b")).distinct())
@@ -194,12 +199,16 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         "sketches")
     linked = sketches.filter("n_shingles > 0 and id is not null")
     classes = stored(linked.groupBy("set1", "set2").agg(F.min("id").alias("first_id")), "equal-sets")
-    nodes = linked.join(classes.withColumnRenamed("first_id", "id"), ["id", "set1", "set2"], "left_semi")
+    firsts = classes.withColumnRenamed("first_id", "id")
+    nodes = linked.join(firsts, ["id", "set1", "set2"], "left_semi")
     buckets = nodes.select("id", F.explode("bands").alias("bucket"))
     shared = buckets.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high")
-    members = stored(buckets.join(shared, "bucket", "left_semi")
-                     .join(nodes.select("id", "n_shingles", "packed", "parity"), "id"), "band-members")
-    own_texts = texts.join(classes.select(F.col("first_id").alias("id")), "id", "left_semi")
+    members = stored(buckets.join(shared, "bucket", "left_semi"), "band-members")
+    # Only texts that share a bucket are ever compared, so the others are left behind before the rounds below.
+    compared = members.select("id").distinct()
+    signatures = stored(linked.join(compared, "id", "left_semi").join(firsts, ["id", "set1", "set2"], "left_semi")
+                        .select("id", "n_shingles", "packed", "parity"), "signatures")
+    own_texts = stored(texts.join(compared, "id", "left_semi"), "compared-texts")
     # Equal sets of differing ids: an id that occurs in several rows joins all of their sets.
     links = linked.join(classes, ["set1", "set2"]).filter("id <> first_id").join(
         classes.select(F.col("first_id").alias("id")).distinct(), "id", "left_semi").select(
@@ -207,7 +216,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     components = connected_components(links)
     for turn in (*range(1, LEADER_TURNS + 1), None):
         now = members.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
-        pairs = stored(_candidates(now, percent, turn), "candidates")
+        pairs = stored(_candidates(now, signatures, percent, turn), "candidates")
         ones = own_texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
         others = own_texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
         found = pairs.join(ones, "a").join(others, "b").select("a", "b", "text_a", "text_b").mapInArrow(
