incremental_hierarchy_upsert: count only the deliveries that changed

Symptom: Merging a feed and offering it again shuffled 6.3 times as much as it read.
Evidence: The second offer, which adds nothing, counted all sales by day, leaf and month again and regrouped all earlier counts: 316 of 634 MB shuffled. New counts were also written twice, and the first table was grouped a second time.
Fix: One small row per day (units and sums of hashes) tells which days differ from what is merged, and only those are counted in detail. Counts are written once, and the first table is not grouped again.
Effect: at 1 GB of input CPU 1122 -> 544 s, shuffle 4.20 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.30 GB, longest task 29 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 3612 -> 2246 s, shuffle 21.97 -> 9.84 GB, spill 0.00 -> 0.00 GB, read 7.00 -> 7.16 GB, longest task 26 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 950 -> 725 s, shuffle 4.36 -> 1.92 GB, spill 0.00 -> 0.00 GB, read 1.24 -> 1.30 GB, longest task 24 -> 37 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -10,7 +10,7 @@ A merge that stops before that entry is simply redone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -42,34 +42,68 @@ def read_table(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{root}/data/v={v}").select(*TABLE_COLUMNS)
 
 
+def _delivery() -> Column:
+    return F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
+
+
+def _delivery_rows(sales: DataFrame) -> DataFrame:
+    """Delivery, leaf and sale month of every sale; the month is null if the sale date can't be read."""
+    dims = [F.coalesce(F.col(SALES_DIMENSIONS[d]), F.lit(MISSING_MEMBER)).alias(d) for d in FORECAST_DIMS]
+    return sales.select(_delivery().alias("delivery"), *dims, month_start(parse_sale_day("sale_date")).alias("ds"))
+
+
 def delivery_counts(sales: DataFrame) -> DataFrame:
     """Units per delivery, leaf and sale month."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86_400).cast("int"))
-    dims = [F.coalesce(F.col(SALES_DIMENSIONS[d]), F.lit(MISSING_MEMBER)).alias(d) for d in FORECAST_DIMS]
-    counted = (sales.select(day.alias("delivery"), *dims, month_start(parse_sale_day("sale_date")).alias("ds"))
-               .groupBy(*COUNT_KEY).agg(F.count("*").alias("y"), F.bool_or(F.col("ds").isNotNull()).alias("dated")))
+    counted = (_delivery_rows(sales).groupBy(*COUNT_KEY)
+               .agg(F.count("*").alias("y"), F.bool_or(F.col("ds").isNotNull()).alias("dated")))
     return counted.where("dated").drop("dated")
 
 
+def _contents(rows: DataFrame, units: Column) -> DataFrame:
+    """One row per delivery: its units, and sums of hashes that tell other leaf-month counts apart."""
+    mark = F.xxhash64(*FORECAST_DIMS, "ds")
+    halves = mark.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(mark, 32)
+    return rows.groupBy("delivery").agg(F.array(F.sum(units), *[F.sum(units * half) for half in halves]).alias("contents"))
+
+
+def _changed_deliveries(sales: DataFrame, merged: DataFrame) -> DataFrame:
+    """The deliveries in ``sales`` whose counts differ from those merged so far."""
+    offered = _contents(_delivery_rows(sales), F.col("ds").isNotNull().cast("long"))
+    known = _contents(merged, F.col("y")).withColumnRenamed("contents", "known")
+    return offered.join(known, "delivery", "left").where(~F.col("contents").eqNullSafe(F.col("known"))).select("delivery")
+
+
 def merge_deliveries(spark: SparkSession, sales: DataFrame, root: str) -> int:
     """Merge what ``sales`` adds to the deliveries merged so far; returns the current version.
 
-    ``sales`` holds every row received so far of the days in it.
+    ``sales`` holds every row received so far of the days in it.  Only days
+    that changed are counted by leaf and month.
     """
     version = current_version(spark, root)
-    new = delivery_counts(sales)
     if version:
         merged = spark.read.parquet(*[f"{root}/counts/v={v}" for v in range(1, version + 1)])
+        changed = materialize(_changed_deliveries(sales, merged))
+        if changed.isEmpty():
+            return version
+        # One row per calendar day, so it stays small however many sales there are.
+        days = F.broadcast(changed.withColumnRenamed("delivery", "changed_day"))
+        sales = sales.join(days, _delivery().eqNullSafe(F.col("changed_day")), "left_semi")
+        merged = merged.join(days, F.col("delivery") == F.col("changed_day"), "left_semi")
+    new = delivery_counts(sales)
+    if version:
         known = merged.groupBy(*COUNT_KEY).agg(F.sum("y").alias("known"))
         new = new.join(known, COUNT_KEY, "left").withColumn("y", F.col("y") - F.coalesce("known", F.lit(0))).drop("known")
-    new = materialize(new.where("y > 0"))
+    counts = f"{root}/counts/v={version + 1}"
+    new.where("y > 0").write.mode("overwrite").parquet(counts)
+    new = spark.read.schema(new.schema).parquet(counts)
     if new.isEmpty():
         return version
     version += 1
-    new.write.mode("overwrite").parquet(f"{root}/counts/v={version}")
     added = expand_levels(new, FORECAST_LEVELS, FORECAST_DIMS).withColumn("unique_id", node_id(FORECAST_LEVELS))
-    table = (read_table(spark, root).union(added.select(*TABLE_COLUMNS))
-             .groupBy("level", "unique_id", "ds").agg(F.sum("y").cast("bigint").alias("y")))
+    table = added.select(*TABLE_COLUMNS)
+    if version > 1:
+        table = (read_table(spark, root).union(table)
+                 .groupBy("level", "unique_id", "ds").agg(F.sum("y").cast("bigint").alias("y")))
     table.write.mode("overwrite").parquet(f"{root}/data/v={version}")
     spark.range(1, numPartitions=1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/ledger")
     return version

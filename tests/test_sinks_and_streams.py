@@ -80,6 +80,30 @@ def test_delivery_in_two_parts_and_a_stop_before_the_commit(spark):
     assert_same_rows(hierarchy_merge.read_table(spark, root).collect(), rebuilt.collect())
 
 
+def test_only_changed_deliveries_are_counted_again(spark, monkeypatch):
+    counted = []
+    def count(sales, counts=hierarchy_merge.delivery_counts):
+        counted.append({row.sale_id for row in sales.select("sale_id").collect()})
+        return counts(sales)
+    monkeypatch.setattr(hierarchy_merge, "delivery_counts", count)
+    days = [dt.datetime(2023, 5, 1 + i // 4, 3) for i in range(12)]
+    rows = [(*r[:9], day) for r, day in zip(sales_rows(12), days)]
+    # As many rows as before, but one of the second day now has another color.
+    corrected = [(*r[:7], "Blue", *r[8:]) if r[0] == 5 else r for r in rows]
+    root = scratch()
+    versions = [hierarchy_merge.merge_deliveries(spark, spark.createDataFrame(r, SALES_SCHEMA), root) for r in (rows, rows, corrected)]
+    assert versions == [1, 1, 2]
+    assert counted == [set(range(12)), {4, 5, 6, 7}]
+    leaves = hierarchy_merge.read_table(spark, root).where("level = 'region/company/model/color'")
+    assert leaves.agg(F.sum("y")).first()[0] == 12  # 11 dated sales and the blue one
+
+
+def test_a_sale_without_load_time_is_never_taken_as_merged(spark):
+    sales = spark.createDataFrame([(*r[:9], None if r[0] == 1 else r[9]) for r in sales_rows(6)], SALES_SCHEMA)
+    root = scratch()
+    assert [hierarchy_merge.merge_deliveries(spark, sales, root) for _ in range(2)] == [1, 2]
+
+
 def _write_files(spark, rows, folder, start):
     df = spark.createDataFrame(rows, SALES_SCHEMA)
     tmp = os.path.join(folder, f"_batch{start}")
